@@ -1,21 +1,22 @@
 """A persistent volume table: one row per voxel, upserted batch by batch.
 
 Each upsert merges the stored table with a batch of deliveries (see
-:func:`voxelspark.operators.volume.merge_voxels`) and writes the result as a
-new version folder; a small pointer file names the current version.  A
-batch id that was already merged is skipped, so re-running a batch changes
-nothing.  Old versions are left in place for readers that still use them.
+:func:`voxelspark.operators.volume.merge_voxels`) and writes the result as the
+next version folder ``vNNNNN``, marked complete last, together with the list
+of batch ids merged so far.  A batch id that was already merged is skipped, so
+re-running a batch changes nothing.  Nothing is deleted: readers always see
+the newest complete version, and older versions stay for readers still using
+them.  (On a table format with ``MERGE``, the same merge runs in place.)
 """
 
 from __future__ import annotations
 
 import json
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 from voxelspark.operators.volume import VOXEL, merge_voxels
-from voxelspark.session import ensure_dir, local_path
+from voxelspark.session import latest_complete_version, next_version, read_text, write_new_text
 
 COLUMNS = [*VOXEL, "intensity", "acquired_at", "received_at", "deliveries"]
 
@@ -25,29 +26,21 @@ class VolumeTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_by = partition_by
-        ensure_dir(self.path)
 
-    def _state_file(self) -> str:
-        return os.path.join(local_path(self.path), "_state.json")
+    def _latest(self) -> str | None:
+        return latest_complete_version(self.spark, self.path)
 
-    def _state(self) -> dict:
-        try:
-            with open(self._state_file()) as fh:
-                return json.load(fh)
-        except FileNotFoundError:
-            return {"version": 0, "batches": []}
-
-    def _save_state(self, state: dict) -> None:
-        tmp = self._state_file() + ".tmp"
-        with open(tmp, "w") as fh:
-            json.dump(state, fh)
-        os.replace(tmp, self._state_file())
+    def merged_batches(self) -> list[str]:
+        latest = self._latest()
+        if latest is None:
+            return []
+        return json.loads(read_text(self.spark, f"{latest}/_COMPLETE") or "[]")
 
     def current(self) -> DataFrame | None:
-        state = self._state()
-        if state["version"] == 0:
+        latest = self._latest()
+        if latest is None:
             return None
-        return self.spark.read.parquet(f"{self.path}/v{state['version']}").select(*COLUMNS)
+        return self.spark.read.parquet(f"{latest}/data").select(*COLUMNS)
 
     def read(self) -> DataFrame:
         cur = self.current()
@@ -55,26 +48,23 @@ class VolumeTable:
             raise FileNotFoundError(f"volume table {self.path} is empty")
         return cur
 
-    def merged_batches(self) -> list[str]:
-        return list(self._state()["batches"])
-
     def upsert(self, batch: DataFrame, batch_id: str) -> bool:
         """Merge ``batch`` (raw deliveries) unless ``batch_id`` was merged before."""
-        state = self._state()
-        if batch_id in state["batches"]:
+        done = self.merged_batches()
+        if batch_id in done:
             return False
         incoming = merge_voxels(batch)
         cur = self.current()
         merged = incoming if cur is None else merge_voxels(cur.unionByName(incoming))
-        version = state["version"] + 1
-        target = f"{self.path}/v{version}"
+        target = f"{self.path}/v{next_version(self.spark, self.path):05d}"
         (
             merged.select(*COLUMNS)
-            .repartition(self.partition_by)
+            # Range partitioning spreads a scan holding most voxels over many
+            # writers, where hashing by scan would give it a single task.
+            .repartitionByRange(*VOXEL)
             .write.mode("errorifexists")
             .partitionBy(self.partition_by)
-            .parquet(target)
+            .parquet(f"{target}/data")
         )
-        state = {"version": version, "batches": [*state["batches"], batch_id]}
-        self._save_state(state)
+        write_new_text(self.spark, f"{target}/_COMPLETE", json.dumps([*done, batch_id]))
         return True

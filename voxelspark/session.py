@@ -80,3 +80,76 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any file system Spark can reach."""
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """Contents of a small text file, or None when it does not exist."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(
+            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
+        )
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+        return "\n".join(lines)
+    finally:
+        stream.close()
+
+
+def write_new_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file that must not exist yet."""
+    fs, p = _fs(spark, path)
+    out = fs.create(p, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (empty when missing)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(p)]
+
+
+def next_version(spark: SparkSession, root: str) -> int:
+    """1 + the highest ``vNNNNN`` folder under ``root``."""
+    nums = [int(n[1:]) for n in list_names(spark, root) if n.startswith("v") and n[1:].isdigit()]
+    return max(nums, default=0) + 1
+
+
+def latest_complete_version(spark: SparkSession, root: str) -> str | None:
+    """Newest ``root/vNNNNN`` folder holding a ``_COMPLETE`` marker.
+
+    Versioned folders let a rerun replace what readers see without deleting
+    anything: it writes the next version and marks it complete last.
+    """
+    nums = sorted(
+        (int(n[1:]) for n in list_names(spark, root) if n.startswith("v") and n[1:].isdigit()),
+        reverse=True,
+    )
+    for n in nums:
+        folder = f"{root.rstrip('/')}/v{n:05d}"
+        if path_exists(spark, f"{folder}/_COMPLETE"):
+            return folder
+    return None
