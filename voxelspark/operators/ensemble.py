@@ -104,9 +104,16 @@ def feature_column(pixels: Column, threshold: float) -> Column:
     return array_to_vector(thresholded(pixels, threshold))
 
 
+# Declares the label as a two-valued class, so that the learners know both
+# classes even when a small training split holds rows of only one.
+_BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2, "name": "label"}}
+
+
 def with_features(df: DataFrame, threshold: float, pixels_col: str = "pixels") -> DataFrame:
     """Replace ``pixels`` with a ``features`` vector (dense or sparse storage)."""
     dense = df.withColumn("_dense", feature_column(F.col(pixels_col), threshold)).drop(pixels_col)
+    if "label" in dense.columns:
+        dense = dense.withColumn("label", F.col("label").alias("label", metadata=_BINARY_LABEL))
     return VectorAssembler(inputCols=["_dense"], outputCol="features").transform(dense).drop("_dense")
 
 
@@ -144,10 +151,17 @@ def _boosted(s: EnsembleSettings, rounds: int) -> GBTClassifier:
     )
 
 
-def check_two_classes(df: DataFrame, what: str) -> dict[int, int]:
+def check_two_classes(df: DataFrame, what: str, strict: bool = True) -> dict[int, int]:
+    """Label counts of ``df``; fails (or, with ``strict=False``, warns) when
+    fewer than two classes are present, and always fails on no rows."""
     counts = {int(r["label"]): int(r["count"]) for r in df.groupBy("label").count().collect()}
-    if len([k for k, v in counts.items() if v > 0]) < 2:
-        raise OneClassSplit(f"{what} holds only one class: {counts}")
+    present = [k for k, v in counts.items() if v > 0]
+    if not present:
+        raise OneClassSplit(f"{what} holds no rows")
+    if len(present) < 2:
+        if strict:
+            raise OneClassSplit(f"{what} holds only one class: {counts}")
+        print(f"warning: {what} holds only one class {counts}; its model will predict that class")
     return counts
 
 
@@ -179,9 +193,10 @@ def split_training(rows: DataFrame, keys: list[str], s: EnsembleSettings) -> Dat
     return split_rows(rows, keys, seed=s.split_seed)
 
 
-def fit_ensemble(rows: DataFrame, keys: list[str], s: EnsembleSettings) -> Ensemble:
+def fit_ensemble(rows: DataFrame, keys: list[str], s: EnsembleSettings, strict: bool = False) -> Ensemble:
     """Fit RF1, BT1 and BT2 on three disjoint random thirds of ``rows``
-    (``keys``, ``pixels``, ``label``)."""
+    (``keys``, ``pixels``, ``label``).  With ``strict``, a split holding one
+    class is an error; otherwise a warning."""
     feats = with_features(split_training(rows.select(*keys, "pixels", "label"), keys, s), s.threshold)
     feats = feats.persist()
     try:
@@ -190,9 +205,9 @@ def fit_ensemble(rows: DataFrame, keys: list[str], s: EnsembleSettings) -> Ensem
         s2 = rebalance(
             feats.where(F.col("split") == 2), keys, s.background_fraction, seed=s.rebalance_seed
         )
-        check_two_classes(s0, "split 0 (RF1)")
-        check_two_classes(s1, "split 1 (BT1)")
-        check_two_classes(s2, "split 2 (BT2)")
+        check_two_classes(s0, "split 0 (RF1)", strict)
+        check_two_classes(s1, "split 1 (BT1)", strict)
+        check_two_classes(s2, "split 2 (BT2)", strict)
         rf1 = fit_forest(s0, s)
         bt1 = fit_boosted(s1, s, s.bt1_rounds)
         bt2 = fit_boosted(s2, s, s.bt2_rounds)

@@ -322,3 +322,60 @@ def evaluate_settings(spark: SparkSession, folder: str) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out.select("setting", "model", "tn", "fp", "fn", "tp", "accuracy")
+
+
+# ----------------------------------------------------------------- volumes
+
+
+def volume_train_and_evaluate(
+    spark: SparkSession, folder: str, setting: str = "reference", out_root: str | None = None
+) -> DataFrame:
+    """Extract labelled patches once, train the ensemble on train centres,
+    score and vote on test centres, and write the ensemble and metrics."""
+    from voxelspark.plans.volume_jobs import extract_patches
+
+    s = settings(spark, folder, setting)
+    out = out_root or run_folder(spark, "volume_train_and_evaluate")
+    patches = (
+        extract_patches(spark, folder)
+        .where(F.col("purpose").isin("train", "test"))
+        .select("centre_id", "purpose", "pixels", "label")
+        .checkpoint(eager=True)
+    )
+    train = patches.where(F.col("purpose") == "train").select("centre_id", "pixels", "label")
+    test = patches.where(F.col("purpose") == "test").select("centre_id", "pixels", "label")
+    ens = E.fit_ensemble(train, ["centre_id"], s)
+    E.save_ensemble(ens, f"{out}/ensemble")
+    scored = E.score(_features(test, s), ens).select("centre_id", "label", "rf1", "bt1", "bt2", "vote")
+    metrics = model_metrics(scored)
+    sinks.write_table(metrics.coalesce(1), f"{out}/metrics")
+    sinks.write_table(metrics.coalesce(1), f"{out}/confusion", "csv")
+    acc = metrics.select(P.report_position(F.col("model")).alias("position"), "model", "accuracy")
+    sinks.write_table(acc.coalesce(1).sortWithinPartitions("position"), f"{out}/accuracy", "csv")
+    return spark.read.parquet(f"{out}/metrics").select("model", "tn", "fp", "fn", "tp", "accuracy")
+
+
+def classify_volume(
+    spark: SparkSession,
+    folder: str,
+    scan_ids: list[int] | None = None,
+    setting: str = "reference",
+    out: str | None = None,
+) -> DataFrame:
+    """Foreground map: every voxel with a full neighbourhood, scored by the
+    saved ensemble; written partitioned by scan."""
+    from voxelspark.operators.patches import volume_patches
+    from voxelspark.plans.volume_jobs import current_volume
+
+    ens = _fitted(spark, folder, setting)
+    leaves = E.forest_leaf_classes(spark, f"{ens.version_dir}/RF1")
+    current = current_volume(spark, folder)
+    if scan_ids is not None:
+        current = current.where(F.col("scan_id").isin(*scan_ids))
+    patches = volume_patches(current).select("scan_id", "x", "y", "z", "pixels")
+    scored = E.score(_features(patches, ens.settings), ens, leaf_classes=leaves).select(
+        "scan_id", "x", "y", "z", "rf1", "bt1", "bt2", "vote"
+    )
+    out = out or run_folder(spark, "foreground_map")
+    sinks.write_partitioned(scored, out, "scan_id")
+    return spark.read.parquet(out).select("scan_id", "x", "y", "z", "rf1", "bt1", "bt2", "vote")

@@ -91,3 +91,31 @@ def labelled_centres(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_patches(spark: SparkSession, folder: str) -> DataFrame:
     return PX.extract_patches(current_volume(spark, folder), labelled_centres(spark, folder))
+
+
+def _pixel_text(v: F.Column) -> F.Column:
+    """A pixel as patch-file text: integers without a decimal point, other
+    values in Spark's round-tripping decimal form, null and NaN as ``NaN``."""
+    whole = v.isNotNull() & ~F.isnan(v) & (v == F.floor(v)) & (F.abs(v) < F.lit(1e15))
+    return (
+        F.when(v.isNull() | F.isnan(v), F.lit("NaN"))
+        .when(whole, v.cast("long").cast("string"))
+        .otherwise(v.cast("string"))
+    )
+
+
+def patch_line_values(patches: DataFrame) -> DataFrame:
+    """``(folder, centre_id, value)``: pixels in index order, then the label."""
+    text = F.concat_ws(",", F.transform("pixels", _pixel_text), F.col("label").cast("string"))
+    return patches.select(F.col("purpose").alias("folder"), "centre_id", text.alias("value"))
+
+
+def export_patch_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the train and test patches as headerless text lines, one folder
+    per purpose, and return the lines written."""
+    out = out or run_folder(spark, "patch_export")
+    patches = extract_patches(spark, folder).where(F.col("purpose").isin("train", "test"))
+    lines = patch_line_values(patches).checkpoint(eager=True)
+    for purpose in ("train", "test"):
+        lines.where(F.col("folder") == purpose).select("value").write.mode("errorifexists").text(f"{out}/{purpose}")
+    return lines
