@@ -33,7 +33,7 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,12 +109,19 @@ def feature_column(pixels: Column, threshold: float) -> Column:
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2, "name": "label"}}
 
 
-def with_features(df: DataFrame, threshold: float, pixels_col: str = "pixels") -> DataFrame:
-    """Replace ``pixels`` with a ``features`` vector (dense or sparse storage)."""
+def with_features(
+    df: DataFrame, threshold: float, pixels_col: str = "pixels", width: int = DEFAULT_SHAPE.width
+) -> DataFrame:
+    """Replace ``pixels`` with a ``features`` vector (dense or sparse storage).
+
+    The declared width lets the step run on streams too, where the assembler
+    cannot look at rows to learn vector sizes.
+    """
     dense = df.withColumn("_dense", feature_column(F.col(pixels_col), threshold)).drop(pixels_col)
     if "label" in dense.columns:
         dense = dense.withColumn("label", F.col("label").alias("label", metadata=_BINARY_LABEL))
-    return VectorAssembler(inputCols=["_dense"], outputCol="features").transform(dense).drop("_dense")
+    sized = VectorSizeHint(inputCol="_dense", size=width, handleInvalid="error").transform(dense)
+    return VectorAssembler(inputCols=["_dense"], outputCol="features").transform(sized).drop("_dense")
 
 
 def _forest(s: EnsembleSettings) -> RandomForestClassifier:

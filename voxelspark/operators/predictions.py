@@ -42,9 +42,13 @@ def prediction_grid(outputs: DataFrame) -> DataFrame:
         F.max(F.when(F.col("model") == m, F.col("prediction"))).cast("int").alias(m.lower())
         for m in MODELS
     ]
-    return outputs.groupBy("run_id", "row_no").agg(
-        F.max(F.col("label")).cast("int").alias("label"), *aggs
-    )
+    labels = [
+        F.max(F.when(F.col("model") == m, F.col("label"))).cast("int").alias(f"{m.lower()}_label")
+        for m in MODELS
+    ]
+    grid = outputs.groupBy("run_id", "row_no").agg(*labels, *aggs)
+    # The row's label: the first model (RF1, BT1, BT2) that states one.
+    return grid.withColumn("label", F.coalesce(*[F.col(f"{m.lower()}_label") for m in MODELS]))
 
 
 def _all_present() -> Column:
@@ -84,16 +88,23 @@ def scored_long(outputs: DataFrame, min_votes: int = DEFAULT_MIN_VOTES) -> DataF
     Each model contributes the rows it scored; VOTE contributes the rows all
     three scored.  Runs whose labels are null contribute nothing.
     """
-    grid = prediction_grid(outputs).where(F.col("label").isNotNull())
+    grid = prediction_grid(outputs)
     vote = F.when(_all_present(), vote_expr(min_votes))
     pairs = F.array(
-        *[F.struct(F.lit(m).alias("model"), F.col(m.lower()).alias("predicted")) for m in MODELS],
-        F.struct(F.lit("VOTE").alias("model"), vote.alias("predicted")),
+        *[
+            F.struct(
+                F.lit(m).alias("model"),
+                F.col(f"{m.lower()}_label").alias("actual"),
+                F.col(m.lower()).alias("predicted"),
+            )
+            for m in MODELS
+        ],
+        F.struct(F.lit("VOTE").alias("model"), F.col("label").alias("actual"), vote.alias("predicted")),
     )
     return (
-        grid.select("run_id", "row_no", F.col("label").alias("actual"), F.explode(pairs).alias("p"))
-        .select("run_id", "row_no", "p.model", "actual", "p.predicted")
-        .where(F.col("predicted").isNotNull())
+        grid.select("run_id", "row_no", F.explode(pairs).alias("p"))
+        .select("run_id", "row_no", "p.model", "p.actual", "p.predicted")
+        .where(F.col("predicted").isNotNull() & F.col("actual").isNotNull())
     )
 
 

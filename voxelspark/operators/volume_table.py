@@ -1,70 +1,22 @@
-"""A persistent volume table: one row per voxel, upserted batch by batch.
+"""The persistent volume table: one row per voxel, the latest delivery winning.
 
-Each upsert merges the stored table with a batch of deliveries (see
-:func:`voxelspark.operators.volume.merge_voxels`) and writes the result as the
-next version folder ``vNNNNN``, marked complete last, together with the list
-of batch ids merged so far.  A batch id that was already merged is skipped, so
-re-running a batch changes nothing.  Nothing is deleted: readers always see
-the newest complete version, and older versions stay for readers still using
-them.  (On a table format with ``MERGE``, the same merge runs in place.)
+A :class:`~voxelspark.operators.versioned_table.VersionedTable` whose merge is
+:func:`voxelspark.operators.volume.merge_voxels`: the maximum of the winning
+delivery and the sum of delivery counts, which is associative and commutative,
+so any split of the deliveries into batches, in any order, gives the same
+table, and a replayed batch id is skipped.
 """
 
 from __future__ import annotations
 
-import json
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
+from voxelspark.operators.versioned_table import VersionedTable
 from voxelspark.operators.volume import VOXEL, merge_voxels
-from voxelspark.session import latest_complete_version, next_version, read_text, write_new_text
 
 COLUMNS = [*VOXEL, "intensity", "acquired_at", "received_at", "deliveries"]
 
 
-class VolumeTable:
-    def __init__(self, spark: SparkSession, path: str, partition_by: str = "scan_id"):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.partition_by = partition_by
-
-    def _latest(self) -> str | None:
-        return latest_complete_version(self.spark, self.path)
-
-    def merged_batches(self) -> list[str]:
-        latest = self._latest()
-        if latest is None:
-            return []
-        return json.loads(read_text(self.spark, f"{latest}/_COMPLETE") or "[]")
-
-    def current(self) -> DataFrame | None:
-        latest = self._latest()
-        if latest is None:
-            return None
-        return self.spark.read.parquet(f"{latest}/data").select(*COLUMNS)
-
-    def read(self) -> DataFrame:
-        cur = self.current()
-        if cur is None:
-            raise FileNotFoundError(f"volume table {self.path} is empty")
-        return cur
-
-    def upsert(self, batch: DataFrame, batch_id: str) -> bool:
-        """Merge ``batch`` (raw deliveries) unless ``batch_id`` was merged before."""
-        done = self.merged_batches()
-        if batch_id in done:
-            return False
-        incoming = merge_voxels(batch)
-        cur = self.current()
-        merged = incoming if cur is None else merge_voxels(cur.unionByName(incoming))
-        target = f"{self.path}/v{next_version(self.spark, self.path):05d}"
-        (
-            merged.select(*COLUMNS)
-            # Range partitioning spreads a scan holding most voxels over many
-            # writers, where hashing by scan would give it a single task.
-            .repartitionByRange(*VOXEL)
-            .write.mode("errorifexists")
-            .partitionBy(self.partition_by)
-            .parquet(f"{target}/data")
-        )
-        write_new_text(self.spark, f"{target}/_COMPLETE", json.dumps([*done, batch_id]))
-        return True
+class VolumeTable(VersionedTable):
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, COLUMNS, merge=merge_voxels, range_keys=VOXEL, prepare=merge_voxels)

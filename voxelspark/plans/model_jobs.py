@@ -71,7 +71,7 @@ def model_metrics(scored: DataFrame) -> DataFrame:
 
 
 def _features(df: DataFrame, s: E.EnsembleSettings) -> DataFrame:
-    return E.with_features(df, s.threshold)
+    return E.with_features(df, s.threshold, width=s.width)
 
 
 # ----------------------------------------------------------------- single models

@@ -68,7 +68,7 @@ def split_fields(lines: DataFrame) -> DataFrame:
     ).withColumn("n_fields", F.size("fields").cast("int"))
 
 
-def _checked(lines: DataFrame, shape: PatchShape) -> DataFrame:
+def _checked(lines: DataFrame, shape: PatchShape, keep_value: bool = False) -> DataFrame:
     """Adds ``folder``, ``n_fields``, ``values`` (array<double>) and ``reason``.
 
     The line is split and cast once, behind a fence, so the checks and the
@@ -81,7 +81,9 @@ def _checked(lines: DataFrame, shape: PatchShape) -> DataFrame:
         n_fields=F.size(fields).cast("int"),
         empty=stripped.rlike(r"(^|,)[ \t\r\n\f\x0B]*(,|$)"),
         values=F.expr("try_cast(split(regexp_replace(value, ',+$', ''), ',', -1) AS array<double>)"),
-    ).drop("value")
+    )
+    if not keep_value:
+        base = base.drop("value")
     labelled = F.col("folder").isin(*LABELLED_FOLDERS)
     expected = F.when(labelled, F.lit(shape.width + 1)).otherwise(F.lit(shape.width))
     not_number = F.size(F.array_compact("values")) < F.size("values")
@@ -114,9 +116,12 @@ def validate(lines: DataFrame, shape: PatchShape = DEFAULT_SHAPE) -> DataFrame:
 
 
 def quarantine(lines: DataFrame, shape: PatchShape = DEFAULT_SHAPE) -> DataFrame:
-    """Invalid lines with their reason and original text."""
-    checked = _checked(lines, shape).where(F.col("reason").isNotNull()).select("file", "line", "reason")
-    return checked.join(lines.select("file", "line", "value"), ["file", "line"])
+    """Invalid lines with their folder, reason and original text (works on streams)."""
+    return (
+        _checked(lines, shape, keep_value=True)
+        .where(F.col("reason").isNotNull())
+        .select("file", "line", "folder", "reason", "value")
+    )
 
 
 class InvalidPatchLines(ValueError):
