@@ -174,3 +174,149 @@ def duplicate_patch_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_lines(spark: SparkSession, folder: str) -> DataFrame:
     return patch_stats.approx_distinct_lines(_lines(spark, folder))
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their own
+# names), stating the same results with list lambdas, for tests to compare with.
+
+_CHECKED_LINES = """
+WITH l AS (
+  SELECT file, line, split_part(file, '/', 1) AS folder, regexp_replace(value, ',+$', '') AS s
+  FROM patch_lines
+),
+f AS (SELECT *, string_split(s, ',') AS fields FROM l),
+v AS (SELECT *, list_transform(fields, lambda x: TRY_CAST(trim(x) AS DOUBLE)) AS vals FROM f),
+c AS (
+  SELECT file, line, folder, CAST(len(fields) AS INTEGER) AS n_fields, vals,
+         CASE
+           WHEN len(fields) <> CASE WHEN folder IN ('train', 'test') THEN 3088 ELSE 3087 END THEN 'width'
+           WHEN list_bool_or(list_transform(fields, lambda x: trim(x) = '')) THEN 'empty'
+           WHEN list_bool_or(list_transform(vals, lambda x: x IS NULL)) THEN 'not_number'
+           WHEN folder IN ('train', 'test') AND vals[-1] NOT IN (0, 1) THEN 'label'
+         END AS reason
+  FROM v
+),
+parsed AS (
+  SELECT file, line, folder, vals[1:3087] AS pixels, CAST(vals[-1] AS INTEGER) AS label
+  FROM c WHERE folder IN ('train', 'test') AND reason IS NULL
+)
+"""
+
+READ_PATCHES_SQL = """
+SELECT file, line,
+       list_transform(string_split(regexp_replace(value, ',+$', ''), ','), lambda x: trim(x)) AS fields,
+       CAST(len(string_split(regexp_replace(value, ',+$', ''), ',')) AS INTEGER) AS n_fields
+FROM patch_lines"""
+
+VALIDATE_PATCH_LINES_SQL = _CHECKED_LINES + """
+SELECT file, line, folder, n_fields AS fields, reason, reason IS NULL AS valid FROM c"""
+
+PARSE_PATCHES_SQL = _CHECKED_LINES + "SELECT file, line, folder, pixels, label FROM parsed"
+
+WITH_ROW_ID_SQL = """
+SELECT file, line, CAST(ROW_NUMBER() OVER (ORDER BY file, line) - 1 AS BIGINT) AS row_id
+FROM patch_lines"""
+
+FILTER_CLASS_SQL = _CHECKED_LINES + "SELECT file, line, pixels, label FROM parsed WHERE label = 1"
+
+UNION_PATCHES_SQL = _CHECKED_LINES + "SELECT file, line, pixels, label FROM parsed"
+
+SPLIT_ROWS_SQL = _CHECKED_LINES + """,
+u AS (
+  SELECT file, line,
+         CAST(('0x' || substr(md5('11:' || file || ':' || CAST(line AS VARCHAR)), 1, 8)) AS UBIGINT)
+           / 4294967296.0 AS u
+  FROM parsed WHERE folder = 'train'
+)
+SELECT file, line,
+       CAST(CASE WHEN u < 0.33333333333333337 THEN 0 WHEN u < 0.6666666666666667 THEN 1 ELSE 2 END AS INTEGER) AS split
+FROM u"""
+
+REBALANCE_SQL = _CHECKED_LINES + """
+SELECT file, line, pixels, label FROM parsed
+WHERE folder = 'train'
+  AND CAST(('0x' || substr(md5('11:' || file || ':' || CAST(line AS VARCHAR)), 1, 8)) AS UBIGINT)
+        / 4294967296.0 >= 0.6666666666666667"""
+
+CLASS_DISTRIBUTION_SQL = _CHECKED_LINES + """,
+t AS (SELECT folder, COUNT(*) AS total FROM parsed GROUP BY folder),
+k AS (SELECT folder, label, COUNT(*) AS n FROM parsed GROUP BY folder, label)
+SELECT t.folder, CAST(l.label AS INTEGER) AS label, COALESCE(k.n, 0) AS n,
+       round(COALESCE(k.n, 0) / t.total, 6) AS share
+FROM t CROSS JOIN (VALUES (0), (1)) AS l(label)
+LEFT JOIN k ON k.folder = t.folder AND k.label = l.label"""
+
+CLASS_WEIGHTS_SQL = _CHECKED_LINES + """,
+tr AS (SELECT * FROM parsed WHERE folder = 'train'),
+k AS (SELECT label, COUNT(*) AS n_label FROM tr GROUP BY label)
+SELECT tr.file, tr.line, tr.label, (SELECT COUNT(*) FROM tr) / (2.0 * k.n_label) AS weight
+FROM tr JOIN k USING (label)"""
+
+THRESHOLD_DENSITY_SQL = _CHECKED_LINES + """,
+r AS (
+  SELECT folder, label,
+         len(list_filter(pixels, lambda v: v > 20 AND NOT isnan(v))) AS kept,
+         len(list_filter(pixels, lambda v: isnan(v))) AS nans
+  FROM parsed
+)
+SELECT folder, label, COUNT(*) AS n_rows, CAST(min(kept) AS INTEGER) AS min_kept,
+       CAST(max(kept) AS INTEGER) AS max_kept, avg(kept) AS mean_kept, CAST(sum(nans) AS BIGINT) AS nan_pixels
+FROM r GROUP BY folder, label"""
+
+# Source index of output index i in each variant: slice s = i // 441,
+# row r = (i % 441) // 21, column c = i % 21, m = 20.
+_SOURCE_INDEX = {
+    "rotate90": "441 * (i // 441) + 21 * (20 - i % 21) + (i % 441) // 21",
+    "rotate180": "441 * (i // 441) + 21 * (20 - (i % 441) // 21) + (20 - i % 21)",
+    "rotate270": "441 * (i // 441) + 21 * (i % 21) + (20 - (i % 441) // 21)",
+    "mirror": "441 * (i // 441) + 21 * (20 - (i % 441) // 21) + i % 21",
+    "mirror_rotate90": "441 * (i // 441) + 21 * (i % 21) + (i % 441) // 21",
+    "mirror_rotate180": "441 * (i // 441) + 21 * ((i % 441) // 21) + (20 - i % 21)",
+    "mirror_rotate270": "441 * (i // 441) + 21 * (20 - i % 21) + (20 - (i % 441) // 21)",
+}
+
+
+def _gathered(variant: str) -> str:
+    return f"list_transform(range(3087), lambda i: pixels[{_SOURCE_INDEX[variant]} + 1])"
+
+
+ROTATE90_SQL = _CHECKED_LINES + f"SELECT file, line, {_gathered('rotate90')} AS pixels, label FROM parsed"
+ROTATE180_SQL = _CHECKED_LINES + f"SELECT file, line, {_gathered('rotate180')} AS pixels, label FROM parsed"
+ROTATE270_SQL = _CHECKED_LINES + f"SELECT file, line, {_gathered('rotate270')} AS pixels, label FROM parsed"
+MIRROR_SQL = _CHECKED_LINES + f"SELECT file, line, {_gathered('mirror')} AS pixels, label FROM parsed"
+
+MIRROR_ROTATE_SQL = _CHECKED_LINES + " UNION ALL ".join(
+    f"SELECT file, line, {a} AS angle, {_gathered(f'mirror_rotate{a}')} AS pixels, label FROM parsed"
+    for a in (90, 180, 270)
+)
+
+AUGMENT_FOREGROUND_SQL = _CHECKED_LINES + "SELECT file, line, 'identity' AS variant, pixels, label FROM parsed" + "".join(
+    f" UNION ALL SELECT file, line, '{v}' AS variant, {_gathered(v)} AS pixels, label FROM parsed WHERE label = 1"
+    for v in _SOURCE_INDEX
+)
+
+AUGMENT_TRAINING_ONLY_SQL = _CHECKED_LINES + (
+    "SELECT file, line, folder AS role, 'identity' AS variant, pixels, label FROM parsed"
+    + "".join(
+        f" UNION ALL SELECT file, line, folder AS role, '{v}' AS variant, {_gathered(v)} AS pixels, label"
+        f" FROM parsed WHERE label = 1 AND folder = 'train'"
+        for v in _SOURCE_INDEX
+    )
+)
+
+MEAN_PATCH_BY_LABEL_SQL = _CHECKED_LINES + """,
+e AS (SELECT folder, label, unnest(pixels) AS v, unnest(range(3087)) AS pos FROM parsed),
+a AS (SELECT folder, label, pos, avg(v) FILTER (WHERE NOT isnan(v)) AS m FROM e GROUP BY folder, label, pos),
+n AS (SELECT folder, label, COUNT(*) AS n FROM parsed GROUP BY folder, label)
+SELECT a.folder, a.label, n.n, list(a.m ORDER BY a.pos) AS mean_pixels
+FROM a JOIN n USING (folder, label)
+GROUP BY a.folder, a.label, n.n"""
+
+DUPLICATE_PATCH_LINES_SQL = """
+WITH g AS (
+  SELECT value, COUNT(*) AS copies, COUNT(DISTINCT file) AS files,
+         COUNT(DISTINCT split_part(file, '/', 1)) AS folders,
+         min(struct_pack(f := file, l := line)) AS first
+  FROM patch_lines GROUP BY value HAVING COUNT(*) >= 2
+)
+SELECT first.f AS first_file, first.l AS first_line, copies, files, folders FROM g"""
