@@ -119,3 +119,149 @@ def export_patch_lines(spark: SparkSession, folder: str, out: str | None = None)
     for purpose in ("train", "test"):
         lines.where(F.col("folder") == purpose).select("value").write.mode("errorifexists").text(f"{out}/{purpose}")
     return lines
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their own
+# names), stating the same results with window ranking and an offset
+# self-join, for tests to compare with.
+
+_CURRENT_VOXELS = """
+WITH r AS (
+  SELECT *,
+         ROW_NUMBER() OVER (
+           PARTITION BY scan_id, x, y, z
+           ORDER BY received_at DESC, intensity IS NOT NULL DESC, intensity DESC NULLS LAST, acquired_at DESC
+         ) AS rn,
+         COUNT(*) OVER (PARTITION BY scan_id, x, y, z) AS deliveries
+  FROM scan_voxels
+),
+cur AS (
+  SELECT scan_id, x, y, z, intensity, acquired_at, received_at, deliveries FROM r WHERE rn = 1
+),
+marks AS (
+  SELECT *,
+         ROW_NUMBER() OVER (PARTITION BY scan_id, x, y, z ORDER BY marked_at DESC, mark_id DESC) AS rn
+  FROM trace_marks
+),
+trace AS (
+  SELECT m.scan_id, m.x, m.y, m.z, m.label, k.marks, k.tracers, m.marked_at AS last_marked_at
+  FROM marks m
+  JOIN (SELECT scan_id, x, y, z, COUNT(*) AS marks, COUNT(DISTINCT tracer) AS tracers
+        FROM trace_marks GROUP BY scan_id, x, y, z) k USING (scan_id, x, y, z)
+  WHERE m.rn = 1
+)
+"""
+
+MERGE_VOXEL_BATCHES_SQL = _CURRENT_VOXELS + "SELECT * FROM cur"
+
+CURRENT_TRACE_SQL = _CURRENT_VOXELS + "SELECT * FROM trace"
+
+TRACE_DISAGREEMENTS_SQL = _CURRENT_VOXELS + """
+SELECT t.scan_id, t.x, t.y, t.z,
+       CAST(SUM(CASE WHEN m.label = 1 THEN 1 ELSE 0 END) AS BIGINT) AS ones,
+       CAST(SUM(CASE WHEN m.label = 0 THEN 1 ELSE 0 END) AS BIGINT) AS zeros,
+       t.tracers, t.label AS final_label, min(m.marked_at) AS first_marked_at, t.last_marked_at
+FROM trace t JOIN trace_marks m USING (scan_id, x, y, z)
+GROUP BY t.scan_id, t.x, t.y, t.z, t.tracers, t.label, t.last_marked_at
+HAVING SUM(CASE WHEN m.label = 1 THEN 1 ELSE 0 END) > 0 AND SUM(CASE WHEN m.label = 0 THEN 1 ELSE 0 END) > 0"""
+
+SCAN_SUMMARY_SQL = _CURRENT_VOXELS + """,
+raw AS (SELECT scan_id, min(acquired_at) AS first_acquired, max(received_at) AS last_received
+        FROM scan_voxels GROUP BY scan_id),
+s AS (
+  SELECT scan_id, COUNT(*) AS positions, CAST(SUM(deliveries) AS BIGINT) AS deliveries,
+         min(x) AS min_x, max(x) AS max_x, min(y) AS min_y, max(y) AS max_y, min(z) AS min_z, max(z) AS max_z,
+         CAST(SUM(CASE WHEN intensity IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS nulls,
+         CAST(SUM(CASE WHEN isnan(intensity) THEN 1 ELSE 0 END) AS BIGINT) AS nans,
+         CAST(SUM(CASE WHEN NOT isnan(intensity) AND (intensity < 0 OR intensity > 255) THEN 1 ELSE 0 END) AS BIGINT)
+           AS out_of_range,
+         avg(intensity) FILTER (WHERE NOT isnan(intensity) AND intensity BETWEEN 0 AND 255) AS mean_intensity
+  FROM cur GROUP BY scan_id
+)
+SELECT s.scan_id, v.site, s.positions, s.deliveries, s.min_x, s.max_x, s.min_y, s.max_y, s.min_z, s.max_z,
+       s.nulls, s.nans, s.out_of_range, s.mean_intensity, raw.first_acquired, raw.last_received
+FROM s JOIN raw USING (scan_id) LEFT JOIN scan_volumes v USING (scan_id)"""
+
+SCAN_CLASS_SHARE_SQL = _CURRENT_VOXELS + """,
+pos AS (SELECT DISTINCT scan_id, x, y, z FROM scan_voxels),
+fg AS (SELECT scan_id, x, y, z FROM trace WHERE label = 1),
+p AS (
+  SELECT pos.scan_id, COUNT(*) AS positions, COUNT(fg.x) AS foreground
+  FROM pos LEFT JOIN fg USING (scan_id, x, y, z) GROUP BY pos.scan_id
+),
+stray AS (
+  SELECT fg.scan_id, COUNT(*) AS stray_marks
+  FROM fg LEFT JOIN pos USING (scan_id, x, y, z) WHERE pos.x IS NULL GROUP BY fg.scan_id
+)
+SELECT p.scan_id, p.positions, p.foreground, round(p.foreground / p.positions, 6) AS share,
+       COALESCE(stray.stray_marks, 0) AS stray_marks
+FROM p LEFT JOIN stray USING (scan_id)"""
+
+VOLUME_COMPLETENESS_SQL = """
+WITH pos AS (
+  SELECT scan_id, x, y, z, COUNT(DISTINCT received_at) AS times FROM scan_voxels GROUP BY scan_id, x, y, z
+)
+SELECT p.scan_id, p.z,
+       COUNT(DISTINCT CASE WHEN v.scan_id IS NULL OR (p.x >= 0 AND p.x < v.nx AND p.y >= 0 AND p.y < v.ny)
+                           THEN (p.x, p.y) END) AS present,
+       CASE WHEN max(v.nx) IS NOT NULL THEN
+         COUNT(DISTINCT CASE WHEN NOT (p.x >= 0 AND p.x < v.nx AND p.y >= 0 AND p.y < v.ny) THEN (p.x, p.y) END)
+       END AS outside,
+       CAST(max(CAST(v.nx AS BIGINT) * v.ny) AS BIGINT) AS expected,
+       CAST(max(CAST(v.nx AS BIGINT) * v.ny) AS BIGINT)
+         - COUNT(DISTINCT CASE WHEN v.scan_id IS NULL OR (p.x >= 0 AND p.x < v.nx AND p.y >= 0 AND p.y < v.ny)
+                               THEN (p.x, p.y) END) AS missing,
+       bool_or(p.times >= 2) AS resent
+FROM pos p LEFT JOIN scan_volumes v USING (scan_id)
+GROUP BY p.scan_id, p.z"""
+
+LATE_SLICES_SQL = """
+WITH s AS (
+  SELECT scan_id, z, min(acquired_at) AS acquired, min(received_at) AS first_received, COUNT(*) AS slice_rows
+  FROM scan_voxels GROUP BY scan_id, z
+)
+SELECT scan_id, z, acquired, first_received,
+       CAST(floor((epoch_us(first_received) - epoch_us(acquired)) / 1000000.0) AS BIGINT) AS delay_s, slice_rows
+FROM s
+WHERE floor((epoch_us(first_received) - epoch_us(acquired)) / 1000000.0) > 3600"""
+
+INTENSITY_HISTOGRAM_SQL = _CURRENT_VOXELS + """
+SELECT scan_id,
+       CAST(CASE WHEN intensity IS NOT NULL AND NOT isnan(intensity) AND intensity BETWEEN 0 AND 255
+                 THEN least(floor(intensity / 16), 15) ELSE -1 END AS INTEGER) AS bin,
+       COUNT(*) AS n,
+       CAST(SUM(CASE WHEN NOT isnan(intensity) AND intensity > 20 THEN 1 ELSE 0 END) AS BIGINT) AS above_threshold
+FROM cur GROUP BY ALL"""
+
+_CENTRE_BOXES = _CURRENT_VOXELS + """,
+offs AS (
+  SELECT dx, dy, dz, 441 * (dz + 3) + 21 * (dx + 10) + (dy + 10) AS idx
+  FROM range(-10, 11) a(dx), range(-10, 11) b(dy), range(-3, 4) c(dz)
+),
+boxes AS (
+  SELECT c.centre_id, o.idx, v.intensity, v.x IS NOT NULL AS present
+  FROM patch_centres c CROSS JOIN offs o
+  LEFT JOIN cur v ON v.scan_id = c.scan_id AND v.x = c.x + o.dx AND v.y = c.y + o.dy AND v.z = c.z + o.dz
+),
+complete AS (
+  SELECT centre_id, bool_and(present) AS complete, list(intensity ORDER BY idx) AS pixels
+  FROM boxes GROUP BY centre_id
+)
+"""
+
+LABEL_CENTRES_SQL = _CENTRE_BOXES + """
+SELECT c.centre_id, c.scan_id, c.x, c.y, c.z, lower(trim(c.purpose)) AS purpose,
+       CAST(COALESCE(t.label, 0) AS INTEGER) AS label, k.complete,
+       (SELECT COUNT(*) FROM patch_centres o
+         WHERE o.scan_id = c.scan_id AND o.x = c.x AND o.y = c.y AND o.z = c.z) > 1 AS shared
+FROM patch_centres c
+JOIN complete k USING (centre_id)
+LEFT JOIN trace t ON t.scan_id = c.scan_id AND t.x = c.x AND t.y = c.y AND t.z = c.z"""
+
+EXTRACT_PATCHES_SQL = _CENTRE_BOXES + """
+SELECT c.centre_id, c.scan_id, c.x, c.y, c.z, lower(trim(c.purpose)) AS purpose, k.pixels,
+       CAST(COALESCE(t.label, 0) AS INTEGER) AS label
+FROM patch_centres c
+JOIN complete k USING (centre_id)
+LEFT JOIN trace t ON t.scan_id = c.scan_id AND t.x = c.x AND t.y = c.y AND t.z = c.z
+WHERE k.complete"""
