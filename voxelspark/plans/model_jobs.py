@@ -34,11 +34,11 @@ def _parsed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _train_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return _parsed(spark, folder).where(F.col("folder") == "train").select(*KEYS, "pixels", "label")
+    return PL.parse(_lines(spark, folder), folders=("train",)).select(*KEYS, "pixels", "label")
 
 
 def _test_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return _parsed(spark, folder).where(F.col("folder") == "test").select(*KEYS, "pixels", "label")
+    return PL.parse(_lines(spark, folder), folders=("test",)).select(*KEYS, "pixels", "label")
 
 
 def settings(spark: SparkSession, folder: str, name: str = "reference") -> E.EnsembleSettings:
@@ -179,7 +179,7 @@ def train_and_evaluate(
     confusion tables as the next version under ``out_root``."""
     s = settings(spark, folder, setting)
     lines = _lines(spark, folder)
-    bad = PL.invalid_counts(lines.where(PL.folder_of(F.col("file")).isin(*PL.LABELLED_FOLDERS)))
+    bad = PL.invalid_counts(lines.where(PL.in_folders(F.col("file"), PL.LABELLED_FOLDERS)))
     if bad:
         print(f"train_and_evaluate: dropped invalid lines {bad}")
     root = out_root or job_root(spark, "train_and_evaluate", folder, setting)
@@ -269,7 +269,7 @@ def score_unlabelled_patches(
 ) -> DataFrame:
     """Score the valid score/ lines with the saved ensemble; votes written by file and line."""
     ens = _fitted(spark, folder, setting)
-    lines = _lines(spark, folder).where(PL.folder_of(F.col("file")).isin(*PL.UNLABELLED_FOLDERS))
+    lines = _lines(spark, folder).where(PL.in_folders(F.col("file"), PL.UNLABELLED_FOLDERS))
     bad = PL.invalid_counts(lines)
     if bad:
         print(f"score_unlabelled_patches: skipped invalid lines {bad}")

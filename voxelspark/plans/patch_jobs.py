@@ -25,7 +25,7 @@ def parsed(spark: SparkSession, folder: str, report: bool = False) -> DataFrame:
     """Valid labelled lines of train/ and test/ (drop mode)."""
     lines = _lines(spark, folder)
     if report:
-        bad = PL.invalid_counts(lines.where(PL.folder_of(F.col("file")).isin(*PL.LABELLED_FOLDERS)))
+        bad = PL.invalid_counts(lines.where(PL.in_folders(F.col("file"), PL.LABELLED_FOLDERS)))
         if bad:
             print(f"parse_patches: dropped invalid lines {bad}")
     return PL.parse(lines)
@@ -75,7 +75,7 @@ def filter_class(spark: SparkSession, folder: str, k: int = 1) -> DataFrame:
 
 
 def _train(spark: SparkSession, folder: str) -> DataFrame:
-    return parsed(spark, folder).where(F.col("folder") == "train").select("file", "line", "pixels", "label")
+    return PL.parse(_lines(spark, folder), folders=("train",)).select("file", "line", "pixels", "label")
 
 
 def split_rows(spark: SparkSession, folder: str, seed: int = sampling.SPLIT_SEED) -> DataFrame:

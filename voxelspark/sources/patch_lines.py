@@ -49,6 +49,17 @@ def folder_of(file: Column) -> Column:
     return F.substring_index(file, "/", 1)
 
 
+def in_folders(file: Column, folders: tuple[str, ...]) -> Column:
+    """``folder_of(file) IN folders``, written as prefix tests, which Spark
+    pushes into the Parquet scan (row groups whose paths cannot match are
+    skipped)."""
+    cond = None
+    for f in folders:
+        c = file.startswith(f + "/") | (file == f)
+        cond = c if cond is None else cond | c
+    return cond if cond is not None else F.lit(False)
+
+
 def _stripped(value: Column) -> Column:
     """The line without trailing commas."""
     return F.regexp_replace(value, ",+$", "")
@@ -74,14 +85,18 @@ def _checked(lines: DataFrame, shape: PatchShape, keep_value: bool = False) -> D
     The line is split and cast once, behind a fence, so the checks and the
     later pixel gathers read the parsed array instead of re-parsing it.
     """
-    stripped = _stripped(F.col("value"))
-    fields = F.split(stripped, ",", -1)
+    # Each step reads the previous one's column more than once, so Catalyst
+    # keeps the line stripped once and split once.
+    split = lines.select(
+        "file", "line", folder_of(F.col("file")).alias("folder"), "value",
+        _stripped(F.col("value")).alias("_line"),
+    ).select("*", F.split("_line", ",", -1).alias("_fields"))
     base = fenced(
-        lines.select("file", "line", folder_of(F.col("file")).alias("folder"), "value"),
-        n_fields=F.size(fields).cast("int"),
-        empty=stripped.rlike(r"(^|,)[ \t\r\n\f\x0B]*(,|$)"),
-        values=F.expr("try_cast(split(regexp_replace(value, ',+$', ''), ',', -1) AS array<double>)"),
-    )
+        split,
+        n_fields=F.size("_fields").cast("int"),
+        empty=F.col("_line").rlike(r"(^|,)[ \t\r\n\f\x0B]*(,|$)"),
+        values=F.expr("try_cast(_fields AS array<double>)"),
+    ).drop("_line", "_fields")
     if not keep_value:
         base = base.drop("value")
     labelled = F.col("folder").isin(*LABELLED_FOLDERS)
@@ -142,7 +157,7 @@ def parse(
     """
     if mode not in ("drop", "strict"):
         raise ValueError(f"mode must be 'drop' or 'strict', got {mode!r}")
-    checked = _checked(lines, shape).where(F.col("folder").isin(*folders))
+    checked = _checked(lines.where(in_folders(F.col("file"), folders)), shape)
     if mode == "strict":
         bad = checked.where(F.col("reason").isNotNull()).groupBy("reason").count().collect()
         if bad:
@@ -158,7 +173,7 @@ def parse(
 
 def parse_unlabelled(lines: DataFrame, shape: PatchShape = DEFAULT_SHAPE, folders: tuple[str, ...] = UNLABELLED_FOLDERS) -> DataFrame:
     """Valid unlabelled lines as ``(file, line, folder, pixels)``; no field is read as a label."""
-    checked = _checked(lines, shape).where(F.col("folder").isin(*folders))
+    checked = _checked(lines.where(in_folders(F.col("file"), folders)), shape)
     return checked.where(F.col("reason").isNull()).select(
         "file", "line", "folder", F.col("values").alias("pixels")
     )
@@ -184,5 +199,5 @@ def with_row_id(lines: DataFrame, folder: str | None = None) -> DataFrame:
     """
     rows = lines.select("file", "line")
     if folder is not None:
-        rows = rows.where(folder_of(F.col("file")) == folder)
+        rows = rows.where(in_folders(F.col("file"), (folder,)))
     return dense_position(rows, [], ["file", "line"], out_col="row_id")

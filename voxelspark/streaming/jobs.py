@@ -88,7 +88,7 @@ def score_patch_lines(
     spark = lines.sparkSession
     ens = E.load_ensemble(spark, ensemble_root)
     leaves = E.forest_leaf_classes(spark, f"{ens.version_dir}/RF1")
-    score_lines = lines.where(PL.folder_of(F.col("file")).isin(*PL.UNLABELLED_FOLDERS))
+    score_lines = lines.where(PL.in_folders(F.col("file"), PL.UNLABELLED_FOLDERS))
     rows = PL.parse_unlabelled(score_lines).select("file", "line", "pixels")
     feats = E.with_features(rows, ens.settings.threshold, width=ens.settings.width)
     scored = E.score(feats, ens, leaf_classes=leaves).select("file", "line", "rf1", "bt1", "bt2", "vote")
