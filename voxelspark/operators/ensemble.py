@@ -25,6 +25,7 @@ models and a settings file (threshold, width, vote rule); see
 from __future__ import annotations
 
 import json
+import logging
 from dataclasses import asdict, dataclass, fields, replace
 
 from pyspark.ml.classification import (
@@ -50,6 +51,8 @@ from voxelspark.session import (
 )
 from voxelspark.sources.patch_lines import DEFAULT_SHAPE
 
+LOG = logging.getLogger(__name__)
+
 # Leaf tables up to this many leaves in all are inlined into the plan as a
 # literal; larger forests are scored through a join with the leaf table.
 LEAF_LITERAL_LIMIT = 200_000
@@ -168,7 +171,7 @@ def check_two_classes(df: DataFrame, what: str, strict: bool = True) -> dict[int
     if len(present) < 2:
         if strict:
             raise OneClassSplit(f"{what} holds only one class: {counts}")
-        print(f"warning: {what} holds only one class {counts}; its model will predict that class")
+        LOG.warning("%s holds only one class %s; its model will predict that class", what, counts)
     return counts
 
 
@@ -204,7 +207,7 @@ def fit_ensemble(rows: DataFrame, keys: list[str], s: EnsembleSettings, strict:
     """Fit RF1, BT1 and BT2 on three disjoint random thirds of ``rows``
     (``keys``, ``pixels``, ``label``).  With ``strict``, a split holding one
     class is an error; otherwise a warning."""
-    feats = with_features(split_training(rows.select(*keys, "pixels", "label"), keys, s), s.threshold)
+    feats = with_features(split_training(rows.select(*keys, "pixels", "label"), keys, s), s.threshold, width=s.width)
     feats = feats.persist()
     try:
         s0 = feats.where(F.col("split") == 0)

@@ -8,6 +8,7 @@ session, training it first when there is none.
 
 from __future__ import annotations
 
+import logging
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ from voxelspark.session import run_folder, work_root
 from voxelspark.sources import patch_lines as PL
 from voxelspark.sources.tables import ensemble_settings, patch_lines
 
+LOG = logging.getLogger(__name__)
+
 KEYS = ["file", "line"]
 
 
@@ -181,7 +184,7 @@ def train_and_evaluate(
     lines = _lines(spark, folder)
     bad = PL.invalid_counts(lines.where(PL.in_folders(F.col("file"), PL.LABELLED_FOLDERS)))
     if bad:
-        print(f"train_and_evaluate: dropped invalid lines {bad}")
+        LOG.warning("train_and_evaluate: dropped invalid lines %s", bad)
     root = out_root or job_root(spark, "train_and_evaluate", folder, setting)
     ens = E.fit_ensemble(_train_rows(spark, folder), KEYS, s)
     from voxelspark.session import next_version, write_new_text
@@ -272,7 +275,7 @@ def score_unlabelled_patches(
     lines = _lines(spark, folder).where(PL.in_folders(F.col("file"), PL.UNLABELLED_FOLDERS))
     bad = PL.invalid_counts(lines)
     if bad:
-        print(f"score_unlabelled_patches: skipped invalid lines {bad}")
+        LOG.warning("score_unlabelled_patches: skipped invalid lines %s", bad)
     rows = PL.parse_unlabelled(lines).select(*KEYS, "pixels")
     scored = E.score(_features(rows, ens.settings), ens).select(*KEYS, "rf1", "bt1", "bt2", "vote")
     out = out_root or run_folder(spark, "score_unlabelled")

@@ -6,6 +6,8 @@ DataFrame.  Parsing drops invalid lines and reports how many it dropped.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from voxelspark.operators.augment import augment_foreground as _augment
 from voxelspark.sources import patch_lines as PL
 from voxelspark.sources.tables import patch_lines
 
+LOG = logging.getLogger(__name__)
+
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return patch_lines(spark, folder).select("file", "line", "value")
@@ -27,7 +31,7 @@ def parsed(spark: SparkSession, folder: str, report: bool = False) -> DataFrame:
     if report:
         bad = PL.invalid_counts(lines.where(PL.in_folders(F.col("file"), PL.LABELLED_FOLDERS)))
         if bad:
-            print(f"parse_patches: dropped invalid lines {bad}")
+            LOG.warning("parse_patches: dropped invalid lines %s", bad)
     return PL.parse(lines)
 
 
