@@ -21,7 +21,7 @@ from voxelspark.operators.augment import augment_foreground
 from voxelspark.operators.ordering import dense_position
 from voxelspark.session import run_folder, work_root
 from voxelspark.sources import patch_lines as PL
-from voxelspark.sources.tables import ensemble_settings, patch_lines
+from voxelspark.sources.tables import ensemble_settings, patch_lines, spread
 
 LOG = logging.getLogger(__name__)
 
@@ -29,7 +29,7 @@ KEYS = ["file", "line"]
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return patch_lines(spark, folder).select("file", "line", "value")
+    return spread(patch_lines(spark, folder).select("file", "line", "value"))
 
 
 def _parsed(spark: SparkSession, folder: str) -> DataFrame:

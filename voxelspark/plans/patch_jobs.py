@@ -16,13 +16,13 @@ from voxelspark.functions.features import DEFAULT_THRESHOLD, nonzero_count, norm
 from voxelspark.operators import patch_stats, sampling
 from voxelspark.operators.augment import augment_foreground as _augment
 from voxelspark.sources import patch_lines as PL
-from voxelspark.sources.tables import patch_lines
+from voxelspark.sources.tables import patch_lines, spread
 
 LOG = logging.getLogger(__name__)
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return patch_lines(spark, folder).select("file", "line", "value")
+    return spread(patch_lines(spark, folder).select("file", "line", "value"))
 
 
 def parsed(spark: SparkSession, folder: str, report: bool = False) -> DataFrame:

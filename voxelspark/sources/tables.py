@@ -51,3 +51,17 @@ def model_outputs(spark: SparkSession, folder: str) -> DataFrame:
 
 def ensemble_settings(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, ENSEMBLE_SETTINGS)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input with fewer partitions than the cluster has cores.
+
+    Parsing a patch line costs far more than moving it, so when a scan yields
+    fewer splits than ``defaultParallelism`` (one small file, say) the rows
+    are dealt round-robin over all cores first.  A large input has many more
+    splits than cores and is left as it is, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
