@@ -138,3 +138,14 @@ def test_vector_values_are_thresholded(spark):
                                "file string, line bigint, pixels array<double>, label int")
     v = E.with_features(df, 20.0, width=4).select(vector_to_array("features").alias("f")).collect()[0].f
     assert v == [0.0, 21.0, 0.0, 300.0]
+
+
+def test_estimator_interface(spark, tmp_path):
+    df = _learnable(spark, 300)
+    model = E.VoxelEnsemble(SMALL).fit(df)
+    out = model.transform(df)
+    assert {"rf1", "bt1", "bt2", "vote", "trees_for_1"} <= set(out.columns)
+    root = str(tmp_path / "m")
+    model.save(root)
+    again = E.VoxelEnsembleModel.load(root).transform(df)
+    assert sorted(out.select("file", "vote").collect()) == sorted(again.select("file", "vote").collect())

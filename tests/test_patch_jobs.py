@@ -28,6 +28,7 @@ CASES = [
     ("augment_training_only", J.augment_training_only, J.AUGMENT_TRAINING_ONLY_SQL),
     ("mean_patch_by_label", J.mean_patch_by_label, J.MEAN_PATCH_BY_LABEL_SQL),
     ("duplicate_patch_lines", J.duplicate_patch_lines, J.DUPLICATE_PATCH_LINES_SQL),
+    ("threshold_sweep", J.threshold_sweep, J.THRESHOLD_SWEEP_SQL),
 ]
 
 

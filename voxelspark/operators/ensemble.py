@@ -28,6 +28,7 @@ import json
 import logging
 from dataclasses import asdict, dataclass, fields, replace
 
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import (
     GBTClassificationModel,
     GBTClassifier,
@@ -175,6 +176,19 @@ def check_two_classes(df: DataFrame, what: str, strict: bool = True) -> dict[int
     return counts
 
 
+# Training rows per partition the learners are given.  Boosting runs a few
+# jobs per round for many rounds; a small split spread over many partitions
+# pays for empty tasks in every one of them.
+ROWS_PER_PARTITION = 50_000
+
+
+def sized(df: DataFrame, rows: int, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """``df`` with about ``rows_per_partition`` rows per partition, never
+    more partitions than it has (a narrow ``coalesce``, no shuffle)."""
+    want = max(1, -(-rows // rows_per_partition))
+    return df.coalesce(want) if want < df.rdd.getNumPartitions() else df
+
+
 def fit_forest(train: DataFrame, s: EnsembleSettings, weight_col: str | None = None) -> RandomForestClassificationModel:
     est = _forest(s)
     if weight_col:
@@ -215,12 +229,12 @@ def fit_ensemble(rows: DataFrame, keys: list[str], s: EnsembleSettings, strict:
         s2 = rebalance(
             feats.where(F.col("split") == 2), keys, s.background_fraction, seed=s.rebalance_seed
         )
-        check_two_classes(s0, "split 0 (RF1)", strict)
-        check_two_classes(s1, "split 1 (BT1)", strict)
-        check_two_classes(s2, "split 2 (BT2)", strict)
-        rf1 = fit_forest(s0, s)
-        bt1 = fit_boosted(s1, s, s.bt1_rounds)
-        bt2 = fit_boosted(s2, s, s.bt2_rounds)
+        n0 = sum(check_two_classes(s0, "split 0 (RF1)", strict).values())
+        n1 = sum(check_two_classes(s1, "split 1 (BT1)", strict).values())
+        n2 = sum(check_two_classes(s2, "split 2 (BT2)", strict).values())
+        rf1 = fit_forest(sized(s0, n0), s)
+        bt1 = fit_boosted(sized(s1, n1), s, s.bt1_rounds)
+        bt2 = fit_boosted(sized(s2, n2), s, s.bt2_rounds)
     finally:
         feats.unpersist()
     return Ensemble(s, rf1, bt1, bt2)
@@ -404,3 +418,47 @@ def boosting_rounds(model: GBTClassificationModel, train: DataFrame) -> list[dic
         }
         for i, (w, t, loss) in enumerate(zip(model.treeWeights, model.trees, losses))
     ]
+
+
+# ---------------------------------------------------------------- ml interface
+
+
+class VoxelEnsemble(Estimator):
+    """``pyspark.ml`` estimator for the ensemble, for use in pipelines.
+
+    ``fit`` takes rows with ``keys``, ``pixels`` and ``label`` and returns a
+    :class:`VoxelEnsembleModel`; the split, rebalancing and the three learners
+    follow ``settings``.
+    """
+
+    def __init__(self, settings: EnsembleSettings = EnsembleSettings(), keys: tuple[str, ...] = ("file", "line")):
+        super().__init__()
+        self.settings = settings
+        self.keys = list(keys)
+
+    def _fit(self, dataset: DataFrame) -> "VoxelEnsembleModel":
+        return VoxelEnsembleModel(fit_ensemble(dataset, self.keys, self.settings))
+
+
+class VoxelEnsembleModel(Model):
+    """Adds ``trees_for_1``, ``rf1``, ``bt1``, ``bt2`` and ``vote`` to rows with ``pixels``."""
+
+    def __init__(self, ensemble: Ensemble):
+        super().__init__()
+        self.ensemble = ensemble
+        self._leaves: list[list[int]] | None = None
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        s = self.ensemble.settings
+        if self._leaves is None:
+            spark = dataset.sparkSession
+            self._leaves = forest_leaf_classes(spark, _forest_dir(spark, self.ensemble, None))
+        feats = with_features(dataset, s.threshold, width=s.width)
+        return score(feats, self.ensemble, leaf_classes=self._leaves)
+
+    def save(self, root: str, replace_existing: bool = False) -> str:
+        return save_ensemble(self.ensemble, root, replace_existing)
+
+    @staticmethod
+    def load(root: str) -> "VoxelEnsembleModel":
+        return VoxelEnsembleModel(load_ensemble(SparkSession.getActiveSession(), root))

@@ -90,3 +90,23 @@ def approx_distinct_lines(lines: DataFrame, rsd: float = 0.02) -> DataFrame:
         F.count(F.lit(1)).alias("n_lines"),
         F.approx_count_distinct("value", rsd).alias("distinct_estimate"),
     )
+
+
+def threshold_sweep(df: DataFrame, group_cols: Sequence[str], thresholds: Sequence[float]) -> DataFrame:
+    """Per group and candidate threshold: rows, mean pixels kept and rows
+    keeping any pixel.  All thresholds are counted in one pass over each
+    row's pixels; only the small (group, threshold) counts are shuffled."""
+    ts = F.array(*[F.lit(float(t)) for t in thresholds])
+    kept = F.transform(
+        ts,
+        lambda t: F.struct(
+            t.alias("threshold"),
+            F.size(F.filter("pixels", lambda v: (v > t) & ~F.isnan(v))).alias("kept"),
+        ),
+    )
+    per_row = df.select(*group_cols, F.explode(kept).alias("k")).select(*group_cols, "k.threshold", "k.kept")
+    return per_row.groupBy(*group_cols, "threshold").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.avg("kept").alias("mean_kept"),
+        F.sum((F.col("kept") > 0).cast("long")).alias("rows_with_any"),
+    )

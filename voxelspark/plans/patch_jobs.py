@@ -172,6 +172,16 @@ def mean_patch_by_label(spark: SparkSession, folder: str) -> DataFrame:
     return patch_stats.mean_patch(parsed(spark, folder), ["folder", "label"])
 
 
+# Candidate thresholds compared by threshold_sweep: 0 to 60 in steps of 5.
+SWEEP_THRESHOLDS = tuple(range(0, 61, 5))
+
+
+def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """How many pixels each candidate threshold keeps, per folder and label,
+    to judge the fixed threshold of 20 against its neighbours."""
+    return patch_stats.threshold_sweep(parsed(spark, folder), ["folder", "label"], SWEEP_THRESHOLDS)
+
+
 def duplicate_patch_lines(spark: SparkSession, folder: str) -> DataFrame:
     return patch_stats.duplicate_lines(_lines(spark, folder))
 
@@ -324,3 +334,13 @@ WITH g AS (
   FROM patch_lines GROUP BY value HAVING COUNT(*) >= 2
 )
 SELECT first.f AS first_file, first.l AS first_line, copies, files, folders FROM g"""
+
+THRESHOLD_SWEEP_SQL = _CHECKED_LINES + """,
+k AS (
+  SELECT folder, label, CAST(t AS DOUBLE) AS threshold,
+         len(list_filter(pixels, lambda v: v > t AND NOT isnan(v))) AS kept
+  FROM parsed CROSS JOIN range(0, 61, 5) AS r(t)
+)
+SELECT folder, label, threshold, COUNT(*) AS n_rows, avg(kept) AS mean_kept,
+       CAST(SUM(CASE WHEN kept > 0 THEN 1 ELSE 0 END) AS BIGINT) AS rows_with_any
+FROM k GROUP BY folder, label, threshold"""
