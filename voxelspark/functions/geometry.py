@@ -47,6 +47,18 @@ def permutation(variant: str, shape: PatchShape = DEFAULT_SHAPE) -> list[int]:
     return perm
 
 
+def permutation_literal(variant: str, shape: PatchShape = DEFAULT_SHAPE) -> Column:
+    """The permutation as one ``array<int>`` constant.
+
+    It is sent as one comma-joined string that Spark splits and casts; the
+    optimizer folds that into a single array literal.  ``F.lit`` of a Python
+    list (or numpy array) would cost one call into the JVM per index, which
+    makes plans slow to build.
+    """
+    text = ",".join(str(i) for i in permutation(variant, shape))
+    return F.split(F.lit(text), ",").cast("array<int>")
+
+
 def gather(pixels: Column, perm: Column) -> Column:
     """``out[i] = pixels[perm[i]]`` (0-based perm)."""
     return F.transform(perm, lambda k: F.element_at(pixels, k + 1))
@@ -55,7 +67,7 @@ def gather(pixels: Column, perm: Column) -> Column:
 def apply_variant(pixels: Column, variant: str, shape: PatchShape = DEFAULT_SHAPE) -> Column:
     if variant == "identity":
         return pixels
-    return gather(pixels, F.lit(permutation(variant, shape)))
+    return gather(pixels, permutation_literal(variant, shape))
 
 
 def mirror_rotate_name(angle: int) -> str:
@@ -66,4 +78,4 @@ def mirror_rotate_name(angle: int) -> str:
 
 def all_permutations(shape: PatchShape = DEFAULT_SHAPE) -> Column:
     """Array literal of the eight permutations, in :data:`VARIANTS` order."""
-    return F.array(*[F.lit(permutation(v, shape)) for v in VARIANTS])
+    return F.array(*[permutation_literal(v, shape) for v in VARIANTS])
