@@ -26,6 +26,7 @@ from __future__ import annotations
 
 import json
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, fields, replace
 
 from pyspark.ml import Estimator, Model
@@ -232,9 +233,15 @@ def fit_ensemble(rows: DataFrame, keys: list[str], s: EnsembleSettings, strict:
         n0 = sum(check_two_classes(s0, "split 0 (RF1)", strict).values())
         n1 = sum(check_two_classes(s1, "split 1 (BT1)", strict).values())
         n2 = sum(check_two_classes(s2, "split 2 (BT2)", strict).values())
-        rf1 = fit_forest(sized(s0, n0), s)
-        bt1 = fit_boosted(sized(s1, n1), s, s.bt1_rounds)
-        bt2 = fit_boosted(sized(s2, n2), s, s.bt2_rounds)
+        # The three learners share nothing but the cached features, so they
+        # are fitted at once from three driver threads; Spark runs their jobs
+        # side by side on the free cores.  Seeds fix each model, so the result
+        # does not depend on how the jobs interleave.
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            rf1_job = pool.submit(fit_forest, sized(s0, n0), s)
+            bt1_job = pool.submit(fit_boosted, sized(s1, n1), s, s.bt1_rounds)
+            bt2_job = pool.submit(fit_boosted, sized(s2, n2), s, s.bt2_rounds)
+            rf1, bt1, bt2 = rf1_job.result(), bt1_job.result(), bt2_job.result()
     finally:
         feats.unpersist()
     return Ensemble(s, rf1, bt1, bt2)
