@@ -17,6 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from voxelspark.functions.constants import int_array
 from voxelspark.sources.patch_lines import DEFAULT_SHAPE, PatchShape
 
 # Source cell (row, column) of output cell (r, c) for each variant, m = side - 1.
@@ -48,15 +49,8 @@ def permutation(variant: str, shape: PatchShape = DEFAULT_SHAPE) -> list[int]:
 
 
 def permutation_literal(variant: str, shape: PatchShape = DEFAULT_SHAPE) -> Column:
-    """The permutation as one ``array<int>`` constant.
-
-    It is sent as one comma-joined string that Spark splits and casts; the
-    optimizer folds that into a single array literal.  ``F.lit`` of a Python
-    list (or numpy array) would cost one call into the JVM per index, which
-    makes plans slow to build.
-    """
-    text = ",".join(str(i) for i in permutation(variant, shape))
-    return F.split(F.lit(text), ",").cast("array<int>")
+    """The permutation as one ``array<int>`` constant."""
+    return int_array(permutation(variant, shape))
 
 
 def gather(pixels: Column, perm: Column) -> Column:

@@ -41,7 +41,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voxelspark.functions.features import thresholded
+from voxelspark.functions.constants import int_arrays
+from voxelspark.functions.features import fenced, thresholded
 from voxelspark.operators.predictions import vote_expr
 from voxelspark.operators.sampling import REBALANCE_SEED, rebalance, split_rows
 from voxelspark.session import (
@@ -345,10 +346,13 @@ def score_forest_votes(
     n_trees = len(leaf_classes)
     model = forest.copy()
     model.setLeafCol("_leaves").setPredictionCol("").setProbabilityCol("").setRawPredictionCol("")
-    leafed = model.transform(df).withColumn("_leaves", vector_to_array("_leaves"))
+    # Fenced, so that the per-tree lambda below reads the leaf indices
+    # instead of re-running the forest once per tree.
+    leafed = model.transform(df)
+    leafed = fenced(leafed, _leaves=vector_to_array("_leaves"))
     total = sum(len(t) for t in leaf_classes)
     if total <= LEAF_LITERAL_LIMIT:
-        lut = F.lit(leaf_classes)
+        lut = int_arrays(leaf_classes)
         votes = F.aggregate(
             F.transform(
                 F.sequence(F.lit(0), F.lit(n_trees - 1)),
