@@ -27,7 +27,7 @@ def _deliveries(spark):
 
 
 def _rows(df):
-    return sorted((tuple("nan" if isinstance(v, float) and v != v else v for v in r)) for r in df.collect())
+    return sorted((tuple("nan" if isinstance(v, float) and v != v else v for v in r) for r in df.collect()), key=repr)
 
 
 def test_batches_in_any_order_and_replays(spark, tmp_path):
@@ -45,3 +45,38 @@ def test_batches_in_any_order_and_replays(spark, tmp_path):
         assert table.upsert(order[1], "b")
         assert not table.upsert(order[1], "b")
         assert _rows(table.read()) == whole
+
+
+def _parts(table):
+    return table._marker()["parts"]
+
+
+def test_upsert_rewrites_only_touched_scans(spark, tmp_path):
+    d = _deliveries(spark)
+    rows = d.collect()
+    scan1 = spark.createDataFrame([r for r in rows if r[0] == 1], SCHEMA)
+    scan2 = spark.createDataFrame([r for r in rows if r[0] == 2], SCHEMA)
+    table = VolumeTable(spark, str(tmp_path / "t"))
+    assert table.upsert(d, "all")
+    before = _parts(table)
+    assert set(before) == {"1", "2"}
+    assert table.upsert(scan2, "again")
+    after = _parts(table)
+    assert after["1"] == before["1"]
+    assert after["2"] != before["2"]
+    want = _rows(merge_voxels(d.unionByName(scan2)))
+    assert _rows(table.read()) == want
+    assert scan1.count() > 0
+
+
+def test_compaction_and_null_scans_keep_rows(spark, tmp_path):
+    t0 = dt.datetime(2026, 1, 1)
+    null_scan = spark.createDataFrame([(None, 1, 1, 1, 9.0, t0, t0)], SCHEMA)
+    d = _deliveries(spark).unionByName(null_scan)
+    rows = d.collect()
+    table = VolumeTable(spark, str(tmp_path / "t"))
+    table.max_versions_read = 1
+    for i, r in enumerate(rows):
+        assert table.upsert(spark.createDataFrame([r], SCHEMA), f"b{i}")
+        assert len(set(_parts(table).values())) <= 2
+    assert _rows(table.read()) == _rows(merge_voxels(d))

@@ -9,6 +9,15 @@ left incomplete by a crash is ignored.  Nothing is deleted: readers see the
 newest complete version, and older versions stay for readers still using
 them.  (A table format with ``MERGE``, such as Delta Lake, would do the same
 in place; none is assumed here.)
+
+With a ``partition_col`` (the scan, say), a version is written partitioned by
+it and its marker also records, per partition value, the version folder that
+holds the partition's current rows.  An upsert then reads and rewrites only
+the partitions its batch touches and carries the others over by reference,
+so its cost follows the batch, not the table.  When the partitions of the
+current version are spread over more than ``max_versions_read`` folders, the
+next upsert rewrites them all once, which bounds how many folders a read
+opens.
 """
 
 from __future__ import annotations
@@ -17,6 +26,8 @@ import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from voxelspark.session import latest_complete_version, next_version, read_text, write_new_text
 
@@ -30,31 +41,67 @@ class VersionedTable:
         merge: Callable[[DataFrame], DataFrame],
         range_keys: Sequence[str],
         prepare: Callable[[DataFrame], DataFrame] | None = None,
+        partition_col: str | None = None,
+        max_versions_read: int = 32,
     ):
         """``prepare`` turns a raw batch into table rows (default: unchanged);
         ``merge`` reduces stored rows and prepared rows to one row per key;
-        ``range_keys`` spread the written files evenly over the writers."""
+        ``range_keys`` spread the written files evenly over the writers;
+        ``partition_col``, a column of every merge key, scopes upserts to the
+        partitions a batch touches."""
         self.spark = spark
         self.path = path.rstrip("/")
         self.columns = list(columns)
         self.merge = merge
         self.prepare = prepare or (lambda df: df)
         self.range_keys = list(range_keys)
+        self.partition_col = partition_col
+        self.max_versions_read = max_versions_read
 
     def _latest(self) -> str | None:
         return latest_complete_version(self.spark, self.path)
 
-    def merged_batches(self) -> list[str]:
+    def _marker(self) -> dict:
+        """``{"batches": [...], "parts": {value: folder}, "schema": ...}`` of
+        the newest complete version (empty when there is none)."""
         latest = self._latest()
         if latest is None:
-            return []
-        return json.loads(read_text(self.spark, f"{latest}/_COMPLETE") or "[]")
+            return {"batches": []}
+        marker = json.loads(read_text(self.spark, f"{latest}/_COMPLETE") or "[]")
+        if isinstance(marker, list):
+            return {"batches": marker, "folder": latest}
+        return {**marker, "folder": latest}
+
+    def merged_batches(self) -> list[str]:
+        return list(self._marker()["batches"])
+
+    def _read_parts(self, marker: dict, values: list | None = None) -> DataFrame | None:
+        """Rows of the partitions ``values`` (all when None) of a partitioned
+        version, each read from the folder that holds it."""
+        parts = marker.get("parts", {})
+        keys = list(parts) if values is None else [k for k in (_part_key(v) for v in values) if k in parts]
+        if not keys:
+            return None
+        schema = StructType.fromJson(json.loads(marker["schema"]))
+        by_folder: dict[str, list] = {}
+        for k in keys:
+            by_folder.setdefault(parts[k], []).append(json.loads(k))
+        frames = []
+        for folder, vals in sorted(by_folder.items()):
+            df = self.spark.read.schema(schema).parquet(f"{folder}/data")
+            frames.append(df.where(_in_values(F.col(self.partition_col), vals)).select(*self.columns))
+        out = frames[0]
+        for df in frames[1:]:
+            out = out.unionByName(df)
+        return out
 
     def current(self) -> DataFrame | None:
-        latest = self._latest()
-        if latest is None:
+        marker = self._marker()
+        if "folder" not in marker:
             return None
-        return self.spark.read.parquet(f"{latest}/data").select(*self.columns)
+        if "parts" in marker:
+            return self._read_parts(marker)
+        return self.spark.read.parquet(f"{marker['folder']}/data").select(*self.columns)
 
     def read(self) -> DataFrame:
         cur = self.current()
@@ -64,6 +111,8 @@ class VersionedTable:
 
     def upsert(self, batch: DataFrame, batch_id: str) -> bool:
         """Merge ``batch`` unless ``batch_id`` was merged before; True when merged."""
+        if self.partition_col is not None:
+            return self._upsert_partitions(batch, batch_id)
         done = self.merged_batches()
         if batch_id in done:
             return False
@@ -82,22 +131,72 @@ class VersionedTable:
         write_new_text(self.spark, f"{target}/_COMPLETE", json.dumps([*done, batch_id]))
         return True
 
-    def replace(self, rows: DataFrame, batch_id: str) -> bool:
-        """Write ``rows`` as the whole next version (a derived snapshot)."""
-        done = self.merged_batches()
+    def _upsert_partitions(self, batch: DataFrame, batch_id: str) -> bool:
+        marker = self._marker()
+        done = list(marker["batches"])
         if batch_id in done:
             return False
+        col = self.partition_col
+        incoming = self.prepare(batch).select(*self.columns)
+        # The partition values of one batch: a handful of scans, not rows.
+        touched = [r[0] for r in incoming.select(col).distinct().collect()]
+        parts = dict(marker.get("parts", {}))
+        if len(set(parts.values())) > self.max_versions_read:
+            touched = [json.loads(k) for k in parts] + [
+                v for v in touched if _part_key(v) not in parts
+            ]
+        stored = self._read_parts(marker, touched) if parts else None
+        merged = self.merge(incoming if stored is None else stored.unionByName(incoming))
         target = f"{self.path}/v{next_version(self.spark, self.path):05d}"
         (
-            rows.select(*self.columns)
+            merged.select(*self.columns)
             .repartitionByRange(*self.range_keys)
             .write.mode("errorifexists")
+            .partitionBy(col)
             .parquet(f"{target}/data")
         )
-        write_new_text(self.spark, f"{target}/_COMPLETE", json.dumps([*done, batch_id]))
+        for v in touched:
+            parts[_part_key(v)] = target
+        schema = marker.get("schema") or incoming.schema.json()
+        write_new_text(
+            self.spark,
+            f"{target}/_COMPLETE",
+            json.dumps({"batches": [*done, batch_id], "parts": parts, "schema": schema}),
+        )
+        return True
+
+    def replace(self, rows: DataFrame, batch_id: str) -> bool:
+        """Write ``rows`` as the whole next version (a derived snapshot)."""
+        marker = self._marker()
+        done = list(marker["batches"])
+        if batch_id in done:
+            return False
+        target = f"{self.path}/v{next_version(self.spark, self.path):05d}"
+        rows = rows.select(*self.columns)
+        writer = rows.repartitionByRange(*self.range_keys).write.mode("errorifexists")
+        if self.partition_col is None:
+            writer.parquet(f"{target}/data")
+            write_new_text(self.spark, f"{target}/_COMPLETE", json.dumps([*done, batch_id]))
+            return True
+        writer.partitionBy(self.partition_col).parquet(f"{target}/data")
+        values = [r[0] for r in rows.select(self.partition_col).distinct().collect()]
+        parts = {_part_key(v): target for v in values}
+        marker = {"batches": [*done, batch_id], "parts": parts, "schema": rows.schema.json()}
+        write_new_text(self.spark, f"{target}/_COMPLETE", json.dumps(marker))
         return True
 
 
+def _part_key(value) -> str:
+    return json.dumps(value)
+
+
+def _in_values(col: F.Column, values: list) -> F.Column:
+    """``col IN values``, matching a null value too."""
+    present = [v for v in values if v is not None]
+    cond = col.isin(*present) if present else F.lit(False)
+    return cond | col.isNull() if len(present) < len(values) else cond
+
+
 class BatchLog:
     """An append-only table written once per batch id.
 

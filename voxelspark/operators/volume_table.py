@@ -4,7 +4,8 @@ A :class:`~voxelspark.operators.versioned_table.VersionedTable` whose merge is
 :func:`voxelspark.operators.volume.merge_voxels`: the maximum of the winning
 delivery and the sum of delivery counts, which is associative and commutative,
 so any split of the deliveries into batches, in any order, gives the same
-table, and a replayed batch id is skipped.
+table, and a replayed batch id is skipped.  The table is partitioned by
+scan, so a delivery batch rewrites only the scans it holds.
 """
 
 from __future__ import annotations
@@ -19,4 +20,6 @@ COLUMNS = [*VOXEL, "intensity", "acquired_at", "received_at", "deliveries"]
 
 class VolumeTable(VersionedTable):
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, COLUMNS, merge=merge_voxels, range_keys=VOXEL, prepare=merge_voxels)
+        super().__init__(
+            spark, path, COLUMNS, merge=merge_voxels, range_keys=VOXEL, prepare=merge_voxels, partition_col="scan_id"
+        )

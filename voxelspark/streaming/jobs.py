@@ -173,6 +173,7 @@ def track_slice_arrival(
     partials = VersionedTable(
         spark, f"{root}/partials", SLICE_PARTIAL_COLUMNS, merge=_merge_partials,
         range_keys=["scan_id", "z", "x", "y"], prepare=lambda b: _slice_partials(b, lateness_s),
+        partition_col="scan_id",
     )
     late = BatchLog(spark, f"{root}/late", LATE_COLUMNS)
     emitted = BatchLog(spark, f"{root}/emitted", ["scan_id", "z", "on_time_positions", "on_time_rows", "late_rows"])
@@ -260,7 +261,7 @@ def maintain_vote_metrics(outputs: DataFrame, root: str, checkpoint: str, min_vo
     preds = VersionedTable(
         spark, f"{root}/predictions", PREDICTION_COLUMNS,
         merge=lambda df: df.dropDuplicates(["run_id", "model", "row_no"]),
-        range_keys=["run_id", "row_no", "model"],
+        range_keys=["run_id", "row_no", "model"], partition_col="run_id",
     )
     confusion = VersionedTable(spark, f"{root}/confusion", CONFUSION_COLUMNS, merge=lambda df: df, range_keys=["run_id", "model"])
 
