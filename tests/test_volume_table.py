@@ -80,3 +80,37 @@ def test_compaction_and_null_scans_keep_rows(spark, tmp_path):
         assert table.upsert(spark.createDataFrame([r], SCHEMA), f"b{i}")
         assert len(set(_parts(table).values())) <= 2
     assert _rows(table.read()) == _rows(merge_voxels(d))
+
+
+def test_trace_rederived_per_scan_equals_whole(spark, tmp_path):
+    from voxelspark.operators.versioned_table import VersionedTable
+    from voxelspark.operators.volume import VOXEL, current_trace
+
+    t0 = dt.datetime(2026, 1, 1)
+    h = dt.timedelta(hours=1)
+    schema = "mark_id bigint, scan_id bigint, x int, y int, z int, label int, tracer string, marked_at timestamp"
+    marks = [
+        (1, 1, 0, 0, 0, 1, "a", t0),
+        (2, 1, 0, 0, 0, 0, "b", t0 + h),
+        (3, 2, 4, 4, 4, 1, None, t0),
+        (4, 1, 0, 0, 0, 1, "a", t0 - h),   # late and older: only counts change
+        (5, 3, 1, 1, 1, 0, "c", t0),
+        (6, 2, 4, 4, 4, 0, "c", t0 + h),
+    ]
+    cols = ["mark_id", "scan_id", "x", "y", "z", "label", "tracer", "marked_at"]
+    trace_cols = [*VOXEL, "label", "marks", "tracers", "last_marked_at"]
+    mark_table = VersionedTable(
+        spark, str(tmp_path / "marks"), cols, merge=lambda df: df.dropDuplicates(["mark_id"]),
+        range_keys=["mark_id"], partition_col="scan_id", max_versions_read=1,
+    )
+    trace = VersionedTable(
+        spark, str(tmp_path / "trace"), trace_cols, merge=lambda df: df, range_keys=VOXEL,
+        partition_col="scan_id", max_versions_read=1,
+    )
+    for i, m in enumerate(marks + marks[:2]):  # the last two are replays
+        batch = spark.createDataFrame([m], schema)
+        touched = [m[1]]
+        mark_table.upsert(batch, f"m{m[0]}")
+        trace.replace_partitions(current_trace(mark_table.read_partitions(touched)), touched, f"b{i}")
+    want = _rows(current_trace(spark.createDataFrame(marks, schema)).select(*trace_cols))
+    assert _rows(trace.read()) == want

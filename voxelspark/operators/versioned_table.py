@@ -95,6 +95,15 @@ class VersionedTable:
             out = out.unionByName(df)
         return out
 
+    def read_partitions(self, values: list) -> DataFrame | None:
+        """Current rows of the partitions ``values`` only (None when the
+        table holds none of them)."""
+        marker = self._marker()
+        if "parts" not in marker:
+            cur = self.current()
+            return None if cur is None else cur.where(_in_values(F.col(self.partition_col), list(values)))
+        return self._read_parts(marker, list(values))
+
     def current(self) -> DataFrame | None:
         marker = self._marker()
         if "folder" not in marker:
@@ -186,6 +195,41 @@ class VersionedTable:
         return True
 
 
+    def replace_partitions(self, rows: DataFrame, values: list, batch_id: str) -> bool:
+        """Make ``rows`` the whole content of the partitions ``values`` (rows
+        re-derived for what a batch touched); other partitions stay."""
+        marker = self._marker()
+        done = list(marker["batches"])
+        if batch_id in done:
+            return False
+        parts = dict(marker.get("parts", {}))
+        values = list(values)
+        rows = rows.select(*self.columns)
+        if len(set(parts.values())) > self.max_versions_read:
+            keys = {_part_key(v) for v in values}
+            others = [json.loads(k) for k in parts if k not in keys]
+            kept = self._read_parts(marker, others) if others else None
+            if kept is not None:
+                rows = rows.unionByName(kept)
+            values += others
+        target = f"{self.path}/v{next_version(self.spark, self.path):05d}"
+        (
+            rows.repartitionByRange(*self.range_keys)
+            .write.mode("errorifexists")
+            .partitionBy(self.partition_col)
+            .parquet(f"{target}/data")
+        )
+        for v in values:
+            parts[_part_key(v)] = target
+        schema = marker.get("schema") or rows.schema.json()
+        write_new_text(
+            self.spark,
+            f"{target}/_COMPLETE",
+            json.dumps({"batches": [*done, batch_id], "parts": parts, "schema": schema}),
+        )
+        return True
+
+
 def _part_key(value) -> str:
     return json.dumps(value)
 

@@ -220,20 +220,33 @@ class TraceTables:
 def update_trace(marks: DataFrame, root: str, checkpoint: str) -> TraceTables:
     """Keep the current trace up to date as marks stream in.
 
-    Marks are kept once per mark id, so a replayed mark changes nothing; the
-    current trace is then rederived from them and written as the next
-    version of the current-trace table."""
+    Marks are kept once per mark id, so a replayed mark changes nothing.  A
+    mark id names one mark of one scan, so both tables are partitioned by
+    scan: each micro-batch merges its marks into the scans it touches and
+    re-derives the current trace of those scans only, from all their marks;
+    the other scans' files are carried over as they are."""
     spark = marks.sparkSession
     mark_table = VersionedTable(
         spark, f"{root}/marks", MARK_COLUMNS,
-        merge=lambda df: df.dropDuplicates(["mark_id"]), range_keys=["mark_id"],
+        merge=lambda df: df.dropDuplicates(["mark_id"]), range_keys=["mark_id"], partition_col="scan_id",
+    )
+    trace_table = VersionedTable(
+        spark, f"{root}/trace", TRACE_COLUMNS, merge=lambda df: df, range_keys=V.VOXEL, partition_col="scan_id"
     )
-    trace_table = VersionedTable(spark, f"{root}/trace", TRACE_COLUMNS, merge=lambda df: df, range_keys=V.VOXEL)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         bid = str(batch_id)
-        mark_table.upsert(batch, bid)
-        trace_table.replace(V.current_trace(mark_table.read()), bid)
+        batch = batch.persist()
+        try:
+            # The scans of one micro-batch: a handful of values, not rows.
+            touched = [r[0] for r in batch.select("scan_id").distinct().collect()]
+            mark_table.upsert(batch, bid)
+            scans = mark_table.read_partitions(touched)
+            if scans is None:
+                scans = spark.createDataFrame([], batch.select(*MARK_COLUMNS).schema)
+            trace_table.replace_partitions(V.current_trace(scans), touched, bid)
+        finally:
+            batch.unpersist()
 
     _run_batches(marks, step, checkpoint)
     return TraceTables(mark_table, trace_table)
