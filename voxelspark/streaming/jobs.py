@@ -269,19 +269,33 @@ def maintain_vote_metrics(outputs: DataFrame, root: str, checkpoint: str, min_vo
     """Confusion counts per run, model and vote while prediction files stream in.
 
     Each row's predictions are kept (once per run, model and row) until all
-    three models have it; the confusion table is rederived after every batch."""
+    three models have it; after every batch the confusion counts of the runs
+    it touched are re-derived from those runs' stored predictions."""
     spark = outputs.sparkSession
     preds = VersionedTable(
         spark, f"{root}/predictions", PREDICTION_COLUMNS,
         merge=lambda df: df.dropDuplicates(["run_id", "model", "row_no"]),
         range_keys=["run_id", "row_no", "model"], partition_col="run_id",
     )
-    confusion = VersionedTable(spark, f"{root}/confusion", CONFUSION_COLUMNS, merge=lambda df: df, range_keys=["run_id", "model"])
+    confusion = VersionedTable(
+        spark, f"{root}/confusion", CONFUSION_COLUMNS, merge=lambda df: df, range_keys=["run_id", "model"],
+        partition_col="run_id",
+    )
 
     def step(batch: DataFrame, batch_id: int) -> None:
         bid = str(batch_id)
-        preds.upsert(batch.select(*PREDICTION_COLUMNS), bid)
-        confusion.replace(P.confusion_matrix(preds.read(), min_votes), bid)
+        batch = batch.select(*PREDICTION_COLUMNS).persist()
+        try:
+            # Confusion counts are per run, so only the runs in this batch
+            # change; a batch names a handful of runs.
+            touched = [r[0] for r in batch.select("run_id").distinct().collect()]
+            preds.upsert(batch, bid)
+            runs = preds.read_partitions(touched)
+            if runs is None:
+                runs = spark.createDataFrame([], batch.schema)
+            confusion.replace_partitions(P.confusion_matrix(runs, min_votes), touched, bid)
+        finally:
+            batch.unpersist()
 
     _run_batches(outputs, step, checkpoint)
     return VoteMetrics(preds, confusion)
