@@ -6,9 +6,12 @@ import os
 
 import pytest
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import functions as F
 
 from voxelspark.operators import ensemble as E
+from voxelspark.plans import model_jobs
+from voxelspark.session import latest_complete_version
 from voxelspark.operators import predictions as P
 
 SMALL = E.EnsembleSettings(name="test", rf_trees=15, rf_depth=6, bt1_rounds=8, bt2_rounds=5, width=4)
@@ -59,10 +62,7 @@ def _cells(scored):
 def test_forest_votes_count_trees(spark, tmp_path):
     df = E.with_features(_noisy(spark), 20.0, width=4)
     forest = E.fit_forest(df, SMALL.with_(rf_trees=20, rf_depth=4))
-    path = str(tmp_path / "rf")
-    forest.write().save(path)
-    leaves = E.forest_leaf_classes(spark, path)
-    voted = {r.file: (r.trees_for_1, r.rf1) for r in E.score_forest_votes(df, forest, leaves).collect()}
+    voted = {r.file: (r.trees_for_1, r.rf1) for r in E.score_forest_votes(df, forest).collect()}
     per_tree = [
         {r.file: int(r.prediction) for r in t.transform(df).select("file", "prediction").collect()}
         for t in forest.trees
@@ -72,15 +72,39 @@ def test_forest_votes_count_trees(spark, tmp_path):
         assert vote == int(2 * count > len(per_tree))
 
 
-def test_leaf_join_path_matches_literal_path(spark, tmp_path, monkeypatch):
+def test_forest_votes_survive_saving(spark, tmp_path):
     df = E.with_features(_noisy(spark, 200), 20.0, width=4)
     forest = E.fit_forest(df, SMALL.with_(rf_trees=10, rf_depth=4))
     forest.write().save(str(tmp_path / "rf"))
-    leaves = E.forest_leaf_classes(spark, str(tmp_path / "rf"))
-    a = sorted(E.score_forest_votes(df, forest, leaves).select("file", "trees_for_1").collect())
-    monkeypatch.setattr(E, "LEAF_LITERAL_LIMIT", 0)
-    b = sorted(E.score_forest_votes(df, forest, leaves).select("file", "trees_for_1").collect())
-    assert a == b
+    loaded = type(forest).load(str(tmp_path / "rf"))
+    a = sorted(E.score_forest_votes(df, forest).select("file", "trees_for_1").collect())
+    assert a == sorted(E.score_forest_votes(df, loaded).select("file", "trees_for_1").collect())
+    assert len({r.trees_for_1 for r in a}) > 2
+
+
+def test_a_forest_of_one_class_never_votes_for_1(spark):
+    df = E.with_features(_noisy(spark, 60), 20.0, width=4).withColumn("label", F.lit(0))
+    forest = E.fit_forest(df, SMALL.with_(rf_trees=3, rf_depth=2))
+    assert {(r.trees_for_1, r.rf1) for r in E.score_forest_votes(df, forest).collect()} == {(0, 0)}
+
+
+def test_boosted_models_of_one_class_are_kept(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(model_jobs, "_train_rows", lambda s, f, get=model_jobs._train_rows: get(s, f).where("label = 0"))
+    for job, rounds in ((model_jobs.train_boosted, "bt1_rounds"), (model_jobs.train_boosted_rebalanced, "bt2_rounds")):
+        root = str(tmp_path / rounds)
+        n = job(spark, sf0001, "smoke", model_root=root).count()
+        assert n == getattr(model_jobs.settings(spark, sf0001, "smoke"), rounds)
+        assert len(GBTClassificationModel.load(root).trees) == n
+
+
+def test_scoring_takes_an_ensemble_saved_earlier(spark, sf0001, tmp_path, monkeypatch):
+    model_jobs.train_and_evaluate(spark, sf0001, "smoke", out_root=str(tmp_path))
+    root = f"{latest_complete_version(spark, str(tmp_path))}/ensemble"
+    monkeypatch.setattr(E, "fit_ensemble", None)  # nothing may be trained now
+    first = model_jobs.load_ensemble(spark, sf0001, ensemble_root=root)
+    assert first.count() > 0
+    assert sorted(first.collect()) == sorted(model_jobs.load_ensemble(spark, sf0001, ensemble_root=root).collect())
+    assert model_jobs.predict_and_evaluate(spark, sf0001, ensemble_root=root).count() == 4
 
 
 def test_boosted_prediction_follows_margin(spark):

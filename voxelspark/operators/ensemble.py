@@ -41,8 +41,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voxelspark.functions.constants import int_arrays
-from voxelspark.functions.features import fenced, thresholded
+from voxelspark.functions.features import thresholded
 from voxelspark.operators.predictions import vote_expr
 from voxelspark.operators.sampling import REBALANCE_SEED, rebalance, split_rows
 from voxelspark.session import (
@@ -50,16 +49,13 @@ from voxelspark.session import (
     next_version,
     path_exists,
     read_text,
+    run_folder,
     write_new_text,
 )
 from voxelspark.sources.patch_lines import DEFAULT_SHAPE
 
 LOG = logging.getLogger(__name__)
 
-# Leaf tables up to this many leaves in all are inlined into the plan as a
-# literal; larger forests are scored through a join with the leaf table.
-LEAF_LITERAL_LIMIT = 200_000
-
 
 @dataclass(frozen=True)
 class EnsembleSettings:
@@ -195,7 +191,7 @@ def fit_forest(train: DataFrame, s: EnsembleSettings, weight_col: str | None = N
     est = _forest(s)
     if weight_col:
         est = est.setWeightCol(weight_col)
-    return est.fit(train)
+    return voting_forest(train.sparkSession, est.fit(train))
 
 
 def fit_boosted(train: DataFrame, s: EnsembleSettings, rounds: int) -> GBTClassificationModel:
@@ -308,78 +304,37 @@ def describe_ensemble(ens: Ensemble) -> list[dict]:
 # ---------------------------------------------------------------- scoring
 
 
-def forest_leaf_classes(spark: SparkSession, forest_dir: str) -> list[list[int]]:
-    """Per tree, the class of each leaf in leaf-index order.
+def voting_forest(spark: SparkSession, forest: RandomForestClassificationModel) -> RandomForestClassificationModel:
+    """The same forest with one whole vote in every leaf, for the leaf's class.
 
-    ``leafCol`` numbers a tree's leaves left to right; the saved node table
-    numbers nodes in pre-order, so ordering a tree's leaves by node id gives
-    the same order.  The table has one row per node, the size of the model
-    itself, which already lives on the driver.
+    A forest adds up the class shares of the leaves that a row falls into.  With
+    a single 1 in each leaf that sum is the number of trees that vote for a class.
+    The saved node table is rewritten by Spark, so a forest may be of any size.
     """
-    data = spark.read.parquet(f"{forest_dir}/data")
-    leaves = (
-        data.where(F.col("nodeData.leftChild") == -1)
-        .select("treeID", F.col("nodeData.id").alias("id"), F.col("nodeData.prediction").alias("p"))
-        .groupBy("treeID")
-        .agg(F.sort_array(F.collect_list(F.struct("id", "p"))).alias("leaves"))
-        .orderBy("treeID")
-        .collect()
-    )
-    return [[int(x["p"]) for x in r["leaves"]] for r in leaves]
-
+    scratch = run_folder(spark, "forest")
+    fitted, voting = f"{scratch}/fitted", f"{scratch}/voting"
+    forest.write().save(fitted)
+    nodes = spark.read.parquet(f"{fitted}/data")
+    vote = F.transform("nodeData.impurityStats", lambda _, c: (c == F.col("nodeData.prediction")).cast("double"))
+    nodes.withColumn("nodeData", F.col("nodeData").withField("impurityStats", vote)).write.parquet(f"{voting}/data")
+    spark.read.parquet(f"{fitted}/treesMetadata").write.parquet(f"{voting}/treesMetadata")
+    spark.read.text(f"{fitted}/metadata").coalesce(1).write.text(f"{voting}/metadata")
+    return RandomForestClassificationModel.load(voting)
 
-def _forest_dir(spark: SparkSession, ens: Ensemble, scratch: str | None) -> str:
-    if ens.version_dir is not None:
-        return f"{ens.version_dir}/RF1"
-    if scratch is None:
-        from voxelspark.session import run_folder
 
-        scratch = run_folder(spark, "forest")
-    ens.rf1.write().save(f"{scratch}/RF1")
-    return f"{scratch}/RF1"
+def score_forest_votes(df: DataFrame, forest: RandomForestClassificationModel) -> DataFrame:
+    """Add ``trees_for_1`` and ``rf1`` (1 when more than half the trees vote 1).
 
-
-def score_forest_votes(
-    df: DataFrame, forest: RandomForestClassificationModel, leaf_classes: list[list[int]]
-) -> DataFrame:
-    """Add ``trees_for_1`` and ``rf1`` (1 when more than half the trees vote 1)."""
-    n_trees = len(leaf_classes)
+    ``forest`` is one that :func:`fit_forest` made.
+    """
     model = forest.copy()
-    model.setLeafCol("_leaves").setPredictionCol("").setProbabilityCol("").setRawPredictionCol("")
-    # Fenced, so that the per-tree lambda below reads the leaf indices
-    # instead of re-running the forest once per tree.
-    leafed = model.transform(df)
-    leafed = fenced(leafed, _leaves=vector_to_array("_leaves"))
-    total = sum(len(t) for t in leaf_classes)
-    if total <= LEAF_LITERAL_LIMIT:
-        lut = int_arrays(leaf_classes)
-        votes = F.aggregate(
-            F.transform(
-                F.sequence(F.lit(0), F.lit(n_trees - 1)),
-                lambda t: F.element_at(
-                    F.element_at(lut, t + 1), F.element_at(F.col("_leaves"), t + 1).cast("int") + 1
-                ),
-            ),
-            F.lit(0),
-            lambda acc, v: acc + v,
-        )
-        scored = leafed.withColumn("trees_for_1", votes.cast("int"))
-    else:
-        spark = df.sparkSession
-        table = spark.createDataFrame(
-            [(t, i, c) for t, leaves in enumerate(leaf_classes) for i, c in enumerate(leaves)],
-            "_tree int, _leaf int, _class int",
-        )
-        keyed = leafed.withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True)
-        per_tree = keyed.select(
-            "_row", F.posexplode("_leaves").alias("_tree", "_leaf")
-        ).withColumn("_leaf", F.col("_leaf").cast("int"))
-        counts = per_tree.join(table, ["_tree", "_leaf"]).groupBy("_row").agg(
-            F.sum("_class").cast("int").alias("trees_for_1")
-        )
-        scored = keyed.join(counts, "_row").drop("_row")
-    return scored.drop("_leaves").withColumn(
-        "rf1", (F.col("trees_for_1") * 2 > F.lit(n_trees)).cast("int")
+    model.setRawPredictionCol("_votes").setProbabilityCol("").setPredictionCol("")
+    votes = F.coalesce(F.get(vector_to_array("_votes"), F.lit(1)), F.lit(0.0))  # one class only: no votes for 1
+    return (
+        model.transform(df)
+        .withColumn("trees_for_1", F.round(votes).cast("int"))
+        .withColumn("rf1", (F.col("trees_for_1") * 2 > F.lit(forest.getNumTrees)).cast("int"))
+        .drop("_votes")
     )
 
 
@@ -400,17 +355,13 @@ def score_boosted_margin(df: DataFrame, model: GBTClassificationModel, name: str
 def score(
     df: DataFrame,
     ens: Ensemble,
-    leaf_classes: list[list[int]] | None = None,
     min_votes: int | None = None,
 ) -> DataFrame:
     """Add rf1, bt1, bt2 and vote to rows with a ``features`` column.
 
     All three models run in one narrow pass over the rows.
     """
-    spark = df.sparkSession
-    if leaf_classes is None:
-        leaf_classes = forest_leaf_classes(spark, _forest_dir(spark, ens, None))
-    out = score_forest_votes(df, ens.rf1, leaf_classes)
+    out = score_forest_votes(df, ens.rf1)
     out = score_boosted_margin(out, ens.bt1, "bt1")
     out = score_boosted_margin(out, ens.bt2, "bt2")
     mv = ens.settings.min_votes if min_votes is None else min_votes
@@ -457,15 +408,11 @@ class VoxelEnsembleModel(Model):
     def __init__(self, ensemble: Ensemble):
         super().__init__()
         self.ensemble = ensemble
-        self._leaves: list[list[int]] | None = None
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         s = self.ensemble.settings
-        if self._leaves is None:
-            spark = dataset.sparkSession
-            self._leaves = forest_leaf_classes(spark, _forest_dir(spark, self.ensemble, None))
         feats = with_features(dataset, s.threshold, width=s.width)
-        return score(feats, self.ensemble, leaf_classes=self._leaves)
+        return score(feats, self.ensemble)
 
     def save(self, root: str, replace_existing: bool = False) -> str:
         return save_ensemble(self.ensemble, root, replace_existing)

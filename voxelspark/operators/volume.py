@@ -168,7 +168,8 @@ def scan_class_share(deliveries: DataFrame, trace: DataFrame) -> DataFrame:
 def volume_completeness(deliveries: DataFrame, volumes: DataFrame) -> DataFrame:
     """Per slice: declared vs delivered positions, positions outside the
     declared size, and whether any position was delivered again later."""
-    per_voxel = deliveries.groupBy(*VOXEL).agg(F.countDistinct("received_at").alias("_times"))
+    per_voxel = deliveries.groupBy(*VOXEL).agg(
+        (F.min("received_at") < F.max("received_at")).alias("_again"))
     dims = broadcast_if_small(volumes.select("scan_id", "nx", "ny"))
     v = per_voxel.join(dims, "scan_id", "left")
     listed = F.col("nx").isNotNull()
@@ -177,7 +178,7 @@ def volume_completeness(deliveries: DataFrame, volumes: DataFrame) -> DataFrame:
         F.sum(F.when(~listed | inside, 1).otherwise(0)).cast("long").alias("present"),
         F.sum(F.when(listed & ~inside, 1).otherwise(0)).cast("long").alias("_outside"),
         F.max(F.col("nx").cast("long") * F.col("ny").cast("long")).alias("_expected"),
-        F.max(F.col("_times") >= 2).alias("resent"),
+        F.max("_again").alias("resent"),
         F.max(listed).alias("_listed"),
     )
     return per_slice.select(

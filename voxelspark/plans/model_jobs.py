@@ -19,7 +19,7 @@ from voxelspark.operators import predictions as P
 from voxelspark.operators import sampling, sinks
 from voxelspark.operators.augment import augment_foreground
 from voxelspark.operators.ordering import dense_position
-from voxelspark.session import run_folder, work_root
+from voxelspark.session import latest_complete_version, run_folder, work_root
 from voxelspark.sources import patch_lines as PL
 from voxelspark.sources.tables import ensemble_settings, patch_lines, spread
 
@@ -91,11 +91,8 @@ def train_forest(spark: SparkSession, folder: str, setting: str = "reference") -
     train = feats.where(F.col("split") == 0)
     E.check_two_classes(train, "split 0 (RF1)")
     forest = E.fit_forest(train, s)
-    scratch = run_folder(spark, "train_forest")
-    forest.write().save(f"{scratch}/RF1")
-    leaves = E.forest_leaf_classes(spark, f"{scratch}/RF1")
     held_out = feats.where(F.col("split") != 0)
-    scored = E.score_forest_votes(held_out, forest, leaves).select("label", "rf1")
+    scored = E.score_forest_votes(held_out, forest).select("label", "rf1")
     counts = P.confusion_counts(scored.select(F.col("label").alias("actual"), F.col("rf1").alias("predicted")), [])
     return P.cells_long(counts, [])
 
@@ -109,43 +106,59 @@ def _rounds_frame(spark: SparkSession, rows: list[dict], extra: dict | None = No
     return spark.createDataFrame(data, schema)
 
 
-def train_boosted(spark: SparkSession, folder: str, setting: str = "reference") -> DataFrame:
-    """BT1 on split 1: one row per boosting round."""
+def train_boosted(
+    spark: SparkSession, folder: str, setting: str = "reference", model_root: str | None = None
+) -> DataFrame:
+    """BT1 on split 1: one row per boosting round.
+
+    The fitted model is saved to ``model_root``, by default in a folder of the run.
+    """
     s = settings(spark, folder, setting)
     train = _split(spark, folder, s).where(F.col("split") == 1).persist()
-    E.check_two_classes(train, "split 1 (BT1)")
+    E.check_two_classes(train, "split 1 (BT1)", strict=False)
     model = E.fit_boosted(train, s, s.bt1_rounds)
+    model.write().save(model_root or f"{run_folder(spark, 'train_boosted')}/BT1")
     rows = E.boosting_rounds(model, train)
     train.unpersist()
     return _rounds_frame(spark, rows)
 
 
-def train_boosted_rebalanced(spark: SparkSession, folder: str, setting: str = "reference") -> DataFrame:
-    """BT2 on split 2 after rebalancing: one row per boosting round."""
+def train_boosted_rebalanced(
+    spark: SparkSession, folder: str, setting: str = "reference", model_root: str | None = None
+) -> DataFrame:
+    """BT2 on split 2 after rebalancing: one row per boosting round.
+
+    The fitted model is saved to ``model_root``, by default in a folder of the run.
+    """
     s = settings(spark, folder, setting)
     split2 = _split(spark, folder, s).where(F.col("split") == 2)
     train = sampling.rebalance(split2, KEYS, s.background_fraction, seed=s.rebalance_seed).persist()
     n = train.count()
-    E.check_two_classes(train, "split 2 (BT2)")
+    E.check_two_classes(train, "split 2 (BT2)", strict=False)
     model = E.fit_boosted(train, s, s.bt2_rounds)
+    model.write().save(model_root or f"{run_folder(spark, 'train_boosted_rebalanced')}/BT2")
     rows = E.boosting_rounds(model, train)
     train.unpersist()
     return _rounds_frame(spark, rows, {"train_rows": int(n)})
 
 
-def _fitted(spark: SparkSession, folder: str, setting: str = "reference") -> E.Ensemble:
-    return E.load_ensemble(spark, saved_ensemble(spark, folder, setting))
+def _fitted(spark: SparkSession, folder: str, setting: str, ensemble_root: str | None) -> E.Ensemble:
+    """The ensemble saved under ``ensemble_root``, or else the newest of this folder and setting."""
+    return E.load_ensemble(spark, ensemble_root or saved_ensemble(spark, folder, setting))
 
 
-def score_forest(spark: SparkSession, folder: str, setting: str = "reference") -> DataFrame:
-    ens = _fitted(spark, folder, setting)
+def score_forest(
+    spark: SparkSession, folder: str, setting: str = "reference", ensemble_root: str | None = None
+) -> DataFrame:
+    ens = _fitted(spark, folder, setting, ensemble_root)
     test = _features(_test_rows(spark, folder), ens.settings)
-    leaves = E.forest_leaf_classes(spark, f"{ens.version_dir}/RF1")
-    return E.score_forest_votes(test, ens.rf1, leaves).select("file", "line", "label", "trees_for_1", "rf1")
+    return E.score_forest_votes(test, ens.rf1).select("file", "line", "label", "trees_for_1", "rf1")
 
 
-def score_boosted(spark: SparkSession, folder: str, setting: str = "reference") -> DataFrame:
-    ens = _fitted(spark, folder, setting)
+def score_boosted(
+    spark: SparkSession, folder: str, setting: str = "reference", ensemble_root: str | None = None
+) -> DataFrame:
+    ens = _fitted(spark, folder, setting, ensemble_root)
     test = _features(_test_rows(spark, folder), ens.settings)
     out = E.score_boosted_margin(test, ens.bt1, "bt1")
     out = E.score_boosted_margin(out, ens.bt2, "bt2")
@@ -161,17 +174,13 @@ def score_boosted(spark: SparkSession, folder: str, setting: str = "reference")
 # ----------------------------------------------------------------- the ensemble
 
 
-_SAVED: dict[tuple, str] = {}
-
-
 def saved_ensemble(spark: SparkSession, folder: str, setting: str = "reference") -> str:
-    """Root of the ensemble trained on these tables with this setting in this
-    session; trains and saves it (as :func:`train_and_evaluate` does) when
-    there is none yet."""
-    key = (spark.sparkContext.applicationId, folder, setting)
-    if key not in _SAVED:
+    """Root of the newest complete ensemble of :func:`train_and_evaluate` for this folder and
+    setting, from this or any earlier session; trains one when there is none yet."""
+    root = job_root(spark, "train_and_evaluate", folder, setting)
+    if latest_complete_version(spark, root) is None:
         train_and_evaluate(spark, folder, setting)
-    return _SAVED[key]
+    return f"{latest_complete_version(spark, root)}/ensemble"
 
 
 def train_and_evaluate(
@@ -191,7 +200,6 @@ def train_and_evaluate(
 
     version = f"{root}/v{next_version(spark, root):05d}"
     E.save_ensemble(ens, f"{version}/ensemble")
-    _SAVED[(spark.sparkContext.applicationId, folder, setting)] = f"{version}/ensemble"
     scored = _score_with_ids(spark, _test_rows(spark, folder), ens).persist()
     try:
         _write_outputs(scored, version)
@@ -230,28 +238,33 @@ def _write_outputs(scored: DataFrame, version: str) -> None:
     )
 
 
-def save_ensemble(spark: SparkSession, folder: str, setting: str = "reference") -> DataFrame:
+def save_ensemble(
+    spark: SparkSession, folder: str, setting: str = "reference", ensemble_root: str | None = None
+) -> DataFrame:
     """What the saved ensemble holds: trees, depth, threshold, width, vote rule."""
-    ens = _fitted(spark, folder, setting)
+    ens = _fitted(spark, folder, setting, ensemble_root)
     return spark.createDataFrame(
         E.describe_ensemble(ens),
         "model string, trees int, max_depth int, threshold double, width int, min_votes int",
     )
 
 
-def load_ensemble(spark: SparkSession, folder: str, setting: str = "reference") -> DataFrame:
+def load_ensemble(
+    spark: SparkSession, folder: str, setting: str = "reference", ensemble_root: str | None = None
+) -> DataFrame:
     """Scores of the test/ lines by the ensemble loaded back from its root."""
-    ens = _fitted(spark, folder, setting)
+    ens = _fitted(spark, folder, setting, ensemble_root)
     feats = _features(_test_rows(spark, folder), ens.settings)
     return E.score(feats, ens).select(*KEYS, "rf1", "bt1", "bt2", "vote")
 
 
 def predict_and_evaluate(
-    spark: SparkSession, folder: str, setting: str = "reference", out_root: str | None = None
+    spark: SparkSession, folder: str, setting: str = "reference", out_root: str | None = None,
+    ensemble_root: str | None = None,
 ) -> DataFrame:
     """Load the saved ensemble, score and vote on the test/ lines, export the
     votes in input order as one text file, and write accuracy and confusion."""
-    ens = _fitted(spark, folder, setting)
+    ens = _fitted(spark, folder, setting, ensemble_root)
     out = out_root or run_folder(spark, "predict_and_evaluate")
     scored = _score_with_ids(spark, _test_rows(spark, folder), ens).persist()
     try:
@@ -268,10 +281,11 @@ def predict_and_evaluate(
 
 
 def score_unlabelled_patches(
-    spark: SparkSession, folder: str, setting: str = "reference", out_root: str | None = None
+    spark: SparkSession, folder: str, setting: str = "reference", out_root: str | None = None,
+    ensemble_root: str | None = None,
 ) -> DataFrame:
     """Score the valid score/ lines with the saved ensemble; votes written by file and line."""
-    ens = _fitted(spark, folder, setting)
+    ens = _fitted(spark, folder, setting, ensemble_root)
     lines = _lines(spark, folder).where(PL.in_folders(F.col("file"), PL.UNLABELLED_FOLDERS))
     bad = PL.invalid_counts(lines)
     if bad:
@@ -286,10 +300,7 @@ def score_unlabelled_patches(
 def _held_out_forest(spark: SparkSession, train: DataFrame, test: DataFrame, s: E.EnsembleSettings, weight_col: str | None = None) -> DataFrame:
     E.check_two_classes(train, "training rows")
     forest = E.fit_forest(train, s, weight_col)
-    scratch = run_folder(spark, "forest")
-    forest.write().save(f"{scratch}/RF1")
-    leaves = E.forest_leaf_classes(spark, f"{scratch}/RF1")
-    scored = E.score_forest_votes(test, forest, leaves)
+    scored = E.score_forest_votes(test, forest)
     counts = P.confusion_counts(scored.select(F.col("label").alias("actual"), F.col("rf1").alias("predicted")), [])
     return P.cells_long(counts, [])
 
@@ -364,19 +375,19 @@ def classify_volume(
     scan_ids: list[int] | None = None,
     setting: str = "reference",
     out: str | None = None,
+    ensemble_root: str | None = None,
 ) -> DataFrame:
     """Foreground map: every voxel with a full neighbourhood, scored by the
     saved ensemble; written partitioned by scan."""
     from voxelspark.operators.patches import volume_patches
     from voxelspark.plans.volume_jobs import current_volume
 
-    ens = _fitted(spark, folder, setting)
-    leaves = E.forest_leaf_classes(spark, f"{ens.version_dir}/RF1")
+    ens = _fitted(spark, folder, setting, ensemble_root)
     current = current_volume(spark, folder)
     if scan_ids is not None:
         current = current.where(F.col("scan_id").isin(*scan_ids))
     patches = volume_patches(current).select("scan_id", "x", "y", "z", "pixels")
-    scored = E.score(_features(patches, ens.settings), ens, leaf_classes=leaves).select(
+    scored = E.score(_features(patches, ens.settings), ens).select(
         "scan_id", "x", "y", "z", "rf1", "bt1", "bt2", "vote"
     )
     out = out or run_folder(spark, "foreground_map")

@@ -15,6 +15,7 @@ from voxelspark.functions import geometry
 from voxelspark.functions.features import DEFAULT_THRESHOLD, nonzero_count, normalized, thresholded, to_vector
 from voxelspark.operators import patch_stats, sampling
 from voxelspark.operators.augment import augment_foreground as _augment
+from voxelspark.session import run_folder
 from voxelspark.sources import patch_lines as PL
 from voxelspark.sources.tables import patch_lines, spread
 
@@ -43,8 +44,12 @@ def read_patches(spark: SparkSession, folder: str) -> DataFrame:
     return PL.split_fields(_lines(spark, folder))
 
 
-def validate_patch_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return PL.validate(_lines(spark, folder))
+def validate_patch_lines(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Judge every line, and write the invalid ones with their reason to the
+    ``quarantine`` folder, by default in a folder of the run."""
+    lines = _lines(spark, folder)
+    PL.quarantine(lines).write.parquet(quarantine or run_folder(spark, "patch_line_quarantine"))
+    return PL.validate(lines)
 
 
 def parse_patches(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,13 +28,22 @@ def current_volume(spark: SparkSession, folder: str) -> DataFrame:
     return V.merge_voxels(_deliveries(spark, folder))
 
 
-def merge_voxel_batches(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
-    """Upsert the deliveries into a volume table, then re-run the same batch,
-    which changes nothing, and return the table."""
+def merge_voxel_batches(
+    spark: SparkSession, folder: str, table: str | None = None, batch_id: str | None = None
+) -> DataFrame:
+    """Merge the deliveries into a volume table and return the table.
+
+    With ``batch_id`` the deliveries are one new batch, which the id must name:
+    a batch merged before changes nothing.  Without it they are all deliveries so
+    far, and the table is derived from them anew, unless they are unchanged.
+    """
     vt = VolumeTable(spark, table or run_folder(spark, "volume"))
     batch = _deliveries(spark, folder)
-    vt.upsert(batch, batch_id="scan_voxels")
-    vt.upsert(batch, batch_id="scan_voxels")
+    if batch_id is not None:
+        vt.upsert(batch, batch_id=batch_id)
+        return vt.read()
+    n, total = batch.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*batch.columns).cast("decimal(38,0)"))).first()
+    vt.replace(V.merge_voxels(batch), batch_id=f"all {n} {total}")
     return vt.read()
 
 

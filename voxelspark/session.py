@@ -13,13 +13,15 @@ def work_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and job outputs.
 
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint dir).
-    Only when neither is set, as in a local session, a fresh folder is made
-    and registered as the checkpoint dir.
+    When neither is set, a local session gets a fresh folder, registered as
+    the checkpoint dir; on a cluster that is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if spark.sparkContext.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="voxelspark-")
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -34,24 +36,6 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/voxelspark/{job}/run-{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme, for the few places that use Python file I/O."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return path
-
-
-def is_local(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_dir(path: str) -> None:
-    if is_local(path):
-        os.makedirs(local_path(path), exist_ok=True)
-
-
 _SHIPPED: set[str] = set()
 
 

@@ -87,11 +87,10 @@ def score_patch_lines(
     table (their count is the number of its rows)."""
     spark = lines.sparkSession
     ens = E.load_ensemble(spark, ensemble_root)
-    leaves = E.forest_leaf_classes(spark, f"{ens.version_dir}/RF1")
     score_lines = lines.where(PL.in_folders(F.col("file"), PL.UNLABELLED_FOLDERS))
     rows = PL.parse_unlabelled(score_lines).select("file", "line", "pixels")
     feats = E.with_features(rows, ens.settings.threshold, width=ens.settings.width)
-    scored = E.score(feats, ens, leaf_classes=leaves).select("file", "line", "rf1", "bt1", "bt2", "vote")
+    scored = E.score(feats, ens).select("file", "line", "rf1", "bt1", "bt2", "vote")
     out = IngestOutputs(f"{out_root}/votes", f"{out_root}/quarantine")
     queries = [
         _file_sink(scored, out.parsed, f"{checkpoint_root}/votes"),
