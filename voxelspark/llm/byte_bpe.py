@@ -20,6 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from voxelspark.llm import text_arrays as T
 from voxelspark.session import ship_package
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -30,6 +31,8 @@ PIECE_CHARS = 100_000
 SAFE_BOUNDARY = re.compile(r"(?<=\S)(?=[ \n])")
 #: Runs of white space that the split pattern's look-ahead can't be trusted with.
 LONG_WHITE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+#: Rows whose decoded texts are handed on at once.
+DECODED_ROWS = 100
 #: Largest rank file that is broadcast.
 MAX_RANK_BYTES = 64 << 20
 
@@ -85,7 +88,7 @@ def encode(text: Column, ranks: Broadcast) -> Column:
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = encoding(ranks.value)
-        for texts in batches:
+        for texts in (part for batch in batches for part in T.slices(batch)):
             rows = [encode_text(bpe, text.as_py() or "") for text in texts]
             ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
             flat = np.concatenate(rows) if rows else np.zeros(0, np.int32)
@@ -101,6 +104,8 @@ def decode(ids: Column, ranks: Broadcast) -> Column:
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = encoding(ranks.value)
         for rows in batches:
-            yield pa.array([bpe.decode_bytes(r.as_py() or []) for r in rows], pa.binary())
+            for low in range(0, len(rows), DECODED_ROWS):
+                part = rows.slice(low, DECODED_ROWS)
+                yield pa.array([bpe.decode_bytes(r.as_py() or []) for r in part], pa.binary())
 
     return texts(ids)

@@ -24,6 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from voxelspark.llm import text_arrays as T
 from voxelspark.session import ship_package, work_root
 
 WHITE = b" \t\n\v\f\r"
@@ -58,7 +59,7 @@ def sorted_lines(docs: DataFrame, id_col: str, text_col: str, min_chars: int) ->
     @F.arrow_udf(LINE_TYPE)
     def keys(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kind = pa.struct([("high", pa.int64()), ("low", pa.int64()), ("position", pa.int32())])
-        for texts in batches:
+        for texts in (part for batch in batches for part in T.slices(batch)):
             found = [line_keys(t, min_chars) for t in texts.to_pylist()]
             flat = np.array([k for keys in found for k in keys], np.int64).reshape(-1, 3)
             values = pa.StructArray.from_arrays(
@@ -209,7 +210,14 @@ def drop_shared_lines(
     bitmaps = keep_bitmaps(docs, id_col=id_col, text_col=text_col, **rule)
 
     @F.arrow_udf("struct<kept_text:string,n_lines:bigint,n_dropped:bigint>")
-    def cut(texts: pa.Array, bitmaps: pa.Array) -> pa.Array:
+    def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, bitmaps in batches:
+            low = 0
+            for part in T.slices(texts):
+                yield cut_part(part, bitmaps.slice(low, len(part)))
+                low += len(part)
+
+    def cut_part(texts: pa.Array, bitmaps: pa.Array) -> pa.Array:
         rows = []
         for text, bitmap in zip(texts.to_pylist(), bitmaps.to_pylist(), strict=True):
             lines = (text or "").split("\n")

@@ -103,7 +103,7 @@ def text_counts(text: Column) -> Column:
 
     @F.arrow_udf(COUNTS_TYPE)
     def counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in (part for batch in batches for part in T.slices(batch)):
             found = count_texts(texts)
             yield pa.StructArray.from_arrays([pa.array(found[c]) for c in COUNTS], list(COUNTS))
 

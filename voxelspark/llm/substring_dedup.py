@@ -68,7 +68,7 @@ def corpus_chunks(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     @F.arrow_udf(CHUNK_TYPE)
     def chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield text_chunks(texts)
+            yield from map(text_chunks, T.slices(texts))
 
     found = docs.select(F.col(id_col).alias("doc"), chunks(F.col(text_col)).alias("chunks"))
     return found.select("doc", F.inline("chunks"))

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text handled at once; a longer text makes a block of its own.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 _BASE = np.uint64(0x9E3779B97F4A7C17)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -52,6 +52,16 @@ def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[in
         low = high
 
 
+def slices(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[pa.Array]:
+    """The same rows in parts of about ``block_bytes``.
+
+    A function over an iterator of batches may hand on its result in such parts,
+    so a task never holds what it makes of thousands of rows.
+    """
+    for low, _, offsets in blocks(texts, block_bytes):
+        yield texts.slice(low, len(offsets) - 1)
+
+
 def spans(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of True in ``inside`` that do not cross rows.
 
