@@ -133,13 +133,15 @@ def replace_entities(
 ) -> DataFrame:
     """``doc, text, n_entities`` for every input row, with all entities replaced.
 
-    Only documents that hold entities are shuffled.  Null texts stay null, and
+    Only documents that hold entities are written aside and shuffled.  Null texts stay null, and
     repeated rows are replaced alike, each one for itself.
     """
     work_root(docs.sparkSession)
-    marked = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"), entities(F.col(text_col)).alias("entities"))
-    clean = marked.where("size(entities) = 0").select("doc", "text", F.lit(0).alias("n_entities"))
-    held = marked.where("size(entities) > 0").select(F.struct("doc", F.xxhash64("text").alias("hash")).alias("key"), "text", "entities")
+    rows = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
+    holds = F.coalesce(F.col("text").rlike(ANY), F.lit(False))  # ends at the first entity
+    clean = rows.where(~holds).select("doc", "text", F.lit(0).alias("n_entities"))
+    held = rows.where(holds).select(
+        F.struct("doc", F.xxhash64("text").alias("hash")).alias("key"), "text", entities(F.col("text")).alias("entities")).checkpoint()
     places = held.select("key", "entities").dropDuplicates(["key"]).select("key", F.posexplode("entities").alias("place", "entity"))
     surrogates = assign_surrogates(places.select("entity"), secret)
     new = (
