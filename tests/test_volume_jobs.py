@@ -17,6 +17,9 @@ CASES = [
     ("late_slices", J.late_slices, J.LATE_SLICES_SQL),
     ("intensity_histogram", J.intensity_histogram, J.INTENSITY_HISTOGRAM_SQL),
     ("label_centres", J.label_centres, J.LABEL_CENTRES_SQL),
+    ("test_centre_overlap", J.test_centre_overlap, J.TEST_CENTRE_OVERLAP_SQL),
+    ("scan_tile_summary", J.scan_tile_summary, J.SCAN_TILE_SUMMARY_SQL),
+    ("project_scans", J.project_scans, J.PROJECT_SCANS_SQL),
     ("extract_patches", J.extract_patches, J.EXTRACT_PATCHES_SQL),
 ]
 

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
+
+from voxelspark.operators.versioned_table import OtherStream
 from voxelspark.operators.volume import merge_voxels
-from voxelspark.operators.volume_table import VolumeTable
+from voxelspark.operators.volume_table import SLICES_PER_PART, VolumeTable
 
 SCHEMA = "scan_id bigint, x int, y int, z int, intensity double, acquired_at timestamp, received_at timestamp"
 
@@ -51,66 +55,46 @@ def _parts(table):
     return table._marker()["parts"]
 
 
-def test_upsert_rewrites_only_touched_scans(spark, tmp_path):
+def test_upsert_rewrites_only_touched_slices(spark, tmp_path):
     d = _deliveries(spark)
-    rows = d.collect()
-    scan1 = spark.createDataFrame([r for r in rows if r[0] == 1], SCHEMA)
-    scan2 = spark.createDataFrame([r for r in rows if r[0] == 2], SCHEMA)
     table = VolumeTable(spark, str(tmp_path / "t"))
     assert table.upsert(d, "all")
     before = _parts(table)
-    assert set(before) == {"1", "2"}
-    assert table.upsert(scan2, "again")
+    assert set(before) == {"1_0", "2_0"}
+    new_slice = d.where("scan_id = 1 AND z = 0").withColumn("z", F.lit(SLICES_PER_PART))
+    more = d.where("scan_id = 2").unionByName(new_slice)
+    assert table.upsert(more, "again")
     after = _parts(table)
-    assert after["1"] == before["1"]
-    assert after["2"] != before["2"]
-    want = _rows(merge_voxels(d.unionByName(scan2)))
-    assert _rows(table.read()) == want
-    assert scan1.count() > 0
+    assert set(after) == {"1_0", "1_1", "2_0"}
+    assert after["1_0"] == before["1_0"]
+    assert after["2_0"] != before["2_0"]
+    assert _rows(table.read()) == _rows(merge_voxels(d.unionByName(more)))
 
 
-def test_compaction_and_null_scans_keep_rows(spark, tmp_path):
+def test_many_small_batches_and_null_scans_keep_rows(spark, tmp_path):
     t0 = dt.datetime(2026, 1, 1)
     null_scan = spark.createDataFrame([(None, 1, 1, 1, 9.0, t0, t0)], SCHEMA)
     d = _deliveries(spark).unionByName(null_scan)
-    rows = d.collect()
     table = VolumeTable(spark, str(tmp_path / "t"))
-    table.max_versions_read = 1
-    for i, r in enumerate(rows):
+    for i, r in enumerate(d.collect()):
         assert table.upsert(spark.createDataFrame([r], SCHEMA), f"b{i}")
-        assert len(set(_parts(table).values())) <= 2
     assert _rows(table.read()) == _rows(merge_voxels(d))
 
 
-def test_trace_rederived_per_scan_equals_whole(spark, tmp_path):
-    from voxelspark.operators.versioned_table import VersionedTable
-    from voxelspark.operators.volume import VOXEL, current_trace
+def test_streamed_batches_are_merged_once_and_by_one_stream(spark, tmp_path):
+    d = _deliveries(spark)
+    table = VolumeTable(spark, str(tmp_path / "t"))
+    assert table.upsert(d, 0, "first")
+    assert not table.upsert(d, 0, "first")
+    assert table.upsert(d, 1, "first")
+    with pytest.raises(OtherStream):
+        table.upsert(d, 0, "second")
+    assert _rows(table.read()) == _rows(merge_voxels(d.unionByName(d)))
+
 
-    t0 = dt.datetime(2026, 1, 1)
-    h = dt.timedelta(hours=1)
-    schema = "mark_id bigint, scan_id bigint, x int, y int, z int, label int, tracer string, marked_at timestamp"
-    marks = [
-        (1, 1, 0, 0, 0, 1, "a", t0),
-        (2, 1, 0, 0, 0, 0, "b", t0 + h),
-        (3, 2, 4, 4, 4, 1, None, t0),
-        (4, 1, 0, 0, 0, 1, "a", t0 - h),   # late and older: only counts change
-        (5, 3, 1, 1, 1, 0, "c", t0),
-        (6, 2, 4, 4, 4, 0, "c", t0 + h),
-    ]
-    cols = ["mark_id", "scan_id", "x", "y", "z", "label", "tracer", "marked_at"]
-    trace_cols = [*VOXEL, "label", "marks", "tracers", "last_marked_at"]
-    mark_table = VersionedTable(
-        spark, str(tmp_path / "marks"), cols, merge=lambda df: df.dropDuplicates(["mark_id"]),
-        range_keys=["mark_id"], partition_col="scan_id", max_versions_read=1,
-    )
-    trace = VersionedTable(
-        spark, str(tmp_path / "trace"), trace_cols, merge=lambda df: df, range_keys=VOXEL,
-        partition_col="scan_id", max_versions_read=1,
-    )
-    for i, m in enumerate(marks + marks[:2]):  # the last two are replays
-        batch = spark.createDataFrame([m], schema)
-        touched = [m[1]]
-        mark_table.upsert(batch, f"m{m[0]}")
-        trace.replace_partitions(current_trace(mark_table.read_partitions(touched)), touched, f"b{i}")
-    want = _rows(current_trace(spark.createDataFrame(marks, schema)).select(*trace_cols))
-    assert _rows(trace.read()) == want
+def test_an_empty_table_can_be_read(spark, tmp_path):
+    table = VolumeTable(spark, str(tmp_path / "t"))
+    assert table.replace(merge_voxels(_deliveries(spark).limit(0)), "none")
+    assert table.read().count() == 0
+    assert table.upsert(_deliveries(spark), "some")
+    assert _rows(table.read()) == _rows(merge_voxels(_deliveries(spark)))

@@ -4,8 +4,7 @@ A global ``row_number()`` window moves every row into one task.  Here the rows
 are range-partitioned and sorted instead; each partition numbers its own rows,
 a small table of per-partition counts gives every partition its offset, and
 the offset is added back.  Only the count table, at most one row per
-(partition, group), is ever gathered, and it is broadcast only under a size
-check.
+(partition, group), is ever gathered.
 """
 
 from __future__ import annotations
@@ -17,9 +16,6 @@ from pyspark.sql import functions as F
 
 from voxelspark.session import work_root
 
-# Offsets tables at or under this many rows are broadcast to the join.
-BROADCAST_ROW_LIMIT = 1_000_000
-
 
 def dense_position(
     df: DataFrame,
@@ -58,8 +54,6 @@ def dense_position(
     offsets = counts.withColumn(
         "_offset", F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)).cast("long")
     ).drop("_cnt")
-    if offsets.count() <= BROADCAST_ROW_LIMIT:
-        offsets = F.broadcast(offsets)
     joined = numbered.join(offsets, on=["_pid", *group_cols], how="inner")
     return joined.withColumn(
         out_col, (F.col("_offset") + F.col("_idx") - F.col("_first")).cast("long")

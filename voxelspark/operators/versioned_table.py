@@ -1,35 +1,37 @@
-"""A keyed table upserted batch by batch, with versions and batch-id replay safety.
+"""A keyed table upserted batch by batch.
 
-Each upsert combines the stored rows with a batch through a *merge* function
-(``DataFrame -> DataFrame`` over the union of both) and writes the result as
-the next version folder ``vNNNNN``, marked complete last together with the
-ids of all batches merged so far.  A batch id that was already merged is
-skipped, so a batch replayed after a failure changes nothing, and a version
-left incomplete by a crash is ignored.  Nothing is deleted: readers see the
-newest complete version, and older versions stay for readers still using
-them.  (A table format with ``MERGE``, such as Delta Lake, would do the same
-in place; none is assumed here.)
+Rows lie in parts, named by an expression over their columns (a scan and a block
+of its slices, say).  An upsert reads and rewrites only the parts that its batch
+touches, so its cost follows the batch, not the table.  It writes them into the
+next version folder ``vNNNNN`` and marks that folder complete last, with a list of
+the folder that holds each part now.  A version left incomplete by a crash is
+ignored, and older versions stay for readers still using them.
 
-With a ``partition_col`` (the scan, say), a version is written partitioned by
-it and its marker also records, per partition value, the version folder that
-holds the partition's current rows.  An upsert then reads and rewrites only
-the partitions its batch touches and carries the others over by reference,
-so its cost follows the batch, not the table.  When the partitions of the
-current version are spread over more than ``max_versions_read`` folders, the
-next upsert rewrites them all once, which bounds how many folders a read
-opens.
+A batch is merged once.  Batches of a stream count upwards, so the table keeps the
+stream's id and its last number; other batches are known by name.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from voxelspark.session import latest_complete_version, next_version, read_text, write_new_text
+from voxelspark.session import latest_complete_version, list_names, next_version, read_text, write_new_text
+
+PART = "part"
+
+
+class OtherStream(ValueError):
+    """A second stream writes to a table that a first one keeps."""
+
+
+def part_name(*columns: Column) -> Column:
+    """A folder name made of numbers, ``null`` for a missing one."""
+    return F.concat_ws("_", *[F.coalesce(c.cast("string"), F.lit("null")) for c in columns])
 
 
 class VersionedTable:
@@ -39,244 +41,91 @@ class VersionedTable:
         path: str,
         columns: Sequence[str],
         merge: Callable[[DataFrame], DataFrame],
+        part: Column,
         range_keys: Sequence[str],
         prepare: Callable[[DataFrame], DataFrame] | None = None,
-        partition_col: str | None = None,
-        max_versions_read: int = 32,
     ):
         """``prepare`` turns a raw batch into table rows (default: unchanged);
         ``merge`` reduces stored rows and prepared rows to one row per key;
-        ``range_keys`` spread the written files evenly over the writers;
-        ``partition_col``, a column of every merge key, scopes upserts to the
-        partitions a batch touches."""
+        ``part`` names a row's part by columns that are in every key and in raw
+        batches; ``range_keys`` spread the rows over the writers, the columns of
+        ``part`` first."""
         self.spark = spark
         self.path = path.rstrip("/")
         self.columns = list(columns)
         self.merge = merge
-        self.prepare = prepare or (lambda df: df)
+        self.part = part
         self.range_keys = list(range_keys)
-        self.partition_col = partition_col
-        self.max_versions_read = max_versions_read
-
-    def _latest(self) -> str | None:
-        return latest_complete_version(self.spark, self.path)
+        self.prepare = prepare or (lambda df: df)
 
     def _marker(self) -> dict:
-        """``{"batches": [...], "parts": {value: folder}, "schema": ...}`` of
-        the newest complete version (empty when there is none)."""
-        latest = self._latest()
+        latest = latest_complete_version(self.spark, self.path)
         if latest is None:
-            return {"batches": []}
-        marker = json.loads(read_text(self.spark, f"{latest}/_COMPLETE") or "[]")
-        if isinstance(marker, list):
-            return {"batches": marker, "folder": latest}
-        return {**marker, "folder": latest}
-
-    def merged_batches(self) -> list[str]:
-        return list(self._marker()["batches"])
-
-    def _read_parts(self, marker: dict, values: list | None = None) -> DataFrame | None:
-        """Rows of the partitions ``values`` (all when None) of a partitioned
-        version, each read from the folder that holds it."""
-        parts = marker.get("parts", {})
-        keys = list(parts) if values is None else [k for k in (_part_key(v) for v in values) if k in parts]
-        if not keys:
-            return None
+            return {"parts": {}, "schema": None, "batches": [], "stream": None, "last": -1}
+        return json.loads(read_text(self.spark, f"{latest}/_COMPLETE"))
+
+    def _is_merged(self, marker: dict, batch_id: str | int, stream: str | None) -> bool:
+        if stream is None:
+            return batch_id in marker["batches"]
+        if marker["stream"] not in (None, stream):
+            raise OtherStream(
+                f"table {self.path} is kept by stream {marker['stream']}; go on from its checkpoint or use a new table"
+            )
+        return int(batch_id) <= marker["last"]
+
+    def parts_of(self, batch: DataFrame) -> list[str]:
+        """The parts that hold the keys of ``batch``."""
+        return [r[0] for r in batch.select(self.part).distinct().collect()]
+
+    def _read(self, marker: dict, parts: Iterable[str]) -> DataFrame:
         schema = StructType.fromJson(json.loads(marker["schema"]))
-        by_folder: dict[str, list] = {}
-        for k in keys:
-            by_folder.setdefault(parts[k], []).append(json.loads(k))
-        frames = []
-        for folder, vals in sorted(by_folder.items()):
-            df = self.spark.read.schema(schema).parquet(f"{folder}/data")
-            frames.append(df.where(_in_values(F.col(self.partition_col), vals)).select(*self.columns))
-        out = frames[0]
-        for df in frames[1:]:
-            out = out.unionByName(df)
-        return out
-
-    def read_partitions(self, values: list) -> DataFrame | None:
-        """Current rows of the partitions ``values`` only (None when the
-        table holds none of them)."""
-        marker = self._marker()
-        if "parts" not in marker:
-            cur = self.current()
-            return None if cur is None else cur.where(_in_values(F.col(self.partition_col), list(values)))
-        return self._read_parts(marker, list(values))
+        folders = [f"{marker['parts'][p]}/{PART}={p}" for p in parts if p in marker["parts"]]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*folders)
 
-    def current(self) -> DataFrame | None:
+    def read(self, parts: Iterable[str] | None = None) -> DataFrame:
+        """Current rows, of all parts or of ``parts`` only."""
         marker = self._marker()
-        if "folder" not in marker:
-            return None
-        if "parts" in marker:
-            return self._read_parts(marker)
-        return self.spark.read.parquet(f"{marker['folder']}/data").select(*self.columns)
-
-    def read(self) -> DataFrame:
-        cur = self.current()
-        if cur is None:
+        if marker["schema"] is None:
             raise FileNotFoundError(f"table {self.path} holds no complete version")
-        return cur
+        return self._read(marker, marker["parts"] if parts is None else parts)
 
-    def upsert(self, batch: DataFrame, batch_id: str) -> bool:
-        """Merge ``batch`` unless ``batch_id`` was merged before; True when merged."""
-        if self.partition_col is not None:
-            return self._upsert_partitions(batch, batch_id)
-        done = self.merged_batches()
-        if batch_id in done:
-            return False
-        incoming = self.prepare(batch).select(*self.columns)
-        cur = self.current()
-        merged = self.merge(incoming if cur is None else cur.unionByName(incoming))
-        target = f"{self.path}/v{next_version(self.spark, self.path):05d}"
-        # Range partitioning spreads a key holding most rows (one large scan,
-        # say) over many writers, where hashing it would give one task.
-        (
-            merged.select(*self.columns)
-            .repartitionByRange(*self.range_keys)
-            .write.mode("errorifexists")
-            .parquet(f"{target}/data")
-        )
-        write_new_text(self.spark, f"{target}/_COMPLETE", json.dumps([*done, batch_id]))
-        return True
-
-    def _upsert_partitions(self, batch: DataFrame, batch_id: str) -> bool:
+    def upsert(self, batch: DataFrame, batch_id: str | int, stream: str | None = None) -> bool:
+        """Merge ``batch`` unless it was merged before; True when merged."""
         marker = self._marker()
-        done = list(marker["batches"])
-        if batch_id in done:
+        if self._is_merged(marker, batch_id, stream):
             return False
-        col = self.partition_col
-        incoming = self.prepare(batch).select(*self.columns)
-        # The partition values of one batch: a handful of scans, not rows.
-        touched = [r[0] for r in incoming.select(col).distinct().collect()]
-        parts = dict(marker.get("parts", {}))
-        if len(set(parts.values())) > self.max_versions_read:
-            touched = [json.loads(k) for k in parts] + [
-                v for v in touched if _part_key(v) not in parts
-            ]
-        stored = self._read_parts(marker, touched) if parts else None
-        merged = self.merge(incoming if stored is None else stored.unionByName(incoming))
-        target = f"{self.path}/v{next_version(self.spark, self.path):05d}"
-        (
-            merged.select(*self.columns)
-            .repartitionByRange(*self.range_keys)
-            .write.mode("errorifexists")
-            .partitionBy(col)
-            .parquet(f"{target}/data")
-        )
-        for v in touched:
-            parts[_part_key(v)] = target
-        schema = marker.get("schema") or incoming.schema.json()
-        write_new_text(
-            self.spark,
-            f"{target}/_COMPLETE",
-            json.dumps({"batches": [*done, batch_id], "parts": parts, "schema": schema}),
-        )
+        rows, touched = self.prepare(batch).select(*self.columns), []
+        if marker["parts"]:
+            touched = self.parts_of(batch)
+            rows = self._read(marker, touched).unionByName(rows)
+        self._write(self.merge(rows), touched, marker, batch_id, stream)
         return True
 
-    def replace(self, rows: DataFrame, batch_id: str) -> bool:
-        """Write ``rows`` as the whole next version (a derived snapshot)."""
+    def replace(
+        self, rows: DataFrame, batch_id: str | int, stream: str | None = None, parts: Iterable[str] | None = None
+    ) -> bool:
+        """Make ``rows`` the whole content of ``parts``, or of the table."""
         marker = self._marker()
-        done = list(marker["batches"])
-        if batch_id in done:
+        if self._is_merged(marker, batch_id, stream):
             return False
-        target = f"{self.path}/v{next_version(self.spark, self.path):05d}"
-        rows = rows.select(*self.columns)
-        writer = rows.repartitionByRange(*self.range_keys).write.mode("errorifexists")
-        if self.partition_col is None:
-            writer.parquet(f"{target}/data")
-            write_new_text(self.spark, f"{target}/_COMPLETE", json.dumps([*done, batch_id]))
-            return True
-        writer.partitionBy(self.partition_col).parquet(f"{target}/data")
-        values = [r[0] for r in rows.select(self.partition_col).distinct().collect()]
-        parts = {_part_key(v): target for v in values}
-        marker = {"batches": [*done, batch_id], "parts": parts, "schema": rows.schema.json()}
-        write_new_text(self.spark, f"{target}/_COMPLETE", json.dumps(marker))
+        self._write(rows, marker["parts"] if parts is None else parts, marker, batch_id, stream)
         return True
 
-
-    def replace_partitions(self, rows: DataFrame, values: list, batch_id: str) -> bool:
-        """Make ``rows`` the whole content of the partitions ``values`` (rows
-        re-derived for what a batch touched); other partitions stay."""
-        marker = self._marker()
-        done = list(marker["batches"])
-        if batch_id in done:
-            return False
-        parts = dict(marker.get("parts", {}))
-        values = list(values)
+    def _write(
+        self, rows: DataFrame, replaced: Iterable[str], marker: dict, batch_id: str | int, stream: str | None
+    ) -> None:
         rows = rows.select(*self.columns)
-        if len(set(parts.values())) > self.max_versions_read:
-            keys = {_part_key(v) for v in values}
-            others = [json.loads(k) for k in parts if k not in keys]
-            kept = self._read_parts(marker, others) if others else None
-            if kept is not None:
-                rows = rows.unionByName(kept)
-            values += others
         target = f"{self.path}/v{next_version(self.spark, self.path):05d}"
-        (
-            rows.repartitionByRange(*self.range_keys)
-            .write.mode("errorifexists")
-            .partitionBy(self.partition_col)
-            .parquet(f"{target}/data")
-        )
-        for v in values:
-            parts[_part_key(v)] = target
-        schema = marker.get("schema") or rows.schema.json()
-        write_new_text(
-            self.spark,
-            f"{target}/_COMPLETE",
-            json.dumps({"batches": [*done, batch_id], "parts": parts, "schema": schema}),
-        )
-        return True
-
-
-def _part_key(value) -> str:
-    return json.dumps(value)
-
-
-def _in_values(col: F.Column, values: list) -> F.Column:
-    """``col IN values``, matching a null value too."""
-    present = [v for v in values if v is not None]
-    cond = col.isin(*present) if present else F.lit(False)
-    return cond | col.isNull() if len(present) < len(values) else cond
-
-
-class BatchLog:
-    """An append-only table written once per batch id.
-
-    Each batch goes to its own folder ``b=<id>/<attempt>``, and a marker
-    ``b=<id>/_COMPLETE`` naming the finished attempt is written last, so a
-    replayed batch is skipped and a crashed attempt is never read.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, columns: Sequence[str]):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.columns = list(columns)
-
-    def append(self, rows: DataFrame, batch_id: str) -> bool:
-        import uuid
-
-        from voxelspark.session import path_exists
-
-        folder = f"{self.path}/b={batch_id}"
-        if path_exists(self.spark, f"{folder}/_COMPLETE"):
-            return False
-        attempt = uuid.uuid4().hex
-        rows.select(*self.columns).write.mode("errorifexists").parquet(f"{folder}/{attempt}")
-        write_new_text(self.spark, f"{folder}/_COMPLETE", attempt)
-        return True
-
-    def read(self, schema: str) -> DataFrame:
-        from voxelspark.session import list_names
-
-        paths = []
-        for name in sorted(list_names(self.spark, self.path)):
-            if not name.startswith("b="):
-                continue
-            attempt = read_text(self.spark, f"{self.path}/{name}/_COMPLETE")
-            if attempt:
-                paths.append(f"{self.path}/{name}/{attempt.strip()}")
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths).select(*self.columns)
+        # Range partitioning spreads a part with most rows over many writers.
+        spread = rows.withColumn(PART, self.part).repartitionByRange(*self.range_keys)
+        spread.write.mode("errorifexists").partitionBy(PART).parquet(f"{target}/data")
+        gone = set(replaced)
+        parts = {p: folder for p, folder in marker["parts"].items() if p not in gone}
+        for name in list_names(self.spark, f"{target}/data"):
+            if name.startswith(f"{PART}="):
+                parts[name.removeprefix(f"{PART}=")] = f"{target}/data"
+        done = {"batches": [*marker["batches"], batch_id]} if stream is None else {"stream": stream, "last": int(batch_id)}
+        new = {**marker, "parts": parts, "schema": rows.schema.json(), **done}
+        write_new_text(self.spark, f"{target}/_COMPLETE", json.dumps(new))

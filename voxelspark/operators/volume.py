@@ -20,15 +20,6 @@ VOXEL = ["scan_id", "x", "y", "z"]
 HALF_XY = 10
 HALF_Z = 3
 
-# Small dimension tables (one row per scan) at or under this many rows are
-# broadcast; larger ones go through a shuffle join (with AQE skew handling).
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only when a count proves it small."""
-    return F.broadcast(df) if df.count() <= limit else df
-
 
 def _latest_delivery() -> Column:
     """Struct whose maximum is the winning delivery of a voxel: latest
@@ -170,8 +161,7 @@ def volume_completeness(deliveries: DataFrame, volumes: DataFrame) -> DataFrame:
     declared size, and whether any position was delivered again later."""
     per_voxel = deliveries.groupBy(*VOXEL).agg(
         (F.min("received_at") < F.max("received_at")).alias("_again"))
-    dims = broadcast_if_small(volumes.select("scan_id", "nx", "ny"))
-    v = per_voxel.join(dims, "scan_id", "left")
+    v = per_voxel.join(volumes.select("scan_id", "nx", "ny"), "scan_id", "left")
     listed = F.col("nx").isNotNull()
     inside = (F.col("x") >= 0) & (F.col("x") < F.col("nx")) & (F.col("y") >= 0) & (F.col("y") < F.col("ny"))
     per_slice = v.groupBy("scan_id", "z").agg(
@@ -252,6 +242,53 @@ def complete_positions(pos: DataFrame, half_xy: int = HALF_XY, half_z: int = HAL
     return along(s2, "z", ["x", "y"], half_z)
 
 
+def tile_summary(deliveries: DataFrame, tile: tuple[int, int, int] = (21, 21, 7)) -> DataFrame:
+    """Per tile of a scan: voxels present, and those with a complete neighbourhood."""
+    def counted(pos: DataFrame, present: int) -> DataFrame:
+        tiles = [F.floor(F.col(axis) / size).cast("int").alias(f"tile_{axis}") for axis, size in zip("xyz", tile)]
+        return pos.select("scan_id", *tiles, F.lit(present).alias("present"), F.lit(1 - present).alias("complete"))
+
+    pos = positions(deliveries)
+    both = counted(pos, 1).unionByName(counted(complete_positions(pos), 0))
+    return both.groupBy("scan_id", "tile_x", "tile_y", "tile_z").agg(
+        F.sum("present").alias("present"), F.sum("complete").alias("complete"))
+
+
+def project(current: DataFrame, trace: DataFrame) -> DataFrame:
+    """The brightest valid voxel over all slices at each x and y, and whether the
+    trace passes there."""
+    v, column = F.col("intensity"), ["scan_id", "x", "y"]
+    brightest = F.max(F.when(_valid_intensity(v), F.struct(v.alias("v"), (-F.col("z")).alias("up"))))
+    flat = current.groupBy(*column).agg(brightest.alias("_b"))
+    traced = trace.where("label = 1").select(*column).distinct().withColumn("_t", F.lit(True))
+    return flat.join(traced, column, "left").select(
+        *column, F.col("_b.v").alias("brightness"), (-F.col("_b.up")).cast("int").alias("bright_z"),
+        F.coalesce("_t", F.lit(False)).alias("traced"))
+
+
+def centre_overlap(centres: DataFrame) -> DataFrame:
+    """Per test centre: train centres whose patch shares voxels with its own, and the
+    most voxels shared with one of them.
+
+    ``centres`` are those with a complete neighbourhood.  They meet in bins as large
+    as a patch, a test centre in its own bin and the 26 around it.  Centres on one
+    voxel count as one row there, so a bin never holds more than 3,087."""
+    sides = {"x": 2 * HALF_XY + 1, "y": 2 * HALF_XY + 1, "z": 2 * HALF_Z + 1}
+    train = centres.where("purpose = 'train'").groupBy(*VOXEL).agg(F.count(F.lit(1)).alias("n"))
+    tests = centres.where("purpose = 'test'")
+    near, shared = tests.select(*VOXEL).distinct(), F.lit(1)
+    for axis, side in sides.items():
+        bin_ = F.floor(F.col(axis) / side)
+        train = train.withColumn(f"_b{axis}", bin_).withColumnRenamed(axis, f"_{axis}")
+        near = near.withColumn(f"_b{axis}", F.explode(F.sequence(bin_ - 1, bin_ + 1)))
+        shared = shared * F.greatest(side - F.abs(F.col(axis) - F.col(f"_{axis}")), F.lit(0))
+    pairs = near.join(train, ["scan_id", *(f"_b{axis}" for axis in sides)]).withColumn("_s", shared).where("_s > 0")
+    found = pairs.groupBy(*VOXEL).agg(F.sum("n").alias("_n"), F.max("_s").alias("_most"))
+    return tests.join(found, VOXEL, "left").select(
+        "centre_id", "scan_id", F.coalesce("_n", F.lit(0)).cast("long").alias("train_centres"),
+        F.coalesce("_most", F.lit(0)).cast("int").alias("max_shared"))
+
+
 def normalized_purpose(purpose: Column) -> Column:
     return F.lower(F.trim(purpose))
 

@@ -80,7 +80,23 @@ def intensity_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def label_centres(spark: SparkSession, folder: str) -> DataFrame:
-    return V.label_centres(patch_centres(spark, folder), _deliveries(spark, folder), _trace(spark, folder))
+    centres = patch_centres(spark, folder)
+    return V.label_centres(centres, PX.near_centres(_deliveries(spark, folder), centres), _trace(spark, folder))
+
+
+def test_centre_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Test centres whose patch shares voxels with training patches."""
+    return V.centre_overlap(label_centres(spark, folder).where("complete"))
+
+
+def scan_tile_summary(spark: SparkSession, folder: str, tile: tuple[int, int, int] = (21, 21, 7)) -> DataFrame:
+    """Voxels to classify per tile, to size the classification of a whole volume."""
+    return V.tile_summary(_deliveries(spark, folder), tile)
+
+
+def project_scans(spark: SparkSession, folder: str) -> DataFrame:
+    """A flat picture of every scan, for people to look at."""
+    return V.project(current_volume(spark, folder), _trace(spark, folder))
 
 
 def sample_centres(spark: SparkSession, folder: str, fraction: float = 0.005) -> DataFrame:
@@ -99,7 +115,8 @@ def labelled_centres(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_patches(spark: SparkSession, folder: str) -> DataFrame:
-    return PX.extract_patches(current_volume(spark, folder), labelled_centres(spark, folder))
+    near = PX.near_centres(_deliveries(spark, folder), patch_centres(spark, folder))
+    return PX.extract_patches(V.merge_voxels(near), labelled_centres(spark, folder))
 
 
 def _pixel_text(v: F.Column) -> F.Column:
@@ -258,6 +275,36 @@ complete AS (
 )
 """
 
+SCAN_TILE_SUMMARY_SQL = """
+WITH pos AS (SELECT DISTINCT scan_id, x, y, z FROM scan_voxels),
+lines AS (
+  SELECT *, COUNT(*) OVER (PARTITION BY scan_id, x, z ORDER BY y RANGE BETWEEN 10 PRECEDING AND 10 FOLLOWING) AS n
+  FROM pos
+),
+planes AS (
+  SELECT *, SUM(n) OVER (PARTITION BY scan_id, y, z ORDER BY x RANGE BETWEEN 10 PRECEDING AND 10 FOLLOWING) AS nn
+  FROM lines
+),
+boxes AS (
+  SELECT *, SUM(nn) OVER (PARTITION BY scan_id, x, y ORDER BY z RANGE BETWEEN 3 PRECEDING AND 3 FOLLOWING) AS nnn
+  FROM planes
+)
+SELECT scan_id, CAST(floor(x / 21) AS INTEGER) AS tile_x, CAST(floor(y / 21) AS INTEGER) AS tile_y,
+       CAST(floor(z / 7) AS INTEGER) AS tile_z, COUNT(*) AS present,
+       CAST(SUM(CASE WHEN nnn = 3087 THEN 1 ELSE 0 END) AS BIGINT) AS complete
+FROM boxes GROUP BY ALL"""
+
+PROJECT_SCANS_SQL = _CURRENT_VOXELS + """,
+ranked AS (
+  SELECT scan_id, x, y, z, intensity,
+         ROW_NUMBER() OVER (PARTITION BY scan_id, x, y ORDER BY intensity DESC, z) AS place
+  FROM cur WHERE NOT isnan(intensity) AND intensity BETWEEN 0 AND 255
+)
+SELECT p.scan_id, p.x, p.y, r.intensity AS brightness, r.z AS bright_z,
+       EXISTS (SELECT 1 FROM trace t WHERE t.scan_id = p.scan_id AND t.x = p.x AND t.y = p.y AND t.label = 1) AS traced
+FROM (SELECT DISTINCT scan_id, x, y FROM scan_voxels) p
+LEFT JOIN ranked r ON r.scan_id = p.scan_id AND r.x = p.x AND r.y = p.y AND r.place = 1"""
+
 LABEL_CENTRES_SQL = _CENTRE_BOXES + """
 SELECT c.centre_id, c.scan_id, c.x, c.y, c.z, lower(trim(c.purpose)) AS purpose,
        CAST(COALESCE(t.label, 0) AS INTEGER) AS label, k.complete,
@@ -274,3 +321,15 @@ FROM patch_centres c
 JOIN complete k USING (centre_id)
 LEFT JOIN trace t ON t.scan_id = c.scan_id AND t.x = c.x AND t.y = c.y AND t.z = c.z
 WHERE k.complete"""
+
+TEST_CENTRE_OVERLAP_SQL = _CENTRE_BOXES + """,
+whole AS (
+  SELECT c.*, lower(trim(c.purpose)) AS use FROM patch_centres c JOIN complete k USING (centre_id) WHERE k.complete
+)
+SELECT a.centre_id, a.scan_id, COUNT(b.centre_id) AS train_centres,
+       CAST(COALESCE(max((21 - abs(a.x - b.x)) * (21 - abs(a.y - b.y)) * (7 - abs(a.z - b.z))), 0) AS INTEGER)
+         AS max_shared
+FROM whole a
+LEFT JOIN whole b ON b.use = 'train' AND a.scan_id = b.scan_id
+  AND abs(a.x - b.x) <= 20 AND abs(a.y - b.y) <= 20 AND abs(a.z - b.z) <= 6
+WHERE a.use = 'test' GROUP BY ALL"""

@@ -72,6 +72,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def uri_path(spark: SparkSession, path: str) -> str:
+    """``path`` in full, without the file system's name."""
+    fs, p = _fs(spark, path)
+    return fs.makeQualified(p).toUri().getPath()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on any file system Spark can reach."""
     fs, p = _fs(spark, path)

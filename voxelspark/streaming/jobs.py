@@ -9,23 +9,27 @@ repeating rows:
 * Row-wise jobs (ingest, scoring) write through Spark's file sink, whose
   commit log makes each micro-batch visible exactly once.
 * Upserting jobs merge each micro-batch into a versioned keyed table inside
-  ``foreachBatch``; the micro-batch id is recorded with each version, so a
-  batch replayed after a failure is skipped.
+  ``foreachBatch``; the stream's id and the micro-batch's number are recorded
+  with each version, so a batch replayed after a failure is skipped, and a
+  second stream can't write to the table.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from voxelspark.operators import ensemble as E
 from voxelspark.operators import predictions as P
 from voxelspark.operators import volume as V
-from voxelspark.operators.versioned_table import BatchLog, VersionedTable
-from voxelspark.operators.volume_table import VolumeTable
+from voxelspark.operators.versioned_table import VersionedTable, part_name
+from voxelspark.operators.volume_table import BY_SLICE, VolumeTable, slice_block
+from voxelspark.session import read_text
 from voxelspark.sources import patch_lines as PL
 
 PATCH_LINES_SCHEMA = "file string, line bigint, value string, arrived_at timestamp"
@@ -49,8 +53,13 @@ def _file_sink(df: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
     )
 
 
-def _run_batches(df: DataFrame, fn, checkpoint: str) -> None:
-    q = df.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _run_batches(df: DataFrame, fn: Callable[[DataFrame, int, str], object], checkpoint: str) -> None:
+    """Call ``fn`` with every micro-batch, its number and the stream's id, which the
+    checkpoint keeps across restarts."""
+    def step(batch: DataFrame, number: int) -> None:
+        fn(batch, number, json.loads(read_text(df.sparkSession, f"{checkpoint}/metadata"))["id"])
+
+    q = df.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
 
 
@@ -106,54 +115,44 @@ def score_patch_lines(
 
 def upsert_voxels(deliveries: DataFrame, table_path: str, checkpoint: str) -> VolumeTable:
     """Merge every micro-batch of deliveries into the volume table."""
-    spark = deliveries.sparkSession
-    table = VolumeTable(spark, table_path)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, batch_id=str(batch_id))
-
-    _run_batches(deliveries, merge, checkpoint)
+    table = VolumeTable(deliveries.sparkSession, table_path)
+    _run_batches(deliveries, table.upsert, checkpoint)
     return table
 
 
-SLICE_PARTIAL_COLUMNS = ["scan_id", "z", "x", "y", "on_time_rows", "late_rows", "max_acquired"]
-LATE_COLUMNS = ["scan_id", "x", "y", "z", "intensity", "acquired_at", "received_at"]
-
-
-def _slice_partials(batch: DataFrame, lateness_s: int) -> DataFrame:
-    on_time = F.col("received_at") <= F.col("acquired_at") + F.expr(f"INTERVAL {int(lateness_s)} SECONDS")
-    return batch.groupBy("scan_id", "z", "x", "y").agg(
-        F.sum(on_time.cast("long")).alias("on_time_rows"),
-        F.sum((~on_time).cast("long")).alias("late_rows"),
-        F.max("acquired_at").alias("max_acquired"),
-    )
+SLICE_PARTIAL_COLUMNS = ["scan_id", "z", "x", "y", "on_time_rows", "late_rows", "last_acquired"]
+SLICE_COUNT_COLUMNS = ["scan_id", "z", "on_time_positions", "on_time_rows", "late_rows"]
 
 
 def _merge_partials(df: DataFrame) -> DataFrame:
     return df.groupBy("scan_id", "z", "x", "y").agg(
         F.sum("on_time_rows").alias("on_time_rows"),
         F.sum("late_rows").alias("late_rows"),
-        F.max("max_acquired").alias("max_acquired"),
+        F.max("last_acquired").alias("last_acquired"),
     )
 
 
-def slice_counts(partials: DataFrame) -> DataFrame:
-    """Per slice: distinct on-time positions, on-time rows and late rows."""
+def _slices(partials: DataFrame) -> DataFrame:
     return partials.groupBy("scan_id", "z").agg(
         F.sum((F.col("on_time_rows") > 0).cast("long")).alias("on_time_positions"),
         F.sum("on_time_rows").cast("long").alias("on_time_rows"),
         F.sum("late_rows").cast("long").alias("late_rows"),
+        F.max("last_acquired").alias("last_acquired"),
     )
 
 
 @dataclass
 class SliceArrival:
+    """``late`` is the folder of late rows; ``emitted`` holds the counts of each
+    slice as they stood when its time was over."""
+
     partials: VersionedTable
-    late: BatchLog
-    emitted: BatchLog
+    late: str
+    emitted: VersionedTable
 
     def counts(self) -> DataFrame:
-        return slice_counts(self.partials.read())
+        """Per slice: distinct on-time positions, on-time rows and late rows."""
+        return _slices(self.partials.read()).select(*SLICE_COUNT_COLUMNS)
 
 
 def track_slice_arrival(
@@ -166,41 +165,51 @@ def track_slice_arrival(
     associative sum, so batching does not matter); late rows also go to a
     side table.  A slice's counts are emitted once the stream's arrival time
     has passed the slice's last acquisition by the allowed lateness, after
-    which no on-time row can still come for it.
+    which no on-time row can still come for it.  A batch reads the slices that it
+    touches and those still waiting to be emitted, no others.
     """
     spark = deliveries.sparkSession
+    allowed = F.expr(f"INTERVAL {int(lateness_s)} SECONDS")
+    on_time = F.col("received_at") <= F.col("acquired_at") + allowed
+
+    def prepare(batch: DataFrame) -> DataFrame:
+        return _merge_partials(batch.select(
+            "scan_id", "z", "x", "y", on_time.cast("long").alias("on_time_rows"),
+            (~on_time).cast("long").alias("late_rows"), F.col("acquired_at").alias("last_acquired"),
+        ))
+
+    def slice_table(name: str, columns: list[str]) -> VersionedTable:
+        return VersionedTable(
+            spark, f"{root}/{name}", columns, merge=lambda df: df, part=slice_block(), range_keys=["scan_id", "z"])
+
     partials = VersionedTable(
-        spark, f"{root}/partials", SLICE_PARTIAL_COLUMNS, merge=_merge_partials,
-        range_keys=["scan_id", "z", "x", "y"], prepare=lambda b: _slice_partials(b, lateness_s),
-        partition_col="scan_id",
+        spark, f"{root}/partials", SLICE_PARTIAL_COLUMNS, merge=_merge_partials, part=slice_block(),
+        range_keys=BY_SLICE, prepare=prepare,
     )
-    late = BatchLog(spark, f"{root}/late", LATE_COLUMNS)
-    emitted = BatchLog(spark, f"{root}/emitted", ["scan_id", "z", "on_time_positions", "on_time_rows", "late_rows"])
-    state = SliceArrival(partials, late, emitted)
+    emitted = slice_table("emitted", SLICE_COUNT_COLUMNS)
+    waiting = slice_table("waiting", [*SLICE_COUNT_COLUMNS, "last_acquired"])
 
-    def step(batch: DataFrame, batch_id: int) -> None:
-        bid = str(batch_id)
+    def step(batch: DataFrame, number: int, stream: str) -> None:
         batch = batch.persist()
         try:
-            on_time = F.col("received_at") <= F.col("acquired_at") + F.expr(f"INTERVAL {int(lateness_s)} SECONDS")
-            late.append(batch.where(~on_time), bid)
-            partials.upsert(batch, bid)
-            arrived = partials.read()
-            horizon = batch.agg(F.max("received_at")).collect()[0][0]
-            if horizon is None:
-                return
-            per_slice = arrived.groupBy("scan_id", "z").agg(F.max("max_acquired").alias("_last"))
-            closed = per_slice.where(
-                F.col("_last") + F.expr(f"INTERVAL {int(lateness_s)} SECONDS") < F.lit(horizon)
-            ).select("scan_id", "z")
-            already = emitted.read("scan_id bigint, z int, on_time_positions bigint, on_time_rows bigint, late_rows bigint")
-            fresh = closed.join(already.select("scan_id", "z"), ["scan_id", "z"], "left_anti")
-            emitted.append(slice_counts(arrived).join(fresh, ["scan_id", "z"]), bid)
+            now = batch.agg(F.max("received_at")).first()[0]
+            touched = partials.parts_of(batch)
+            partials.upsert(batch, number, stream)
+            slices = _slices(partials.read(touched))
+            if number > 0:
+                slices = slices.join(emitted.read(touched), ["scan_id", "z"], "left_anti")
+                slices = slices.unionByName(waiting.read().join(slices, ["scan_id", "z"], "left_anti"))
+            slices = slices.checkpoint()
+            over = F.coalesce(F.col("last_acquired") + allowed < F.lit(now), F.lit(False))
+            emitted.upsert(slices.where(over), number, stream)
+            waiting.replace(slices.where(~over), number, stream)
         finally:
             batch.unpersist()
 
-    _run_batches(deliveries, step, checkpoint)
-    return state
+    late = _file_sink(deliveries.where(~on_time), f"{root}/late", f"{checkpoint}/late")
+    _run_batches(deliveries, step, f"{checkpoint}/counts")
+    late.awaitTermination()
+    return SliceArrival(partials, f"{root}/late", emitted)
 
 
 # ----------------------------------------------------------------- traces
@@ -219,31 +228,24 @@ class TraceTables:
 def update_trace(marks: DataFrame, root: str, checkpoint: str) -> TraceTables:
     """Keep the current trace up to date as marks stream in.
 
-    Marks are kept once per mark id, so a replayed mark changes nothing.  A
-    mark id names one mark of one scan, so both tables are partitioned by
-    scan: each micro-batch merges its marks into the scans it touches and
-    re-derives the current trace of those scans only, from all their marks;
-    the other scans' files are carried over as they are."""
+    Marks are kept once per mark id, so a replayed mark changes nothing.  Each
+    micro-batch merges its marks into the blocks of slices that it touches and
+    derives the current trace of those blocks anew, from all their marks."""
     spark = marks.sparkSession
     mark_table = VersionedTable(
         spark, f"{root}/marks", MARK_COLUMNS,
-        merge=lambda df: df.dropDuplicates(["mark_id"]), range_keys=["mark_id"], partition_col="scan_id",
+        merge=lambda df: df.dropDuplicates(["mark_id"]), part=slice_block(), range_keys=BY_SLICE,
     )
     trace_table = VersionedTable(
-        spark, f"{root}/trace", TRACE_COLUMNS, merge=lambda df: df, range_keys=V.VOXEL, partition_col="scan_id"
+        spark, f"{root}/trace", TRACE_COLUMNS, merge=lambda df: df, part=slice_block(), range_keys=BY_SLICE
     )
 
-    def step(batch: DataFrame, batch_id: int) -> None:
-        bid = str(batch_id)
+    def step(batch: DataFrame, number: int, stream: str) -> None:
         batch = batch.persist()
         try:
-            # The scans of one micro-batch: a handful of values, not rows.
-            touched = [r[0] for r in batch.select("scan_id").distinct().collect()]
-            mark_table.upsert(batch, bid)
-            scans = mark_table.read_partitions(touched)
-            if scans is None:
-                scans = spark.createDataFrame([], batch.select(*MARK_COLUMNS).schema)
-            trace_table.replace_partitions(V.current_trace(scans), touched, bid)
+            touched = mark_table.parts_of(batch)
+            mark_table.upsert(batch, number, stream)
+            trace_table.replace(V.current_trace(mark_table.read(touched)), number, stream, touched)
         finally:
             batch.unpersist()
 
@@ -274,25 +276,19 @@ def maintain_vote_metrics(outputs: DataFrame, root: str, checkpoint: str, min_vo
     preds = VersionedTable(
         spark, f"{root}/predictions", PREDICTION_COLUMNS,
         merge=lambda df: df.dropDuplicates(["run_id", "model", "row_no"]),
-        range_keys=["run_id", "row_no", "model"], partition_col="run_id",
+        part=part_name(F.col("run_id")), range_keys=["run_id", "row_no", "model"],
     )
     confusion = VersionedTable(
-        spark, f"{root}/confusion", CONFUSION_COLUMNS, merge=lambda df: df, range_keys=["run_id", "model"],
-        partition_col="run_id",
+        spark, f"{root}/confusion", CONFUSION_COLUMNS, merge=lambda df: df,
+        part=part_name(F.col("run_id")), range_keys=["run_id", "model"],
     )
 
-    def step(batch: DataFrame, batch_id: int) -> None:
-        bid = str(batch_id)
+    def step(batch: DataFrame, number: int, stream: str) -> None:
         batch = batch.select(*PREDICTION_COLUMNS).persist()
         try:
-            # Confusion counts are per run, so only the runs in this batch
-            # change; a batch names a handful of runs.
-            touched = [r[0] for r in batch.select("run_id").distinct().collect()]
-            preds.upsert(batch, bid)
-            runs = preds.read_partitions(touched)
-            if runs is None:
-                runs = spark.createDataFrame([], batch.schema)
-            confusion.replace_partitions(P.confusion_matrix(runs, min_votes), touched, bid)
+            touched = preds.parts_of(batch)
+            preds.upsert(batch, number, stream)
+            confusion.replace(P.confusion_matrix(preds.read(touched), min_votes), number, stream, touched)
         finally:
             batch.unpersist()
 
