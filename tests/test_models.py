@@ -59,6 +59,13 @@ def _cells(scored):
     return long.groupBy("model", "actual", "predicted").count().withColumnRenamed("count", "n").collect()
 
 
+def test_models_do_not_depend_on_how_rows_were_read(spark):
+    df = _noisy(spark)
+    small = SMALL.with_(bt1_rounds=2, bt2_rounds=2)
+    one, many = (E.fit_ensemble(df.repartition(n), ["file", "line"], small) for n in (1, 7))
+    assert one.rf1.toDebugString.split("\n")[1:] == many.rf1.toDebugString.split("\n")[1:]
+
+
 def test_forest_votes_count_trees(spark, tmp_path):
     df = E.with_features(_noisy(spark), 20.0, width=4)
     forest = E.fit_forest(df, SMALL.with_(rf_trees=20, rf_depth=4))

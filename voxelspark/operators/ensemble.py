@@ -59,6 +59,12 @@ LOG = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class EnsembleSettings:
+    """What a trained ensemble depends on, besides its rows.
+
+    ``training_partitions`` is the number of tasks that training can use at once.
+    Another number draws other samples; give large training sets one for each core.
+    """
+
     name: str = "reference"
     rf_trees: int = 100
     rf_depth: int = 30
@@ -76,6 +82,7 @@ class EnsembleSettings:
     step_size: float = 0.1
     rebalance_seed: int = REBALANCE_SEED
     width: int = DEFAULT_SHAPE.width
+    training_partitions: int = 16
 
     @classmethod
     def from_row(cls, row) -> "EnsembleSettings":
@@ -102,8 +109,9 @@ class OneClassSplit(ValueError):
     pass
 
 
-def feature_column(pixels: Column, threshold: float) -> Column:
-    return array_to_vector(thresholded(pixels, threshold))
+def feature_column(pixels: Column, threshold: float | None) -> Column:
+    """The feature vector; ``threshold`` is None for pixels that have been through it."""
+    return array_to_vector(pixels if threshold is None else thresholded(pixels, threshold))
 
 
 # Declares the label as a two-valued class, so that the learners know both
@@ -112,7 +120,7 @@ _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2, "name": "label"}}
 
 
 def with_features(
-    df: DataFrame, threshold: float, pixels_col: str = "pixels", width: int = DEFAULT_SHAPE.width
+    df: DataFrame, threshold: float | None, pixels_col: str = "pixels", width: int = DEFAULT_SHAPE.width
 ) -> DataFrame:
     """Replace ``pixels`` with a ``features`` vector (dense or sparse storage).
 
@@ -174,19 +182,6 @@ def check_two_classes(df: DataFrame, what: str, strict: bool = True) -> dict[int
     return counts
 
 
-# Training rows per partition the learners are given.  Boosting runs a few
-# jobs per round for many rounds; a small split spread over many partitions
-# pays for empty tasks in every one of them.
-ROWS_PER_PARTITION = 50_000
-
-
-def sized(df: DataFrame, rows: int, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """``df`` with about ``rows_per_partition`` rows per partition, never
-    more partitions than it has (a narrow ``coalesce``, no shuffle)."""
-    want = max(1, -(-rows // rows_per_partition))
-    return df.coalesce(want) if want < df.rdd.getNumPartitions() else df
-
-
 def fit_forest(train: DataFrame, s: EnsembleSettings, weight_col: str | None = None) -> RandomForestClassificationModel:
     est = _forest(s)
     if weight_col:
@@ -211,8 +206,17 @@ class Ensemble:
         return {"RF1": self.rf1, "BT1": self.bt1, "BT2": self.bt2}
 
 
+def placed(rows: DataFrame, keys: list[str], s: EnsembleSettings) -> DataFrame:
+    """``rows`` dealt by their keys over ``s.training_partitions``, in key order.
+
+    The learners draw their samples partition by partition.  This way the same rows
+    give the same models, however they were read and on any number of cores."""
+    return rows.repartition(s.training_partitions, *keys).sortWithinPartitions(*keys)
+
+
 def split_training(rows: DataFrame, keys: list[str], s: EnsembleSettings) -> DataFrame:
-    return split_rows(rows, keys, seed=s.split_seed)
+    """``rows`` with their ``split`` 0, 1 or 2, placed for training."""
+    return split_rows(placed(rows, keys, s), keys, seed=s.split_seed)
 
 
 def fit_ensemble(rows: DataFrame, keys: list[str], s: EnsembleSettings, strict: bool = False) -> Ensemble:
@@ -227,17 +231,16 @@ def fit_ensemble(rows: DataFrame, keys: list[str], s: EnsembleSettings, strict:
         s2 = rebalance(
             feats.where(F.col("split") == 2), keys, s.background_fraction, seed=s.rebalance_seed
         )
-        n0 = sum(check_two_classes(s0, "split 0 (RF1)", strict).values())
-        n1 = sum(check_two_classes(s1, "split 1 (BT1)", strict).values())
-        n2 = sum(check_two_classes(s2, "split 2 (BT2)", strict).values())
+        for part, name in ((s0, "split 0 (RF1)"), (s1, "split 1 (BT1)"), (s2, "split 2 (BT2)")):
+            check_two_classes(part, name, strict)
         # The three learners share nothing but the cached features, so they
         # are fitted at once from three driver threads; Spark runs their jobs
         # side by side on the free cores.  Seeds fix each model, so the result
         # does not depend on how the jobs interleave.
         with ThreadPoolExecutor(max_workers=3) as pool:
-            rf1_job = pool.submit(fit_forest, sized(s0, n0), s)
-            bt1_job = pool.submit(fit_boosted, sized(s1, n1), s, s.bt1_rounds)
-            bt2_job = pool.submit(fit_boosted, sized(s2, n2), s, s.bt2_rounds)
+            rf1_job = pool.submit(fit_forest, s0, s)
+            bt1_job = pool.submit(fit_boosted, s1, s, s.bt1_rounds)
+            bt2_job = pool.submit(fit_boosted, s2, s, s.bt2_rounds)
             rf1, bt1, bt2 = rf1_job.result(), bt1_job.result(), bt2_job.result()
     finally:
         feats.unpersist()

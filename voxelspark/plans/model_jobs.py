@@ -2,14 +2,14 @@
 
 Each function takes a session and the folder holding the tables and returns a
 DataFrame.  Jobs that need a saved ensemble use the one that
-:func:`train_and_evaluate` saved for the same tables and setting in this
-session, training it first when there is none.
+:func:`train_and_evaluate` saved last for the same tables and setting,
+training it first when there is none.
 """
 
 from __future__ import annotations
 
-import logging
 import hashlib
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from voxelspark.operators import predictions as P
 from voxelspark.operators import sampling, sinks
 from voxelspark.operators.augment import augment_foreground
 from voxelspark.operators.ordering import dense_position
-from voxelspark.session import latest_complete_version, run_folder, work_root
+from voxelspark.session import latest_complete_version, next_version, run_folder, work_root, write_new_text
 from voxelspark.sources import patch_lines as PL
 from voxelspark.sources.tables import ensemble_settings, patch_lines, spread
 
@@ -77,6 +77,15 @@ def _features(df: DataFrame, s: E.EnsembleSettings) -> DataFrame:
     return E.with_features(df, s.threshold, width=s.width)
 
 
+def _computed(result: DataFrame, *cached: DataFrame) -> DataFrame:
+    """``result``, computed and stored, so that what it was made from can leave the cache."""
+    work_root(result.sparkSession)
+    result = result.checkpoint()
+    for df in cached:
+        df.unpersist()
+    return result
+
+
 # ----------------------------------------------------------------- single models
 
 
@@ -94,7 +103,7 @@ def train_forest(spark: SparkSession, folder: str, setting: str = "reference") -
     held_out = feats.where(F.col("split") != 0)
     scored = E.score_forest_votes(held_out, forest).select("label", "rf1")
     counts = P.confusion_counts(scored.select(F.col("label").alias("actual"), F.col("rf1").alias("predicted")), [])
-    return P.cells_long(counts, [])
+    return _computed(P.cells_long(counts, []), feats)
 
 
 def _rounds_frame(spark: SparkSession, rows: list[dict], extra: dict | None = None) -> DataFrame:
@@ -195,12 +204,15 @@ def train_and_evaluate(
     if bad:
         LOG.warning("train_and_evaluate: dropped invalid lines %s", bad)
     root = out_root or job_root(spark, "train_and_evaluate", folder, setting)
-    ens = E.fit_ensemble(_train_rows(spark, folder), KEYS, s)
-    from voxelspark.session import next_version, write_new_text
-
     version = f"{root}/v{next_version(spark, root):05d}"
+    # Lines are parsed once here; training, row ids and scoring read the result.
+    parsed = _parsed(spark, folder)
+    sinks.write_partitioned(parsed, f"{version}/patches", "folder")
+    patches = spark.read.schema(parsed.schema).parquet(f"{version}/patches")
+    rows = {part: patches.where(F.col("folder") == part).select(*KEYS, "pixels", "label") for part in ("train", "test")}
+    ens = E.fit_ensemble(rows["train"], KEYS, s)
     E.save_ensemble(ens, f"{version}/ensemble")
-    scored = _score_with_ids(spark, _test_rows(spark, folder), ens).persist()
+    scored = _score_with_ids(spark, rows["test"], ens).persist()
     try:
         _write_outputs(scored, version)
         metrics = model_metrics(scored)
@@ -308,10 +320,9 @@ def _held_out_forest(spark: SparkSession, train: DataFrame, test: DataFrame, s:
 def weighted_forest(spark: SparkSession, folder: str, setting: str = "reference") -> DataFrame:
     """A forest with RF1's settings on all train/ rows weighted by class frequency."""
     s = settings(spark, folder, setting)
-    train = _features(sampling.class_weights(_train_rows(spark, folder)), s).persist()
+    train = _features(E.placed(sampling.class_weights(_train_rows(spark, folder)), KEYS, s), s).persist()
     test = _features(_test_rows(spark, folder), s)
-    out = _held_out_forest(spark, train, test, s, weight_col="weight")
-    return out
+    return _computed(_held_out_forest(spark, train, test, s, weight_col="weight"), train)
 
 
 def train_forest_augmented(spark: SparkSession, folder: str, setting: str = "reference") -> DataFrame:
@@ -319,10 +330,11 @@ def train_forest_augmented(spark: SparkSession, folder: str, setting: str = "ref
     s = settings(spark, folder, setting)
     rows = _parsed(spark, folder).withColumnRenamed("folder", "role")
     aug = augment_foreground(rows, augment=F.col("role") == "train")
-    feats = _features(aug.select(*KEYS, "variant", "role", "pixels", "label"), s).persist()
+    rows = E.placed(aug.select(*KEYS, "variant", "role", "pixels", "label"), [*KEYS, "variant"], s)
+    feats = _features(rows, s).persist()
     train = feats.where(F.col("role") == "train")
     test = feats.where(F.col("role") == "test")
-    return _held_out_forest(spark, train, test, s)
+    return _computed(_held_out_forest(spark, train, test, s), feats)
 
 
 def evaluate_settings(spark: SparkSession, folder: str) -> DataFrame:
@@ -386,8 +398,8 @@ def classify_volume(
     current = current_volume(spark, folder)
     if scan_ids is not None:
         current = current.where(F.col("scan_id").isin(*scan_ids))
-    patches = volume_patches(current).select("scan_id", "x", "y", "z", "pixels")
-    scored = E.score(_features(patches, ens.settings), ens).select(
+    patches = volume_patches(current, threshold=ens.settings.threshold).select("scan_id", "x", "y", "z", "pixels")
+    scored = E.score(E.with_features(patches, None, width=ens.settings.width), ens).select(
         "scan_id", "x", "y", "z", "rf1", "bt1", "bt2", "vote"
     )
     out = out or run_folder(spark, "foreground_map")
