@@ -10,7 +10,7 @@ from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import functions as F
 
 from voxelspark.operators import ensemble as E
-from voxelspark.plans import model_jobs
+from voxelspark.plans import model_jobs, volume_jobs
 from voxelspark.session import latest_complete_version
 from voxelspark.operators import predictions as P
 
@@ -180,3 +180,23 @@ def test_estimator_interface(spark, tmp_path):
     model.save(root)
     again = E.VoxelEnsembleModel.load(root).transform(df)
     assert sorted(out.select("file", "vote").collect()) == sorted(again.select("file", "vote").collect())
+
+
+def test_volume_map_is_compared_with_the_trace(spark, sf001, tmp_path):
+    model_jobs.train_and_evaluate(spark, sf001, "smoke", out_root=str(tmp_path))
+    root = f"{latest_complete_version(spark, str(tmp_path))}/ensemble"
+    judged = {r.scan_id: r["count"] for r in model_jobs.classify_volume(spark, sf001, ensemble_root=root).groupBy("scan_id").count().collect()}
+    rows = model_jobs.evaluate_volume_map(spark, sf001, ensemble_root=root).collect()
+    assert {(r.scan_id, r.model) for r in rows} == {(s, m) for s in judged for m in model_jobs.MODEL_COLUMNS}
+    assert all(r.tn + r.fp + r.fn + r.tp + r.uncertain == judged[r.scan_id] for r in rows)
+    assert len({(r.scan_id, r.tn + r.fp, r.fn + r.tp, r.uncertain) for r in rows}) == len(judged)
+
+
+def test_scans_are_held_out_in_turn(spark, sf001):
+    rows = model_jobs.cross_validate_scans(spark, sf001, "smoke").collect()
+    patches = volume_jobs.extract_patches(spark, sf001).where("purpose = 'train'").groupBy("scan_id", "label").count().collect()
+    sizes = {(r.scan_id, r.label): r["count"] for r in patches}
+    scans = {s for s, _ in sizes}
+    assert {(r.scan_id, r.model) for r in rows} == {(s, m) for s in scans for m in model_jobs.MODEL_COLUMNS}
+    assert all((r.tn + r.fp, r.fn + r.tp) == (sizes.get((r.scan_id, 0), 0), sizes.get((r.scan_id, 1), 0)) for r in rows)
+    assert {r.fold for r in rows} == set(range(min(3, len(scans)))) and len({(r.scan_id, r.fold) for r in rows}) == len(scans)

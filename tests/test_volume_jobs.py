@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
 from voxelspark.functions.features import thresholded
+from voxelspark.operators import fibres, volume
 from voxelspark.operators.patches import volume_patches
 from voxelspark.plans import volume_jobs as J
 
 CASES = [
     ("merge_voxel_batches", J.merge_voxel_batches, J.MERGE_VOXEL_BATCHES_SQL),
     ("current_trace", J.current_trace, J.CURRENT_TRACE_SQL),
+    ("trace_fibres", J.trace_fibres, J.TRACE_FIBRES_SQL),
     ("trace_disagreements", J.trace_disagreements, J.TRACE_DISAGREEMENTS_SQL),
     ("scan_summary", J.scan_summary, J.SCAN_SUMMARY_SQL),
     ("scan_class_share", J.scan_class_share, J.SCAN_CLASS_SHARE_SQL),
@@ -45,3 +47,20 @@ def test_volume_patches_through_the_threshold(spark):
     want = volume_patches(current).select("x", thresholded(F.col("pixels"), 20.0).alias("pixels")).orderBy("x").collect()
     assert [r.x for r in got] == [10, 11]
     assert got == want
+
+
+def test_fibres_run_through_many_cubes(spark):
+    # a made-up spiral from below zero through several cubes, one voxel apart from it, and the same place in another scan
+    spiral = [(1, i - 70, (i * 3 // 4) % 200 - 20, i // 2) for i in range(260)]
+    rows = [*spiral, (1, 500, 0, 0), (2, spiral[0][1], spiral[0][2], spiral[0][3]), (2, 63, 63, 63), (2, 64, 64, 64)]
+    voxels = spark.createDataFrame(rows, "scan_id bigint, x int, y int, z int").distinct()
+    found = fibres.measure_fibres(fibres.label_fibres(voxels))
+    want = [(1, -70, -20, 0, 260), (1, 500, 0, 0, 1), (2, -70, -20, 0, 1), (2, 63, 63, 63, 2)]
+    assert sorted(map(tuple, found.select("scan_id", "first_x", "first_y", "first_z", "voxels").collect())) == want
+    assert fibres.label_fibres(voxels.where("false")).count() == 0
+
+
+def test_zone_around_the_trace(spark):
+    trace = spark.createDataFrame([(1, 0, 0, 0, 1), (1, 3, 0, 0, 1), (1, 9, 9, 9, 0)], "scan_id bigint, x int, y int, z int, label int")
+    got = {(r.x, r.y, r.z): r.traced for r in volume.trace_zone(trace).collect()}
+    assert got == {(x, y, z): y == z == 0 and x in (0, 3) for x in range(-2, 6) for y in range(-2, 3) for z in range(-2, 3)}

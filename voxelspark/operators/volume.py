@@ -95,6 +95,17 @@ def trace_disagreements(marks: DataFrame) -> DataFrame:
     )
 
 
+def trace_zone(trace: DataFrame, reach: int = 2) -> DataFrame:
+    """``traced`` for every voxel within ``reach`` of the trace on each axis: true on the trace
+    itself, false beside it, where a trace drawn by hand may be off."""
+    on = trace.where("label = 1").select(*VOXEL)
+    beside = on
+    for axis in "xyz":  # one axis after another, so that a voxel is copied five times and not 125
+        beside = beside.withColumn(axis, F.explode(F.sequence(F.col(axis) - reach, F.col(axis) + reach))).distinct()
+    both = on.withColumn("traced", F.lit(True)).union(beside.withColumn("traced", F.lit(False)))
+    return both.groupBy(*VOXEL).agg(F.max("traced").alias("traced"))
+
+
 def _valid_intensity(v: Column) -> Column:
     return v.isNotNull() & ~F.isnan(v) & (v >= 0) & (v <= 255)
 

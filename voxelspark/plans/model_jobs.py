@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,20 +55,22 @@ def job_root(spark: SparkSession, job: str, *key: str) -> str:
     return f"{work_root(spark)}/voxelspark/{job}/{digest}"
 
 
-def _cells(scored: DataFrame, cols: dict[str, str]) -> DataFrame:
-    """Long (model, actual, predicted) rows from prediction columns."""
+MODEL_COLUMNS = {"RF1": "rf1", "BT1": "bt1", "BT2": "bt2", "VOTE": "vote"}
+
+
+def _cells(scored: DataFrame, cols: dict[str, str], keys: tuple[str, ...] = ()) -> DataFrame:
+    """Long (keys, model, actual, predicted) rows from prediction columns."""
     pairs = F.array(
         *[F.struct(F.lit(m).alias("model"), F.col(c).alias("predicted")) for m, c in cols.items()]
     )
-    return scored.select(F.col("label").alias("actual"), F.explode(pairs).alias("p")).select(
-        "p.model", "actual", "p.predicted"
+    return scored.select(*keys, F.col("label").alias("actual"), F.explode(pairs).alias("p")).select(
+        *keys, "p.model", "actual", "p.predicted"
     )
 
 
 def model_metrics(scored: DataFrame) -> DataFrame:
     """``(model, tn, fp, fn, tp, accuracy)`` for RF1, BT1, BT2 and VOTE."""
-    cols = {"RF1": "rf1", "BT1": "bt1", "BT2": "bt2", "VOTE": "vote"}
-    counts = P.confusion_counts(_cells(scored, cols), ["model"])
+    counts = P.confusion_counts(_cells(scored, MODEL_COLUMNS), ["model"])
     return counts.select(
         "model", "tn", "fp", "fn", "tp", ((F.col("tn") + F.col("tp")) / F.col("n")).alias("accuracy")
     )
@@ -405,3 +408,52 @@ def classify_volume(
     out = out or run_folder(spark, "foreground_map")
     sinks.write_partitioned(scored, out, "scan_id")
     return spark.read.parquet(out).select("scan_id", "x", "y", "z", "rf1", "bt1", "bt2", "vote")
+
+
+def evaluate_volume_map(
+    spark: SparkSession, folder: str, setting: str = "reference", ensemble_root: str | None = None
+) -> DataFrame:
+    """Confusion counts of the foreground map against the trace, per scan and model.
+
+    Unmarked voxels within two voxels of the trace are counted apart, as uncertain:
+    traces are drawn by hand and may be off by so much.
+    """
+    from voxelspark.operators import volume as V
+    from voxelspark.plans.volume_jobs import current_trace
+
+    scored = classify_volume(spark, folder, setting=setting, ensemble_root=ensemble_root)
+    zone = V.trace_zone(current_trace(spark, folder))
+    label = F.when(F.col("traced").isNull(), 0).when(F.col("traced"), 1)  # null: uncertain
+    cells = _cells(scored.join(zone, V.VOXEL, "left").withColumn("label", label), MODEL_COLUMNS, ("scan_id",))
+    count = lambda actual, predicted: F.count_if((F.col("actual") == actual) & (F.col("predicted") == predicted))
+    return cells.groupBy("scan_id", "model").agg(
+        count(0, 0).alias("tn"), count(0, 1).alias("fp"), count(1, 0).alias("fn"), count(1, 1).alias("tp"),
+        F.count_if(F.col("actual").isNull()).alias("uncertain"))
+
+
+def cross_validate_scans(
+    spark: SparkSession, folder: str, setting: str = "reference", folds: int = 3
+) -> DataFrame:
+    """Confusion counts of each scan's training patches by an ensemble that saw none of its scan.
+
+    Scans are dealt into ``folds`` folds, or one each when there are fewer.  Each
+    fold is scored by an ensemble trained on the patches of all others.
+    """
+    from voxelspark.plans.volume_jobs import extract_patches
+
+    s = settings(spark, folder, setting)
+    work_root(spark)
+    patches = extract_patches(spark, folder).where("purpose = 'train'").select("centre_id", "scan_id", "pixels", "label").checkpoint()
+    scans = dense_position(patches.select("scan_id").distinct(), [], ["scan_id"], out_col="place")
+    n = scans.count()
+    if n < 2:
+        raise ValueError(f"{n} scans hold complete training patches; at least two are needed to hold one out")
+    folds = min(folds, n)
+    dealt = patches.join(scans.select("scan_id", (F.col("place") % folds).cast("int").alias("fold")), "scan_id").checkpoint()
+    parts = []
+    for fold in range(folds):
+        ens = E.fit_ensemble(dealt.where(F.col("fold") != fold), ["centre_id"], s)
+        scored = E.score(_features(dealt.where(F.col("fold") == fold), s), ens)
+        parts.append(_cells(scored, MODEL_COLUMNS, ("scan_id", "fold")))
+    cells = reduce(DataFrame.union, parts)
+    return P.confusion_counts(cells, ["scan_id", "model", "fold"]).select("scan_id", "model", "fold", "tn", "fp", "fn", "tp")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voxelspark.operators import fibres, sinks
 from voxelspark.operators import patches as PX
 from voxelspark.operators import volume as V
 from voxelspark.operators.volume_table import VolumeTable
@@ -55,6 +56,13 @@ def trace_disagreements(spark: SparkSession, folder: str) -> DataFrame:
     return V.trace_disagreements(trace_marks(spark, folder))
 
 
+def trace_fibres(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Connected fibres of the current trace; the fibre of every voxel is written to ``out``."""
+    out = out or run_folder(spark, "trace_fibres")
+    sinks.write_table(fibres.label_fibres(_trace(spark, folder).where("label = 1")), out)
+    return fibres.measure_fibres(spark.read.parquet(out))
+
+
 def scan_summary(spark: SparkSession, folder: str) -> DataFrame:
     return V.scan_summary(_deliveries(spark, folder), scan_volumes(spark, folder))
 
@@ -191,6 +199,20 @@ FROM trace t JOIN trace_marks m USING (scan_id, x, y, z)
 GROUP BY t.scan_id, t.x, t.y, t.z, t.tracers, t.label, t.last_marked_at
 HAVING SUM(CASE WHEN m.label = 1 THEN 1 ELSE 0 END) > 0 AND SUM(CASE WHEN m.label = 0 THEN 1 ELSE 0 END) > 0"""
 
+TRACE_FIBRES_SQL = _CURRENT_VOXELS.replace("WITH", "WITH RECURSIVE", 1) + """,
+fg AS (SELECT scan_id, z, y, x FROM trace WHERE label = 1),
+reached AS (
+  SELECT scan_id, z, y, x, z AS to_z, y AS to_y, x AS to_x FROM fg
+  UNION
+  SELECT r.scan_id, r.z, r.y, r.x, n.z, n.y, n.x
+  FROM reached r JOIN fg n ON n.scan_id = r.scan_id
+    AND abs(n.z - r.to_z) <= 1 AND abs(n.y - r.to_y) <= 1 AND abs(n.x - r.to_x) <= 1
+),
+named AS (SELECT scan_id, z, y, x, min((to_z, to_y, to_x)) AS first FROM reached GROUP BY ALL)
+SELECT scan_id, first[3] AS first_x, first[2] AS first_y, first[1] AS first_z, max(z) AS last_z,
+       min(x) AS min_x, max(x) AS max_x, min(y) AS min_y, max(y) AS max_y, COUNT(*) AS voxels
+FROM named GROUP BY scan_id, first"""
+
 SCAN_SUMMARY_SQL = _CURRENT_VOXELS + """,
 raw AS (SELECT scan_id, min(acquired_at) AS first_acquired, max(received_at) AS last_received
         FROM scan_voxels GROUP BY scan_id),
