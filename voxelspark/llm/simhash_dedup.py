@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from voxelspark.llm import text_arrays as T
 from voxelspark.llm.xxh64 import span_digests
+from voxelspark.operators.graph import components, least_reached
 from voxelspark.session import ship_package, work_root
 
 BLOCKS = 8
@@ -135,19 +136,6 @@ def tree_links(points: np.ndarray, roots: np.ndarray, child: np.ndarray, radius:
                 stack.append(np.stack([query[valid][below >= 0], below[below >= 0]]))
 
 
-def forest(n: int, links: np.ndarray) -> np.ndarray:
-    """The least point that each of ``n`` points reaches over the links."""
-    root = np.arange(n)
-    while True:
-        a, b = root[links[0]], root[links[1]]
-        apart = a != b
-        if not apart.any():
-            return root
-        np.minimum.at(root, np.maximum(a, b)[apart], np.minimum(a, b)[apart])
-        while (jumped := root[root] != root).any():
-            root[jumped] = root[root[jumped]]
-
-
 def _new_shards(keys: np.ndarray) -> np.ndarray:
     new = np.ones(keys.shape[1], bool)
     new[1:] = (keys[:, 1:] != keys[:, :-1]).any(axis=0)
@@ -168,7 +156,7 @@ def link_shards(keys: np.ndarray, points: np.ndarray, radius: int) -> tuple[np.n
     shard = np.cumsum(new) - 1
     child = build_trees(shard, points, (64 // BLOCKS) * radius)
     found = list(tree_links(points, np.flatnonzero(new)[shard], child, radius))
-    top = forest(len(points), np.concatenate(found, axis=1))
+    top = least_reached(len(points), np.concatenate(found, axis=1))
     linked = top != np.arange(len(points))
     return points[linked], points[top[linked]]
 
@@ -204,37 +192,6 @@ def fingerprint_links(distinct: DataFrame, radius: int) -> DataFrame:
     )
 
 
-def components(links: DataFrame) -> DataFrame:
-    """``node, component``: the least node that each linked node reaches.
-
-    Alternates large-star and small-star steps until every node hangs from the
-    least one of its component.  A step groups by node with partial minima and
-    joins these back, so a node with very many links needs no task of its own;
-    every step is checkpointed.
-    """
-    def star(edges: DataFrame, large: bool) -> DataFrame:
-        both = edges.union(edges.select("b", "a")) if large else edges
-        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
-        beyond = F.col("b") > F.col("a") if large else F.lit(True)
-        moved = both.join(least, "a").where(beyond).select(F.col("b").alias("a"), F.col("least").alias("b"))
-        if not large:
-            moved = moved.union(least.select("a", F.col("least").alias("b")))
-        return moved.where("a <> b").distinct()
-
-    def ordered(edges: DataFrame) -> DataFrame:
-        return edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
-
-    def state(edges: DataFrame) -> tuple:
-        return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-
-    edges = ordered(links).checkpoint()
-    before, now = None, state(edges)
-    while now != before:
-        edges = ordered(star(ordered(star(edges, large=True)), large=False)).checkpoint()
-        before, now = now, state(edges)
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-
-
 def near_duplicates(
     docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
     shingle_words: int = 3, max_distance: int = 2,
