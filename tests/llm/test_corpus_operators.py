@@ -154,6 +154,25 @@ def test_benchmark_items_are_found_also_with_edits(spark):
     assert {r.doc_id for r in kept.collect()} == set(range(len(texts) + len(odd_texts()))) - {d for d, _ in planted}
 
 
+@pytest.mark.parametrize("length", [5, 8, 13, 24, 48, 100])
+def test_copies_are_always_found_and_edited_ones_nearly_always(length):
+    import pyarrow as pa
+
+    random = np.random.default_rng(length)
+    words = lambda n: [f"w{i}" for i in random.integers(0, 20_000, n)]
+    items = [words(length) for _ in range(200)]
+    index = decontamination.index_items(list(range(200)), [" ".join(i) for i in items])
+    for edits, least in ((0, 200), (length // 10, 180)):
+        texts = []
+        for item in items:
+            changed = list(item)
+            for place in random.choice(length, edits, replace=False):
+                changed[place] = "changed"
+            texts.append(" ".join(words(random.integers(0, 30)) + changed + words(20)))
+        found = decontamination.find_items(pa.array(texts), index, 0.2)
+        assert sum(n in [f[0] for f in row] for n, row in enumerate(found)) >= least
+
+
 def test_best_alignment_is_the_edit_distance():
     random = np.random.default_rng(8)
     for _ in range(60):

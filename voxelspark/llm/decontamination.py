@@ -33,10 +33,10 @@ from voxelspark.session import ship_package
 INSIDE = T.byte_table(re.sub(rb"[^0-9A-Za-z\x80-\xff]", b"", bytes(range(256))))
 
 #: Size classes: least words of an item, words of its window, words between starts in a
-#: document.  A window and the starts before the next one fit in the least item.
-SIZES = ((48, 32, 16), (24, 16, 8), (13, 10, 4), (5, 5, 1))
+#: document.  From 13 words on, two or more windows that begin at such a start fit in every item.
+SIZES = ((48, 20, 8), (24, 12, 5), (13, 8, 3), (5, 5, 1))
 #: Keys of a window, and steps sampled for a key.
-SAMPLES, SAMPLED = 6, 7
+SAMPLES, SAMPLED = 6, 6
 #: Bytes of benchmark text that are sent to the executors at once.
 PART_BYTES = 16 << 20
 
@@ -56,27 +56,27 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return hashes, words + rows
 
 
-def walk_keys(words: np.ndarray, start: np.ndarray, window: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each sample, the keys of the walks from ``start`` and the last place read.
+def walk_keys(words: np.ndarray, start: np.ndarray, window: int) -> np.ndarray:
+    """For each sample, the keys of the walks over the windows that begin at ``start``.
 
-    A walk stops at the 0 behind its row, whose bits never move it on.
+    A walk stays on the last word of its window, and on the 0 behind its row, whose bits
+    never move it on.  An item that is copied word for word so always has the same keys.
     """
     random = np.random.default_rng(window)
     steps = window + window // 2
     samples = [np.sort(random.choice(steps, min(SAMPLED, steps), replace=False)) for _ in range(SAMPLES)]
     factors = random.integers(0, 1 << 63, steps, np.uint64) * np.uint64(2) + np.uint64(1)
     keys = np.zeros((SAMPLES, len(start)), np.uint64)
-    at, reached = start.copy(), [start] * SAMPLES
+    at, last = start.copy(), start + window - 1
     for step in range(max(s[-1] for s in samples) + 1):
         turned = words.take(at) * factors[step]
         for k, sample in enumerate(samples):
             if step in sample:
                 keys[k] ^= turned
                 keys[k] *= factors[0]
-                if step == sample[-1]:
-                    reached[k] = at.copy()
         at += (turned >> np.uint64(63)).view(np.int64)
-    return zip(keys, reached, strict=True)
+        np.minimum(at, last, out=at)
+    return keys
 
 
 class Keys:
@@ -120,9 +120,7 @@ def index_items(ids: list[int], texts: list[str]) -> Items:
         if len(item):
             shift = np.arange(room.sum()) - np.repeat(np.cumsum(room) - room, room)
             item = np.repeat(item, room)
-            found = walk_keys(words, bounds[item] + shift, window)
-            own = [(key, reached < bounds[item + 1] - 1) for key, reached in found]  # not past the item
-            keys[window, stride] = [Keys(key[o], item[o], shift[o]) for key, o in own]
+            keys[window, stride] = [Keys(key, item, shift) for key in walk_keys(words, bounds[item] + shift, window)]
     return Items(np.array(ids, np.int64), words, bounds, keys)
 
 
@@ -154,7 +152,7 @@ def find_items(texts: pa.Array, items: Items, max_edits: float) -> Iterator[list
             starts = -(-size // stride)
             row = np.repeat(np.arange(len(size)), starts)
             start = (np.arange(len(row)) - np.repeat(np.cumsum(starts) - starts, starts)) * stride + bounds[row]
-            for own, (found, _) in zip(keys, walk_keys(words, start, window), strict=True):
+            for own, found in zip(keys, walk_keys(words, start, window), strict=True):
                 place, item, shift = own.pairs(found)
                 pairs.append(np.stack([row[place], item, start[place] - shift]))
         out: list[dict[int, tuple[int, int, int, int]]] = [{} for _ in size]
