@@ -23,8 +23,11 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents without the lines that ten or more of them share."""
-    cut = line_dedup.drop_shared_lines(docs, min_documents=10)
+    """All documents; of a line that ten or more of them share, only the first occurrence stays.
+
+    A text with many copies so stays whole in the first of them.
+    """
+    cut = line_dedup.drop_shared_lines(docs, min_documents=10, keep_first=True)
     text = cut.select(F.col("doc").withField("text", F.col("kept_text")).alias("doc")).select("doc.*")
     return text.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else text
 

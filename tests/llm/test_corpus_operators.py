@@ -12,6 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from voxelspark.llm import (
     byte_bpe, chat_format, decontamination, line_dedup, pii_surrogates, quality_rules, sharding, simhash_dedup,
     substring_dedup, text_arrays, toxicity, xxh64,
@@ -79,6 +80,21 @@ def test_lines_of_rows_that_share_an_id_stay_apart(spark):
     assert got.count() == 10
 
 
+def test_first_lines_stay_in_all_rows_that_are_equal(spark):
+    docs = documents(spark, ["a\nb\na"] * 12, ids=[0, 0, 0, *range(1, 10)])
+    got = line_dedup.drop_shared_lines(docs, min_documents=10, keep_first=True).select("doc.doc_id", "kept_text").collect()
+    assert [r.kept_text for r in sorted(got)] == ["a\nb"] * 3 + [""] * 9
+
+
+def test_pipeline_keeps_one_whole_text_of_many_copies(spark):
+    groups = ["\n".join(prose(100 * g + line, 12) for line in range(6)) for g in range(4)]
+    texts = groups * 12 + [prose(i + 5000, 60) for i in range(5)]
+    docs = documents(spark, texts).repartition(5)
+    for stage in (corpus_pipeline.remove_shared_lines, corpus_pipeline.keep_one_of_each):
+        docs = stage(spark, docs, "")
+    assert sorted(r.text for r in docs.collect() if r.text) == sorted(set(texts))
+
+
 def expected_components(points, ids, radius):
     parent = list(range(len(points)))
 

@@ -129,16 +129,19 @@ def shared_lines(lines: DataFrame, min_documents: int, keep_first: bool) -> Data
     def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
         key, doc, count, waiting = None, None, 0, []
+        first_doc, first_position = np.zeros((2, 1), np.int64)
         for batch in batches:
             if not batch.num_rows:
                 continue
             new_key, new_doc, run = _runs(batch, key, doc)
-            high, low, docs = _columns(batch, "high", "low", "doc_key")
+            high, low, docs, positions = _columns(batch, "high", "low", "doc_key", "position")
             counts = np.bincount(run, weights=new_doc, minlength=run[-1] + 1).astype(np.int64)
             counts[0] += count
             drop = np.ones(len(run), bool)
-            if keep_first:
-                drop = ~new_key
+            if keep_first:  # equal rows are one document, so the first line is there once for each of them
+                first_doc = np.append(first_doc[-1], docs[new_key])
+                first_position = np.append(first_position[-1], positions[new_key])
+                drop = (docs != first_doc[run]) | (positions != first_position[run])
             for row in {0, len(run) - 1}:
                 if known := ends.get((int(high[row]), int(low[row]))):
                     counts[run[row]] = known[0]
