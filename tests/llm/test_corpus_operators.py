@@ -320,6 +320,14 @@ def test_surrogates_are_distinct_keep_format_and_leave_other_text(spark):
     assert len(set(phones)) == 89 and not set(phones) & set(texts)
 
 
+def test_hexadecimal_tokens_keep_their_case(spark):
+    # the tokens are made up
+    texts = ["TOKEN = \"0A1B2C3D4E5F60718293A4B5C6D7E8F9\"!!", "key 0a1B2c3D4e5F60718293a4B5c6D7e8F9."]
+    upper, mixed = (r.text for r in sorted(pii_surrogates.replace_entities(documents(spark, texts), "key").collect()))
+    assert re.fullmatch(r'TOKEN = "(\d[A-F]){6}\d{8}([A-F]\d){6}"!!', upper) and upper != texts[0]
+    assert re.fullmatch(r"key (\d[a-f]\d[A-F]){3}\d{8}([a-f]\d[A-F]\d){3}\.", mixed) and mixed != texts[1]
+
+
 def test_toxic_words_are_learned_and_misspellings_too(spark):
     # labels and insults are made up
     texts = [prose(i, 60) + (" you blockhead " if i % 3 == 0 else " ") + prose(i + 900, 60) for i in range(600)]

@@ -30,7 +30,7 @@ GIVEN_NAMES = {
 #: Patterns by kind, tried in this order.  None can match inside a longer run of its own characters.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
-    "token": r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,128}|(?:sk|pk|ghp|AKIA)[-_]?[0-9A-Za-z]{16,64})(?![0-9A-Za-z])",
+    "token": r"(?<![0-9A-Za-z])(?:[0-9A-Fa-f]{32,128}|(?:sk|pk|ghp|AKIA)[-_]?[0-9A-Za-z]{16,64})(?![0-9A-Za-z])",
     "card": r"(?<![0-9.-])[0-9]{4}(?:[ -]?[0-9]{4}){3}(?![0-9]|[.-][0-9])",
     "phone": r"(?<![0-9])\+[0-9]{1,3}[ -]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[ -]?[0-9]{2,4}){2,4}(?![0-9])",
     "network": r"(?<![0-9.])(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])){3}(?![0-9]|\.[0-9])",
@@ -99,7 +99,7 @@ def _surrogate(entity: Column, kind: Column, key: Column) -> Column:
         name = F.when(given.isin(names), chosen).otherwise(name)
     return (
         F.when(kind == "email", mail).when(kind == "network", network).when(kind == "card", card)
-        .when(kind == "token", _letters(entity, key, entity.rlike("^[0-9a-f]+$")))
+        .when(kind == "token", _letters(entity, key, entity.rlike("^[0-9A-Fa-f]+$")))
         .when(kind == "name", F.concat(name, F.lit(" "), _letters(family, key, F.lit(False)))).otherwise(like))
 
 
