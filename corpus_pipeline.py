@@ -33,10 +33,18 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the least id of each group of near duplicates."""
-    found = simhash_dedup.near_duplicates(docs, shingle_words=3, max_distance=2)
-    first = found.where("doc = component").select(F.col("doc").alias("doc_id"))
-    return docs.join(first, "doc_id", "left_semi")
+    """One row of each group of near duplicates: the document with the least id.
+
+    A row without an id stays only where no other row of its group has one.  Of rows that
+    share the least id, one with the least text hash stays; rows that are equal in both are
+    repeats, and any one of them is taken.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("hash"))
+    rows = docs.select(F.struct("*").alias("row"), key.alias("key"))
+    found = simhash_dedup.near_duplicates(
+        rows.select("key", "row.text"), id_col="key", shingle_words=3, max_distance=2)
+    first = found.where("doc = component").select(F.col("doc").alias("key"))
+    return rows.join(first, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -95,6 +95,15 @@ def test_pipeline_keeps_one_whole_text_of_many_copies(spark):
     assert sorted(r.text for r in docs.collect() if r.text) == sorted(set(texts))
 
 
+def test_pipeline_keeps_one_row_of_each_group_also_without_ids(spark):
+    a, b, c, d, e = (prose(i + 6000, 60) for i in range(5))
+    rows = [(None, a), (None, b), (None, b), (1, c), (1, c), (None, c), (2, c), (3, d), (3, e), (4, e)]
+    docs = documents(spark, [t for _, t in rows], ids=[i for i, _ in rows]).repartition(4)
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted([(0, a), (0, b), (1, c), (3, d), (3, e)])
+
+
 def expected_components(points, ids, radius):
     parent = list(range(len(points)))
 
