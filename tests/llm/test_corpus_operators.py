@@ -309,6 +309,13 @@ def test_passages_that_documents_share(spark):
     assert found[0].passages[0].later == 0 and found[7].passages[0].later == found[7].passages[0].size
 
 
+def test_passages_are_found_beside_rows_without_an_id(spark):
+    passage = prose(999, 60)
+    docs = documents(spark, [f"{prose(i + 4000, 40)} {passage}" for i in range(3)], ids=[None, 1, 2])
+    found = {r.doc: r.passages for r in substring_dedup.repeated_passages(docs).collect()}
+    assert set(found) == {1, 2} and found[1][0].later == 0 and found[2][0].later == found[2][0].size
+
+
 def test_surrogates_are_distinct_keep_format_and_leave_other_text(spark):
     # all entities are made up
     held = ["write anna.b+1@mail.example.com or call +1 (068) 555-2748.", "from 10.1.2.33, card 4845168114407329!",

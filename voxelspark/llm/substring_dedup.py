@@ -113,7 +113,7 @@ def repeated_passages(
         for chunks in batches:
             yield join_chunks(chunks, passage_bytes)
 
-    chunks = corpus_chunks(docs, id_col, text_col)
+    chunks = corpus_chunks(docs.where(F.col(id_col).isNotNull()), id_col, text_col)
     place = F.struct("doc", "start")
     repeated = chunks.groupBy("digest").agg(F.min(place).alias("first"), F.max("doc").alias("last"))
     repeated = repeated.where("first.doc <> last").select("digest", "first")
