@@ -47,8 +47,8 @@ def prediction_grid(outputs: DataFrame) -> DataFrame:
         for m in MODELS
     ]
     grid = outputs.groupBy("run_id", "row_no").agg(*labels, *aggs)
-    # The row's label: the first model (RF1, BT1, BT2) that states one.
-    return grid.withColumn("label", F.coalesce(*[F.col(f"{m.lower()}_label") for m in MODELS]))
+    # An aligned row and its vote have the label that RF1's row states, null included.
+    return grid.withColumn("label", F.col("rf1_label"))
 
 
 def _all_present() -> Column:
