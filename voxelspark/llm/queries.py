@@ -5,6 +5,7 @@ Each function takes a Spark session and the folder, and reads whole tables.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +17,15 @@ from voxelspark.llm import (
     line_dedup,
     pii_surrogates,
     quality_rules,
+    repeated_strings,
     sharding,
     simhash_dedup,
+    source_divergence,
     substring_dedup,
     toxicity,
+    vector_codes,
 )
+from voxelspark.session import run_folder
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -105,3 +110,27 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         F.col("doc").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         F.col("component").alias("component_id"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Codes of eight bytes for all vectors, with the error of each and of all under its label."""
+    vectors, out = table(spark, folder, "embeddings"), f"{run_folder(spark, 'vector_codes')}/codes"
+    books = vector_codes.learn_codebooks(vectors, parts=8, entries=16, rounds=6, scale=4096)
+    digest = hashlib.sha256(",".join(map(str, books.entries.ravel().tolist())).encode()).hexdigest()
+    hex_codes = F.concat_ws("", F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))))
+    vector_codes.encode(vectors, books).select("row.vec_id", "row.label", hex_codes.alias("code"), "error").write.parquet(out)
+    codes = spark.read.parquet(out)
+    by_label = codes.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What sets every source of the documents apart from the others in its language."""
+    return source_divergence.audit_sources(table(spark, folder, "documents"), min_documents=3, top_terms=200)
+
+
+def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without strings of 200 bytes that also start anywhere else."""
+    cut = repeated_strings.remove_repeated_strings(table(spark, folder, "documents"), length=200, keep_first=False)
+    return cut.select("doc.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
