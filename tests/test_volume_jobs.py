@@ -6,9 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
-from voxelspark.functions.features import thresholded
 from voxelspark.operators import fibres, volume
-from voxelspark.operators.patches import volume_patches
 from voxelspark.plans import volume_jobs as J
 
 CASES = [
@@ -36,19 +34,6 @@ def test_matches_reference_sql(spark, request, which, name, job, sql):
     assert_same(job(spark, folder), folder, sql)
 
 
-def test_volume_patches_through_the_threshold(spark):
-    cell = F.col("id") % 50
-    value = F.when(cell == 7, None).when(cell == 8, float("nan")).otherwise(cell.cast("double"))
-    current = spark.range(22 * 21 * 7).select(
-        F.lit(1).cast("long").alias("scan_id"), (F.col("id") % 22).cast("int").alias("x"),
-        (F.floor(F.col("id") / 22) % 21).cast("int").alias("y"), F.floor(F.col("id") / 462).cast("int").alias("z"),
-        value.alias("intensity"))
-    got = volume_patches(current, threshold=20.0).select("x", "pixels").orderBy("x").collect()
-    want = volume_patches(current).select("x", thresholded(F.col("pixels"), 20.0).alias("pixels")).orderBy("x").collect()
-    assert [r.x for r in got] == [10, 11]
-    assert got == want
-
-
 def test_fibres_run_through_many_cubes(spark):
     # a made-up spiral from below zero through several cubes, one voxel apart from it, and the same place in another scan
     spiral = [(1, i - 70, (i * 3 // 4) % 200 - 20, i // 2) for i in range(260)]

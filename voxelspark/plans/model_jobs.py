@@ -20,6 +20,7 @@ from voxelspark.operators import predictions as P
 from voxelspark.operators import sampling, sinks
 from voxelspark.operators.augment import augment_foreground
 from voxelspark.operators.ordering import dense_position
+from voxelspark.operators.volume_map import MAP_COLUMNS, score_volume
 from voxelspark.session import latest_complete_version, next_version, run_folder, work_root, write_new_text
 from voxelspark.sources import patch_lines as PL
 from voxelspark.sources.tables import ensemble_settings, patch_lines, spread
@@ -394,20 +395,16 @@ def classify_volume(
 ) -> DataFrame:
     """Foreground map: every voxel with a full neighbourhood, scored by the
     saved ensemble; written partitioned by scan."""
-    from voxelspark.operators.patches import volume_patches
     from voxelspark.plans.volume_jobs import current_volume
 
     ens = _fitted(spark, folder, setting, ensemble_root)
     current = current_volume(spark, folder)
     if scan_ids is not None:
         current = current.where(F.col("scan_id").isin(*scan_ids))
-    patches = volume_patches(current, threshold=ens.settings.threshold).select("scan_id", "x", "y", "z", "pixels")
-    scored = E.score(E.with_features(patches, None, width=ens.settings.width), ens).select(
-        "scan_id", "x", "y", "z", "rf1", "bt1", "bt2", "vote"
-    )
+    scored = score_volume(current, ens).select(*MAP_COLUMNS)
     out = out or run_folder(spark, "foreground_map")
     sinks.write_partitioned(scored, out, "scan_id")
-    return spark.read.parquet(out).select("scan_id", "x", "y", "z", "rf1", "bt1", "bt2", "vote")
+    return spark.read.schema(scored.schema).parquet(out).select(*MAP_COLUMNS)
 
 
 def evaluate_volume_map(

@@ -27,7 +27,9 @@ from pyspark.sql.streaming import StreamingQuery
 from voxelspark.operators import ensemble as E
 from voxelspark.operators import predictions as P
 from voxelspark.operators import volume as V
+from voxelspark.operators.patches import TILE, halo_voxels, tile_of
 from voxelspark.operators.versioned_table import VersionedTable, part_name
+from voxelspark.operators.volume_map import MAP_COLUMNS, score_volume
 from voxelspark.operators.volume_table import BY_SLICE, VolumeTable, slice_block
 from voxelspark.session import read_text
 from voxelspark.sources import patch_lines as PL
@@ -120,6 +122,43 @@ def upsert_voxels(deliveries: DataFrame, table_path: str, checkpoint: str) -> Vo
     return table
 
 
+def map_volume(deliveries: DataFrame, ensemble_root: str, root: str, checkpoint: str) -> VersionedTable:
+    """Keep the foreground map of scans up to date while their voxels arrive.
+
+    A voxel enters the map once its whole neighbourhood is there, and is scored again when
+    a later delivery reaches it.  Each micro-batch is merged into a volume table first.
+    Then only the tiles whose core or halo holds one of its voxels are scored anew,
+    from the volume as it is now, and take the place of their earlier rows.  So the map
+    does not depend on how the deliveries are batched, and a batch that comes twice, or again
+    after a crash between the two tables, changes nothing.
+    """
+    spark = deliveries.sparkSession
+    ens = E.load_ensemble(spark, ensemble_root)
+    volume = VolumeTable(spark, f"{root}/volume")
+    found = VersionedTable(
+        spark, f"{root}/map", MAP_COLUMNS, merge=lambda df: df, part=slice_block(), range_keys=BY_SLICE)
+
+    def step(batch: DataFrame, number: int, stream: str) -> None:
+        batch = batch.persist()
+        tiles = halo_voxels(batch.withColumn("intensity", F.lit(None))).select(*TILE).distinct().persist()
+        try:
+            volume.upsert(batch, number, stream)
+            # A tile is as deep as a block of slices; its halo lies in the blocks before and after.
+            near = tiles.select("scan_id", F.explode(F.sequence(F.col("_tz") - 1, F.col("_tz") + 1)).alias("_tz")).distinct()
+            blocks = lambda df: [r[0] for r in df.select(part_name(F.col("scan_id"), F.col("_tz"))).distinct().collect()]
+            rows, touched = score_volume(volume.read(blocks(near)), ens, tiles).select(*MAP_COLUMNS), blocks(tiles)
+            if number > 0:
+                earlier = found.read(touched).withColumns(tile_of())
+                rows = rows.unionByName(earlier.join(tiles, TILE, "left_anti").select(*MAP_COLUMNS))
+            found.replace(rows, number, stream, touched)
+        finally:
+            tiles.unpersist()
+            batch.unpersist()
+
+    _run_batches(deliveries, step, checkpoint)
+    return found
+
+
 SLICE_PARTIAL_COLUMNS = ["scan_id", "z", "x", "y", "on_time_rows", "late_rows", "last_acquired"]
 SLICE_COUNT_COLUMNS = ["scan_id", "z", "on_time_positions", "on_time_rows", "late_rows"]
 
