@@ -106,7 +106,7 @@ def trace_zone(trace: DataFrame, reach: int = 2) -> DataFrame:
     return both.groupBy(*VOXEL).agg(F.max("traced").alias("traced"))
 
 
-def _valid_intensity(v: Column) -> Column:
+def valid_intensity(v: Column) -> Column:
     return v.isNotNull() & ~F.isnan(v) & (v >= 0) & (v <= 255)
 
 
@@ -131,7 +131,7 @@ def scan_summary(deliveries: DataFrame, volumes: DataFrame) -> DataFrame:
         F.sum(v.isNull().cast("long")).alias("nulls"),
         F.sum((v.isNotNull() & F.isnan(v)).cast("long")).alias("nans"),
         F.sum((v.isNotNull() & ~F.isnan(v) & ((v < 0) | (v > 255))).cast("long")).alias("out_of_range"),
-        F.avg(F.when(_valid_intensity(v), v)).alias("mean_intensity"),
+        F.avg(F.when(valid_intensity(v), v)).alias("mean_intensity"),
         F.min("_first").alias("first_acquired"),
         F.max("_last").alias("last_received"),
     )
@@ -210,7 +210,7 @@ def late_slices(deliveries: DataFrame, max_delay_s: int = 3600) -> DataFrame:
 def intensity_histogram(current: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Sixteen bins of width 16 over 0-255; null, NaN and out-of-range go to bin -1."""
     v = F.col("intensity")
-    bin_ = F.when(_valid_intensity(v), F.least(F.floor(v / 16), F.lit(15))).otherwise(-1).cast("int")
+    bin_ = F.when(valid_intensity(v), F.least(F.floor(v / 16), F.lit(15))).otherwise(-1).cast("int")
     above = (v.isNotNull() & ~F.isnan(v) & (v > threshold)).cast("long")
     return current.groupBy("scan_id", bin_.alias("bin")).agg(
         F.count(F.lit(1)).alias("n"), F.sum(above).alias("above_threshold")
@@ -226,7 +226,7 @@ def intensity_quantiles(current: DataFrame, accuracy: int = 10_000) -> DataFrame
     """
     v = F.col("intensity")
     q = F.percentile_approx(v, [0.5, 0.9, 0.99, 0.999], accuracy)
-    agg = current.where(_valid_intensity(v)).groupBy("scan_id").agg(
+    agg = current.where(valid_intensity(v)).groupBy("scan_id").agg(
         F.count(F.lit(1)).alias("n"), q.alias("_q")
     )
     return agg.select(
@@ -269,7 +269,7 @@ def project(current: DataFrame, trace: DataFrame) -> DataFrame:
     """The brightest valid voxel over all slices at each x and y, and whether the
     trace passes there."""
     v, column = F.col("intensity"), ["scan_id", "x", "y"]
-    brightest = F.max(F.when(_valid_intensity(v), F.struct(v.alias("v"), (-F.col("z")).alias("up"))))
+    brightest = F.max(F.when(valid_intensity(v), F.struct(v.alias("v"), (-F.col("z")).alias("up"))))
     flat = current.groupBy(*column).agg(brightest.alias("_b"))
     traced = trace.where("label = 1").select(*column).distinct().withColumn("_t", F.lit(True))
     return flat.join(traced, column, "left").select(

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voxelspark.operators import fibres, sinks
+from voxelspark.operators import cleaning, fibres, sinks
 from voxelspark.operators import patches as PX
 from voxelspark.operators import volume as V
 from voxelspark.operators.volume_table import VolumeTable
@@ -63,6 +63,13 @@ def trace_fibres(spark: SparkSession, folder: str, out: str | None = None) -> Da
     return fibres.measure_fibres(spark.read.parquet(out))
 
 
+def clean_volumes(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """All scans with even brightness and without specks, written by scan to ``out``."""
+    out, clean = out or run_folder(spark, "clean_volumes"), cleaning.clean_volume(current_volume(spark, folder))
+    sinks.write_partitioned(clean, out, "scan_id")
+    return spark.read.schema(clean.schema).parquet(out).select(*clean.columns)
+
+
 def scan_summary(spark: SparkSession, folder: str) -> DataFrame:
     return V.scan_summary(_deliveries(spark, folder), scan_volumes(spark, folder))
 
