@@ -22,8 +22,3 @@ def int_array(values: Iterable[int]) -> Column:
     if not text:
         return F.array().cast("array<int>")
     return F.split(F.lit(text), ",").cast("array<int>")
-
-
-def int_arrays(rows: Iterable[Iterable[int]]) -> Column:
-    """``array<array<int>>`` constant, one call per inner array."""
-    return F.array(*[int_array(r) for r in rows])

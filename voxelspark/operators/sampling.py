@@ -72,11 +72,19 @@ def rebalance(
     return df.where((F.col(label_col) == 1) | (uniform(seed, keys) < F.lit(f)))
 
 
-def sample_by_label(
-    df: DataFrame, keys: Sequence[str], fraction: float, seed: int, label_col: str = "label"
+def draw_weighted(
+    df: DataFrame, groups: Sequence[str], keys: Sequence[str], weight: Column, n: int, seed: int
 ) -> DataFrame:
-    """Every label-1 row and a ``fraction`` of the others."""
-    return rebalance(df, keys, fraction, seed, label_col)
+    """``n`` rows of each group (all when it has fewer), drawn one after another without
+    replacement, each with a chance in proportion to its weight.
+
+    Every row waits for a random time that is shorter the larger its weight, and the first
+    ones are taken.  Tasks hand on their own first ``n`` of a group only.
+    """
+    wait = -F.log(1 - uniform(seed, keys)) / weight
+    first = Window.partitionBy(*groups).orderBy("_wait", *keys)
+    return df.withColumn("_wait", wait).withColumn("_place", F.row_number().over(first)).where(
+        F.col("_place") <= n).drop("_wait", "_place")
 
 
 def filter_class(df: DataFrame, k: int, label_col: str = "label") -> DataFrame:

@@ -357,26 +357,12 @@ def evaluate_settings(spark: SparkSession, folder: str) -> DataFrame:
 # ----------------------------------------------------------------- volumes
 
 
-def volume_train_and_evaluate(
-    spark: SparkSession, folder: str, setting: str = "reference", out_root: str | None = None
-) -> DataFrame:
-    """Extract labelled patches once, train the ensemble on train centres,
-    score and vote on test centres, and write the ensemble and metrics."""
-    from voxelspark.plans.volume_jobs import extract_patches
-
-    s = settings(spark, folder, setting)
-    out = out_root or run_folder(spark, "volume_train_and_evaluate")
-    patches = (
-        extract_patches(spark, folder)
-        .where(F.col("purpose").isin("train", "test"))
-        .select("centre_id", "purpose", "pixels", "label")
-        .checkpoint(eager=True)
-    )
-    train = patches.where(F.col("purpose") == "train").select("centre_id", "pixels", "label")
-    test = patches.where(F.col("purpose") == "test").select("centre_id", "pixels", "label")
-    ens = E.fit_ensemble(train, ["centre_id"], s)
+def _fit_on_patches(spark: SparkSession, patches: DataFrame, s: E.EnsembleSettings, out: str) -> DataFrame:
+    """Train on the ``train`` patches, score and vote on the ``test`` ones, and write the ensemble and metrics."""
+    rows = {part: patches.where(F.col("purpose") == part).select("centre_id", "pixels", "label") for part in ("train", "test")}
+    ens = E.fit_ensemble(rows["train"], ["centre_id"], s)
     E.save_ensemble(ens, f"{out}/ensemble")
-    scored = E.score(_features(test, s), ens).select("centre_id", "label", "rf1", "bt1", "bt2", "vote")
+    scored = E.score(_features(rows["test"], s), ens).select("centre_id", "label", "rf1", "bt1", "bt2", "vote")
     metrics = model_metrics(scored)
     sinks.write_table(metrics.coalesce(1), f"{out}/metrics")
     sinks.write_table(metrics.coalesce(1), f"{out}/confusion", "csv")
@@ -385,6 +371,61 @@ def volume_train_and_evaluate(
     return spark.read.parquet(f"{out}/metrics").select("model", "tn", "fp", "fn", "tp", "accuracy")
 
 
+def _centre_patches(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """The patches of all train and test centres, written to ``out`` once."""
+    from voxelspark.plans.volume_jobs import extract_patches
+
+    patches = extract_patches(spark, folder).where(F.col("purpose").isin("train", "test"))
+    sinks.write_table(patches, out)
+    return spark.read.schema(patches.schema).parquet(out)
+
+
+def volume_train_and_evaluate(
+    spark: SparkSession, folder: str, setting: str = "reference", out_root: str | None = None
+) -> DataFrame:
+    """Extract labelled patches once, train the ensemble on train centres,
+    score and vote on test centres, and write the ensemble and metrics."""
+    s = settings(spark, folder, setting)
+    out = out_root or run_folder(spark, "volume_train_and_evaluate")
+    return _fit_on_patches(spark, _centre_patches(spark, folder, f"{out}/patches"), s, out)
+
+
+def retrain_on_hard_background(
+    spark: SparkSession, folder: str, setting: str = "reference", per_scan: int = 100, out: str | None = None
+) -> DataFrame:
+    """Train twice, the second time with background voxels that the first forest finds hard.
+
+    From each scan with training patches, ``per_scan`` untraced voxels are drawn that are
+    neither near the trace nor a patch centre.  The more trees take a voxel for
+    foreground, the likelier it is drawn.  Both ensembles, their metrics and the drawn voxels
+    are written under ``out``; the same tables give the same voxels.
+    """
+    from voxelspark.operators import volume as V
+    from voxelspark.operators.patches import extract_patches, near_centres
+    from voxelspark.plans.volume_jobs import current_trace, current_volume
+    from voxelspark.sources.tables import patch_centres, scan_voxels
+
+    s = settings(spark, folder, setting)
+    out = out or run_folder(spark, "hard_background")
+    patches = _centre_patches(spark, folder, f"{out}/patches")
+    rounds = [_fit_on_patches(spark, patches, s, f"{out}/round-0")]
+
+    ens = E.load_ensemble(spark, f"{out}/round-0/ensemble")
+    scans = patches.where("purpose = 'train'").select("scan_id").distinct()
+    scored = score_volume(current_volume(spark, folder).join(scans, "scan_id", "left_semi"), ens)
+    for known in (V.trace_zone(current_trace(spark, folder)), patch_centres(spark, folder)):
+        scored = scored.join(known.select(*V.VOXEL), V.VOXEL, "left_anti")
+    drawn = sampling.draw_weighted(scored.select(*V.VOXEL, "trees_for_1"), ["scan_id"], V.VOXEL, 1 + F.col("trees_for_1"), per_scan, s.split_seed)
+    sinks.write_table(drawn, f"{out}/drawn")
+    centres = spark.read.schema(drawn.schema).parquet(f"{out}/drawn").select(
+        (-1 - F.shiftrightunsigned(F.xxhash64(*V.VOXEL), 1)).alias("centre_id"), *V.VOXEL, F.lit("train").alias("purpose"), F.lit(0).alias("label"))
+    hard = extract_patches(V.merge_voxels(near_centres(scan_voxels(spark, folder), centres)), centres)
+    sinks.write_table(hard, f"{out}/hard")
+    both = patches.unionByName(spark.read.schema(hard.schema).parquet(f"{out}/hard"))
+    rounds.append(_fit_on_patches(spark, both, s, f"{out}/round-1"))
+    return reduce(DataFrame.union, [r.select(F.lit(n).alias("round"), "model", "tn", "fp", "fn", "tp") for n, r in enumerate(rounds)])
+
+
 def classify_volume(
     spark: SparkSession,
     folder: str,
