@@ -203,16 +203,9 @@ def train_and_evaluate(
     lines, and write models, predictions, keyed votes, accuracy and
     confusion tables as the next version under ``out_root``."""
     s = settings(spark, folder, setting)
-    lines = _lines(spark, folder)
-    bad = PL.invalid_counts(lines.where(PL.in_folders(F.col("file"), PL.LABELLED_FOLDERS)))
-    if bad:
-        LOG.warning("train_and_evaluate: dropped invalid lines %s", bad)
     root = out_root or job_root(spark, "train_and_evaluate", folder, setting)
     version = f"{root}/v{next_version(spark, root):05d}"
-    # Lines are parsed once here; training, row ids and scoring read the result.
-    parsed = _parsed(spark, folder)
-    sinks.write_partitioned(parsed, f"{version}/patches", "folder")
-    patches = spark.read.schema(parsed.schema).parquet(f"{version}/patches")
+    patches = _stored_patches(spark, folder, f"{version}/patches", PL.LABELLED_FOLDERS)
     rows = {part: patches.where(F.col("folder") == part).select(*KEYS, "pixels", "label") for part in ("train", "test")}
     ens = E.fit_ensemble(rows["train"], KEYS, s)
     E.save_ensemble(ens, f"{version}/ensemble")
@@ -227,6 +220,17 @@ def train_and_evaluate(
     return spark.read.parquet(f"{version}/metrics").select("model", "tn", "fp", "fn", "tp", "accuracy")
 
 
+def _stored_patches(spark: SparkSession, folder: str, path: str, folders: tuple[str, ...]) -> DataFrame:
+    """The valid patches of some folders, parsed once and read back from ``path``; logs how many lines were bad."""
+    judged = PL.parse_and_judge(_lines(spark, folder).where(PL.in_folders(F.col("file"), folders)))
+    sinks.write_partitioned(judged, path, "folder")
+    stored = spark.read.schema(judged.schema).parquet(path)
+    bad = {r.reason: r["count"] for r in stored.where("reason IS NOT NULL").groupBy("reason").count().collect()}
+    if bad:
+        LOG.warning("passed over invalid lines of %s: %s", ", ".join(folders), bad)
+    return stored.where("reason IS NULL").drop("reason")
+
+
 def _score_with_ids(spark: SparkSession, test: DataFrame, ens: E.Ensemble) -> DataFrame:
     ids = dense_position(test.select(*KEYS), [], KEYS, out_col="row_id")
     feats = _features(test, ens.settings)
@@ -282,7 +286,8 @@ def predict_and_evaluate(
     votes in input order as one text file, and write accuracy and confusion."""
     ens = _fitted(spark, folder, setting, ensemble_root)
     out = out_root or run_folder(spark, "predict_and_evaluate")
-    scored = _score_with_ids(spark, _test_rows(spark, folder), ens).persist()
+    test = _stored_patches(spark, folder, f"{out}/patches", ("test",))
+    scored = _score_with_ids(spark, test, ens).persist()
     try:
         votes = scored.select(F.col("row_id").alias("position"), "vote").withColumn("_one", F.lit(1))
         sinks.write_vote_lines(votes, f"{out}/votes", group="_one")
@@ -302,11 +307,8 @@ def score_unlabelled_patches(
 ) -> DataFrame:
     """Score the valid score/ lines with the saved ensemble; votes written by file and line."""
     ens = _fitted(spark, folder, setting, ensemble_root)
-    lines = _lines(spark, folder).where(PL.in_folders(F.col("file"), PL.UNLABELLED_FOLDERS))
-    bad = PL.invalid_counts(lines)
-    if bad:
-        LOG.warning("score_unlabelled_patches: skipped invalid lines %s", bad)
-    rows = PL.parse_unlabelled(lines).select(*KEYS, "pixels")
+    patches = f"{run_folder(spark, 'score_unlabelled')}/patches"
+    rows = _stored_patches(spark, folder, patches, PL.UNLABELLED_FOLDERS).select(*KEYS, "pixels")
     scored = E.score(_features(rows, ens.settings), ens).select(*KEYS, "rf1", "bt1", "bt2", "vote")
     out = out_root or run_folder(spark, "score_unlabelled")
     sinks.write_table(scored.repartitionByRange(*KEYS).sortWithinPartitions(*KEYS), out)

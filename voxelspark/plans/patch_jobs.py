@@ -47,9 +47,12 @@ def read_patches(spark: SparkSession, folder: str) -> DataFrame:
 def validate_patch_lines(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
     """Judge every line, and write the invalid ones with their reason to the
     ``quarantine`` folder, by default in a folder of the run."""
-    lines = _lines(spark, folder)
-    PL.quarantine(lines).write.parquet(quarantine or run_folder(spark, "patch_line_quarantine"))
-    return PL.validate(lines)
+    out = run_folder(spark, "patch_lines")
+    judged = PL.validate(_lines(spark, folder), keep_invalid=True)
+    judged.write.parquet(f"{out}/judged")
+    stored = spark.read.schema(judged.schema).parquet(f"{out}/judged")
+    stored.where("NOT valid").select("file", "line", "folder", "reason", "value").write.parquet(quarantine or f"{out}/quarantine")
+    return stored.drop("value")
 
 
 def parse_patches(spark: SparkSession, folder: str) -> DataFrame:

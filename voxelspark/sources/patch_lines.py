@@ -112,21 +112,23 @@ def _checked(lines: DataFrame, shape: PatchShape, keep_value: bool = False) -> D
     return base.withColumn("reason", reason).drop("empty")
 
 
-def validate(lines: DataFrame, shape: PatchShape = DEFAULT_SHAPE) -> DataFrame:
+def validate(lines: DataFrame, shape: PatchShape = DEFAULT_SHAPE, keep_invalid: bool = False) -> DataFrame:
     """``validate_patch_lines``: one row per line with the first failing check.
 
     Checks, in order: ``width`` (not 3,088 fields under train/ and test/, or
     3,087 elsewhere), ``empty`` (an empty field), ``not_number`` (a field
     that does not parse as a double), ``label`` (train/ and test/ only: last
-    value not 0 or 1).
+    value not 0 or 1).  With ``keep_invalid``, ``value`` is the text of invalid lines.
     """
-    return _checked(lines, shape).select(
+    text = [F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")] if keep_invalid else []
+    return _checked(lines, shape, keep_value=keep_invalid).select(
         "file",
         "line",
         "folder",
         F.col("n_fields").alias("fields"),
         "reason",
         F.col("reason").isNull().alias("valid"),
+        *text,
     )
 
 
@@ -171,6 +173,18 @@ def parse(
     ).drop("values")
 
 
+def parse_and_judge(lines: DataFrame, shape: PatchShape = DEFAULT_SHAPE) -> DataFrame:
+    """``(file, line, folder, reason, pixels, label)`` for every line.
+
+    ``reason`` is null for valid lines; the others have no pixels.  Jobs that need the patches and
+    the number of bad lines write this once and read both from there.
+    """
+    valid = F.col("reason").isNull()
+    return _checked(lines, shape).select(
+        "file", "line", "folder", "reason", F.when(valid, F.slice("values", 1, shape.width)).alias("pixels"),
+        F.when(valid & F.col("folder").isin(*LABELLED_FOLDERS), F.element_at("values", -1)).cast("int").alias("label"))
+
+
 def parse_unlabelled(lines: DataFrame, shape: PatchShape = DEFAULT_SHAPE, folders: tuple[str, ...] = UNLABELLED_FOLDERS) -> DataFrame:
     """Valid unlabelled lines as ``(file, line, folder, pixels)``; no field is read as a label."""
     checked = _checked(lines.where(in_folders(F.col("file"), folders)), shape)
