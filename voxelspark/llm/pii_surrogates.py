@@ -2,18 +2,20 @@
 
 Entities are found by pattern: e-mail addresses, phone, card and network
 numbers, secret tokens, and names that begin with a known given name.  Each
-distinct entity gets one surrogate for the whole corpus, drawn from a keyed hash,
-so the same person or number stays recognisable as the same one.  A surrogate
-keeps the format: digits stand for digits and letters for letters of the same
+person or number gets one surrogate for the whole corpus, drawn from a keyed hash,
+however an address is capitalised or a number is spaced.  Addresses of one domain keep a
+domain in common.  A surrogate keeps the format: digits stand for digits and letters for letters of the same
 case and script, card numbers stay valid, and names keep gender and script.
 Surrogates that another entity has already, or that are themselves an entity of
-the corpus, are drawn again until all are distinct.
+the corpus, are drawn again, and get longer after a few draws, until all are distinct.
 
 Everything is built from Spark SQL functions.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,12 +36,13 @@ PATTERNS = {
     "card": r"(?<![0-9.-])[0-9]{4}(?:[ -]?[0-9]{4}){3}(?![0-9]|[.-][0-9])",
     "phone": r"(?<![0-9])\+[0-9]{1,3}[ -]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[ -]?[0-9]{2,4}){2,4}(?![0-9])",
     "network": r"(?<![0-9.])(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])){3}(?![0-9]|\.[0-9])",
-    "name": r"(?<!\p{L})(?:" + "|".join(n for names in GIVEN_NAMES.values() for n in names) + r") \p{Lu}\p{Ll}++(?!\p{L})",
+    "name": r"(?<!\p{L})(?:" + "|".join(n for names in GIVEN_NAMES.values() for n in names) + r") \p{Lu}\p{Ll}++(?:-\p{Lu}\p{Ll}++)*+(?!\p{L})",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
 LATIN, CYRILLIC = "abcdefghijklmnopqrstuvwxyz", "абвгдежзиклмнопрстуфхцчшэюя"
-MAX_DRAWS = 50
+#: Draws before surrogates get longer, one character a draw.
+SHORT_DRAWS = 3
 
 
 def entities(text: Column) -> Column:
@@ -84,48 +87,72 @@ def _letters(entity: Column, key: Column, hexadecimal: Column) -> Column:
     return F.array_join(F.transform(F.split(entity, ""), change), "")
 
 
-def _surrogate(entity: Column, kind: Column, key: Column) -> Column:
-    """A surrogate of the entity's kind and format, fixed by the key."""
-    like = _letters(entity, key, F.lit(False))
-    mail = F.concat(_letters(F.substring_index(entity, "@", 1), key, F.lit(False)), F.lit("@example.org"))
+def _identity(entity: Column, kind: Column) -> Column:
+    """What stays the same however the entity is written."""
+    return F.when(kind == "email", F.lower(entity)).when(
+        kind.isin("phone", "card"), F.regexp_replace(entity, "[^0-9+]", "")).otherwise(entity)
+
+
+def _surrogate(identity: Column, kind: Column, key: Column, domain_key: Column, extra: int) -> Column:
+    """A surrogate of the entity's kind, fixed by the keys; some kinds get ``extra`` characters more."""
+    letters = F.substring(F.translate(key, "0123456789", "ghijklmnop"), 41, extra)
+    digits = F.substring(F.translate(key, "abcdef", "012345"), 41, extra)
+    like = _letters(identity, key, F.lit(False))
+    domain = F.substring(F.translate(domain_key, "0123456789", "ghijklmnop"), 1, 10)
+    mail = F.concat(_letters(F.substring_index(identity, "@", 1), key, F.lit(False)), letters, F.lit("@"), domain, F.lit(".example.org"))
     network = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: (_number(key, i * 4) % 255 + 1).cast("string")), ".")
-    body = F.regexp_replace(like, "[0-9]([^0-9]*)$", "0$1")
-    card = F.regexp_replace(
-        body, F.lit("0([^0-9]*)$"), F.concat(((10 - _check_digit_sum(_digits(body)) % 10) % 10).cast("string"), F.lit("$1")))
-    given, family = F.substring_index(entity, " ", 1), F.substring_index(entity, " ", -1)
+    body = F.regexp_replace(like, "[0-9]$", "0")
+    card = F.regexp_replace(body, F.lit("0$"), ((10 - _check_digit_sum(_digits(body)) % 10) % 10).cast("string"))
+    given, family = F.substring_index(identity, " ", 1), F.substring_index(identity, " ", -1)
     name = given
     for names in GIVEN_NAMES.values():
         chosen = F.element_at(F.array(*map(F.lit, names)), _number(key, F.lit(0)) % len(names) + 1)
         name = F.when(given.isin(names), chosen).otherwise(name)
     return (
         F.when(kind == "email", mail).when(kind == "network", network).when(kind == "card", card)
-        .when(kind == "token", _letters(entity, key, entity.rlike("^[0-9A-Fa-f]+$")))
-        .when(kind == "name", F.concat(name, F.lit(" "), _letters(family, key, F.lit(False)))).otherwise(like))
+        .when(kind == "token", _letters(identity, key, identity.rlike("^[0-9A-Fa-f]+$")))
+        .when(kind == "name", F.concat(name, F.lit(" "), _letters(family, key, F.lit(False)), letters))
+        .otherwise(F.concat(like, digits)))
+
+
+def _written_like(entity: Column, kind: Column, surrogate: Column) -> Column:
+    """The surrogate with the entity's capitals, or with its spaces between the digits."""
+    capital = F.concat(F.upper(F.substring(surrogate, 1, 1)), F.expr("substring(surrogate, 2)"))
+    mail = F.when(entity == F.upper(entity), F.upper(surrogate)).when(entity.rlike(r"^\p{Lu}"), capital).otherwise(surrogate)
+    new = F.regexp_replace(surrogate, "[^0-9]", "")
+    upto = lambda place: F.length(F.regexp_replace(F.substring(entity, F.lit(1), place), "[^0-9]", ""))
+    spaced = F.array_join(F.transform(
+        F.split(entity, ""), lambda c, i: F.when(c.rlike("[0-9]"), F.substring(new, upto(i + 1), F.lit(1))).otherwise(c)), "")
+    rest = F.substring(new, upto(F.length(entity)) + 1, F.length(new))
+    return F.when(kind == "email", mail).when(kind.isin("phone", "card"), F.concat(spaced, rest)).otherwise(surrogate)
 
 
 def assign_surrogates(found: DataFrame, secret: str) -> DataFrame:
-    """``entity, surrogate`` for each distinct ``entity``, no surrogate twice or in the corpus.
+    """``entity, surrogate`` for each distinct ``entity``, no surrogate for two or in the corpus.
 
     Sixteen-digit numbers that fail the card check are no cards and stay.
     """
     distinct = found.distinct().withColumn("kind", _kind(F.col("entity")))
-    distinct = distinct.where((F.col("kind") != "card") | (_check_digit_sum(_digits(F.col("entity"))) % 10 == 0)).checkpoint()
-    waiting, given = distinct, None
-    for draw in range(MAX_DRAWS):
-        key = F.sha2(F.concat_ws("\n", F.lit(secret), "kind", "entity", F.lit(draw)), 256)
-        drawn = waiting.withColumn("surrogate", _surrogate(F.col("entity"), F.col("kind"), key))
-        first = Window.partitionBy("surrogate").orderBy("entity")
-        taken = distinct.select(F.col("entity").alias("surrogate"))
-        if given is not None:
-            taken = taken.union(given.select("surrogate"))
+    distinct = distinct.where((F.col("kind") != "card") | (_check_digit_sum(_digits(F.col("entity"))) % 10 == 0))
+    distinct = distinct.withColumn("identity", _identity(F.col("entity"), F.col("kind"))).checkpoint()
+    waiting, given = distinct.select("kind", "identity").distinct().checkpoint(), None
+    known = waiting.select(F.col("identity").alias("surrogate"))
+    for draw in count():
+        key = F.sha2(F.concat_ws("\n", F.lit(secret), "kind", "identity", F.lit(draw)), 256)
+        domain_key = F.sha2(F.concat_ws("\n", F.lit(secret), F.substring_index("identity", "@", -1)), 256)
+        drawn = waiting.withColumn("surrogate", _surrogate(
+            F.col("identity"), F.col("kind"), key, domain_key, max(0, draw + 1 - SHORT_DRAWS)))
+        first = Window.partitionBy("surrogate").orderBy("kind", "identity")
+        taken = known if given is None else known.union(given.select("surrogate"))
         new = (
             drawn.withColumn("turn", F.row_number().over(first)).where("turn = 1").drop("turn")
-            .join(taken, "surrogate", "left_anti").select("entity", "surrogate").checkpoint())
+            .join(taken, "surrogate", "left_anti").select("kind", "identity", "surrogate").checkpoint())
         given = new if given is None else given.union(new)
-        waiting = waiting.join(new, "entity", "left_anti").checkpoint()
+        waiting = waiting.join(new, ["kind", "identity"], "left_anti").checkpoint()
         if waiting.isEmpty():
-            return given
-    raise ValueError(f"{MAX_DRAWS} draws left entities without a surrogate of their own")
+            break
+    return distinct.join(given, ["kind", "identity"]).select(
+        "entity", _written_like(F.col("entity"), F.col("kind"), F.col("surrogate")).alias("surrogate"))
 
 
 def replace_entities(

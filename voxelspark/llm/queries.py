@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,12 +76,13 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(F.col("doc").alias("doc_id"), F.col("item").alias("item_id"), "word", "words", "edits")
 
 
-def personal_data_surrogates(spark: SparkSession, folder: str, secret: str = "corpus") -> DataFrame:
+def personal_data_surrogates(spark: SparkSession, folder: str, secret: str | None = None) -> DataFrame:
     """All documents with personal data and secrets replaced.
 
-    Runs that should not be linkable to each other need different secrets.
+    Whoever knows the secret can redo the mapping.  Runs with the same one give the same
+    surrogates; without one, each run draws its own and forgets it.
     """
-    replaced = pii_surrogates.replace_entities(table(spark, folder, "documents"), secret)
+    replaced = pii_surrogates.replace_entities(table(spark, folder, "documents"), secret or secrets.token_hex(32))
     return replaced.withColumnRenamed("doc", "doc_id")
 
 
