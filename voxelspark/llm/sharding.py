@@ -61,8 +61,9 @@ def assign_shards(
     # the upper 52 bits of the hash as a fraction
     spread = (F.shiftrightunsigned("mixed", 12).cast("double")) / float(1 << 52)
     ranked = _numbered(rows.withColumn("spread", spread), ["source"], F.col("spread"), ["spread", "mixed", "doc", "text_crc32"])
-    # half a step in, so that small sources are not all put in front
-    share = ranked.select("*", ((F.col("place") + 0.5) / F.col("total")).alias("share")).drop("place", "total", "spread")
+    # Each source starts at a place of its own, so that small ones do not all fall together.
+    start = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit("start"), "source"), 12) / float(1 << 52)
+    share = ranked.select("*", ((F.col("place") + start) / F.col("total")).alias("share")).drop("place", "total", "spread")
     share = share.checkpoint()
     placed = _numbered(share, [], F.col("share"), ["share", "source", "mixed", "doc", "text_crc32"])
     shard = F.expr(f"(place * {shards}) div total")
