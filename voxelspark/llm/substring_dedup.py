@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voxelspark.llm import text_arrays as T
-from voxelspark.session import ship_package
+from voxelspark.session import run_folder, ship_package
 
 #: Upper bits that are zero at the end of a chunk: 32 bytes a chunk on average.
 CUT_BITS = 5
@@ -116,7 +116,10 @@ def repeated_passages(
     chunks = corpus_chunks(docs.where(F.col(id_col).isNotNull()), id_col, text_col)
     place = F.struct("doc", "start")
     repeated = chunks.groupBy("digest").agg(F.min(place).alias("first"), F.max("doc").alias("last"))
-    repeated = repeated.where("first.doc <> last").select("digest", "first")
+    # Stored, so that the join deals both sides anew and Spark can split a very common digest.
+    stored = f"{run_folder(docs.sparkSession, 'repeated_chunks')}/digests"
+    repeated.where("first.doc <> last").select("digest", "first").write.parquet(stored)
+    repeated = docs.sparkSession.read.parquet(stored)
     shared = chunks.join(repeated, "digest").select("doc", F.struct("start", "size", (place != F.col("first")).alias("later")).alias("chunk"))
     return (
         shared.groupBy("doc").agg(F.collect_list("chunk").alias("chunks"))
