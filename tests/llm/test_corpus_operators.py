@@ -324,7 +324,7 @@ def test_surrogates_are_distinct_keep_format_and_leave_other_text(spark):
     got = sorted(pii_surrogates.replace_entities(documents(spark, texts), "key").collect())
     new = [r.text for r in got]
     assert len(got) == len(texts) and new[0] == new[5] and new[4] == texts[4] and new[6:6 + len(odd_texts())] == odd_texts()
-    assert re.fullmatch(r"write [a-z]{4}\.[a-z]\+\d@example\.org or call \+\d \(\d{3}\) \d{3}-\d{4}\.", new[0])
+    assert re.fullmatch(r"write [a-z]{4}\.[a-z]\+\d@[a-p]{10}\.example\.org or call \+\d \(\d{3}\) \d{3}-\d{4}\.", new[0])
     assert re.fullmatch(r"from \d+\.\d+\.\d+\.\d+, card \d{16}!", new[1]) and new[1] != texts[1]
     card = [int(d) for d in re.search(r"\d{16}", new[1])[0]]
     assert sum(d if i % 2 else d * 2 - 9 * (d > 4) for i, d in enumerate(card)) % 10 == 0
@@ -336,6 +336,35 @@ def test_surrogates_are_distinct_keep_format_and_leave_other_text(spark):
     assert len(set(phones)) == 89 and not set(phones) & set(texts)
 
 
+def test_one_person_has_one_surrogate_however_written(spark):
+    # all entities are made up
+    pairs = [("anna@a.example", "Anna@a.example"), ("+1 (068) 555-2748", "+10685552748"), ("4845 1681 1440 7329", "4845168114407329")]
+    short = [f"j@site{i}.example" for i in range(3000)] + [f"{c}@one.example" for c in "abcdefghijklmnopqrstuvwxyz0123456789"]
+    texts = [t for pair in pairs for t in pair] + ["Hans Müller-Lüdenscheid"] + short
+    new = [r.text for r in sorted(pii_surrogates.replace_entities(documents(spark, texts), "key").collect())]
+    assert new[1] == new[0][0].upper() + new[0][1:]
+    assert re.sub(r"[ ()-]", "", new[2]) == new[3] and new[4].replace(" ", "") == new[5]
+    assert re.fullmatch(r"\w+ [A-Z][a-z]{5}-[A-Z][a-z]{10}", new[6]) and "denscheid" not in new[6]
+    assert len(set(new[7:])) == len(short) and not set(new) & set(texts)
+    assert len({t.split("@")[1] for t in new[-36:]}) == 1
+
+
+def test_small_sources_reach_all_shards(spark):
+    docs = spark.createDataFrame([(i, "x", "large" if i < 800 else f"s{i}") for i in range(1600)], "doc_id int, text string, source string")
+    rows = sharding.assign_shards(docs, shards=8).collect()
+    small = collections.Counter(r.shard for r in rows if r.source != "large")
+    assert set(collections.Counter(r.shard for r in rows).values()) == {200}
+    assert len(small) == 8 and max(small.values()) - min(small.values()) < 60
+
+
+def test_short_benchmark_items_are_found_word_for_word(spark):
+    items = spark.createDataFrame([(1, "zum"), (2, "Lorem zum"), (3, "ba lor, fo"), (4, "one two three four")], "item_id bigint, text string")
+    docs = documents(spark, ["the zum.", "lorem zum", "ba lor fo", "one two three five", "One two. Three four!", "lorem ipsum zumo"])
+    found = {(r.doc, r.item, r.edits) for r in decontamination.contaminated(docs, items).collect()}
+    assert found == {(0, 1, 0), (1, 1, 0), (1, 2, 0), (2, 3, 0), (4, 4, 0)}
+    assert decontamination.drop_contaminated(docs, items).count() == 6
+
+
 def test_hexadecimal_tokens_keep_their_case(spark):
     # the tokens are made up
     texts = ["TOKEN = \"0A1B2C3D4E5F60718293A4B5C6D7E8F9\"!!", "key 0a1B2c3D4e5F60718293a4B5c6D7e8F9."]

@@ -34,7 +34,7 @@ INSIDE = T.byte_table(re.sub(rb"[^0-9A-Za-z\x80-\xff]", b"", bytes(range(256))))
 
 #: Size classes: least words of an item, words of its window, words between starts in a
 #: document.  From 13 words on, two or more windows that begin at such a start fit in every item.
-SIZES = ((48, 20, 8), (24, 12, 5), (13, 8, 3), (5, 5, 1))
+SIZES = ((48, 20, 8), (24, 12, 5), (13, 8, 3), (5, 5, 1), (4, 4, 1), (3, 3, 1), (2, 2, 1), (1, 1, 1))
 #: Keys of a window, and steps sampled for a key.
 SAMPLES, SAMPLED = 6, 6
 #: Bytes of benchmark text that are sent to the executors at once.
@@ -108,14 +108,14 @@ class Items:
     keys: dict[tuple[int, int], list[Keys]]
 
 
-def index_items(ids: list[int], texts: list[str]) -> Items:
-    """Keys of every window that lies within an item."""
+def index_items(ids: list[int], texts: list[str], least_words: int = 1) -> Items:
+    """Keys of every window that lies within an item of ``least_words`` or more."""
     data = "".join(texts).encode()
     offsets = np.cumsum([0, *(len(t.encode()) for t in texts)])
     words, bounds = word_hashes(np.frombuffer(data, np.uint8), offsets)
     size, keys, upper = np.diff(bounds) - 1, {}, np.inf
     for least, window, stride in SIZES:
-        item = np.flatnonzero((size >= least) & (size < upper))
+        item = np.flatnonzero((size >= max(least, least_words)) & (size < upper))
         upper, room = least, size[item] - window + 1
         if len(item):
             shift = np.arange(room.sum()) - np.repeat(np.cumsum(room) - room, room)
@@ -172,7 +172,7 @@ def find_items(texts: pa.Array, items: Items, max_edits: float) -> Iterator[list
         yield from (list(found.values()) for found in out)
 
 
-def item_parts(benchmark: DataFrame, id_col: str, text_col: str, part_bytes: int) -> Iterator[Items]:
+def item_parts(benchmark: DataFrame, id_col: str, text_col: str, part_bytes: int, least_words: int) -> Iterator[Items]:
     """The benchmark in parts of bounded size; rows without an id or text are passed over."""
     ids, texts, size = [], [], 0
     rows = benchmark.select(F.col(id_col).cast("bigint"), text_col).dropna().distinct()
@@ -181,27 +181,27 @@ def item_parts(benchmark: DataFrame, id_col: str, text_col: str, part_bytes: int
         texts.append(text)
         size += len(text)
         if size >= part_bytes:
-            yield index_items(ids, texts)
+            yield index_items(ids, texts, least_words)
             ids, texts, size = [], [], 0
     if ids:
-        yield index_items(ids, texts)
+        yield index_items(ids, texts, least_words)
 
 
 def benchmark_matches(
     text: Column, benchmark: DataFrame, *, item_col: str = "item_id", item_text_col: str = "text",
-    max_edits: float = 0.2, part_bytes: int = PART_BYTES,
+    max_edits: float = 0.2, part_bytes: int = PART_BYTES, least_words: int = 1,
 ) -> Column:
     """Array of the benchmark items found in a text column, with place, length and edits in words.
 
     Benchmarks are small beside a corpus.  They are sent to the executors in
     parts of at most ``part_bytes`` (and one item) each, and all rows are
-    compared with every part.  Items of fewer than five words are too short to
-    show a leak and are never found.  Null and empty texts hold no items.
+    compared with every part.  Items of fewer than five words are found word for word
+    only, those of fewer than ``least_words`` not at all.  Null and empty texts hold no items.
     """
     spark = benchmark.sparkSession
     ship_package(spark)
     found = [F.array().cast(FOUND_TYPE)]
-    for items in item_parts(benchmark, item_col, item_text_col, part_bytes):
+    for items in item_parts(benchmark, item_col, item_text_col, part_bytes, least_words):
         found.append(_matches(spark.sparkContext.broadcast(items), max_edits)(text))
     return F.concat(*found)
 
@@ -228,8 +228,11 @@ def contaminated(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, *, text_col: str = "text", **rule: object
+    docs: DataFrame, benchmark: DataFrame, *, text_col: str = "text", least_words: int = 5, **rule: object
 ) -> DataFrame:
-    """The rows of ``docs`` in whose text no benchmark item is found."""
-    found = benchmark_matches(F.col(text_col), benchmark, **rule)
+    """The rows of ``docs`` in whose text no benchmark item is found.
+
+    Items under ``least_words`` are left out, as most texts that hold these few words are clean.
+    """
+    found = benchmark_matches(F.col(text_col), benchmark, least_words=least_words, **rule)
     return docs.select(F.struct("*").alias("doc"), found.alias("found")).where("size(found) = 0").select("doc.*")
