@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from voxelspark.session import ship_package
+
 ALERTS = "scan_id bigint, since bigint, slices bigint"
 STATE = "seen array<int>, last bigint, slices bigint, waiting boolean"
 
@@ -34,6 +36,7 @@ def stalled_scans(deliveries: DataFrame, volumes: DataFrame, limit_s: int = 3600
     without such a number it never is.  A scan that goes on and stalls again is reported again.
     Times are compared to the millisecond.
     """
+    ship_package(deliveries.sparkSession)
     limit = limit_s * 1_000_000
 
     def follow(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
