@@ -171,31 +171,40 @@ def test_benchmark_items_are_found_also_with_edits(spark):
     rows = [*items.items(), (77, None), (78, ""), (0, items[0])]
     benchmark = spark.createDataFrame(rows, "item_id bigint, text string")
     docs = documents(spark, texts + odd_texts())
-    for part_bytes in (1 << 20, 100):  # at once, and in several parts
-        found = decontamination.contaminated(docs, benchmark, part_bytes=part_bytes).collect()
-        assert {(r.doc, r["item"]) for r in found} == planted
+    found = decontamination.contaminated(docs, benchmark).collect()
+    assert sorted((r.doc, r["item"]) for r in found) == sorted(planted)
+    for r in found:  # the place, length and edits are those of the planted words
+        assert (r.word, r.words, r.edits) == (r.doc, len(items[r["item"]].split()), int("changed" in texts[r.doc].lower()))
     kept = decontamination.drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == set(range(len(texts) + len(odd_texts()))) - {d for d, _ in planted}
 
 
 @pytest.mark.parametrize("length", [5, 8, 13, 24, 48, 100])
-def test_copies_are_always_found_and_edited_ones_nearly_always(length):
-    import pyarrow as pa
-
+def test_copies_are_always_found_and_edited_ones_nearly_always(spark, length):
     random = np.random.default_rng(length)
     words = lambda n: [f"w{i}" for i in random.integers(0, 20_000, n)]
     items = [words(length) for _ in range(200)]
-    index = decontamination.index_items(list(range(200)), [" ".join(i) for i in items])
-    for edits, least in ((0, 200), (length // 10, 180)):
-        texts = []
-        for item in items:
+    rows = []
+    for kind, edits in enumerate((0, length // 10, length // 5 if length >= 13 else 0)):
+        for n, item in enumerate(items):
             changed = list(item)
             for place in random.choice(length, edits, replace=False):
                 changed[place] = "changed"
-            texts.append(" ".join(words(random.integers(0, 30)) + changed + words(20)))
-        found = decontamination.find_items(pa.array(texts), index, 0.2)
-        assert sum(n in [f[0] for f in row] for n, row in enumerate(found)) >= least
+            rows.append((1000 * kind + n, " ".join(words(random.integers(0, 30)) + changed + words(20))))
+    benchmark = spark.createDataFrame([(n, " ".join(i)) for n, i in enumerate(items)], "item_id bigint, text string")
+    found = decontamination.contaminated(spark.createDataFrame(rows, "doc_id bigint, text string"), benchmark).collect()
+    hits = collections.Counter(r.doc // 1000 for r in found if r.doc % 1000 == r["item"])
+    assert hits[0] == 200 and hits[1] >= 180 and hits[2] >= 180
+
+
+def test_many_texts_that_hold_one_item_and_rows_without_an_id(spark):
+    leak = prose(1, 40)
+    benchmark = spark.createDataFrame([(1, leak), (2, leak), (3, prose(7777, 40))], "item_id bigint, text string")
+    docs = documents(spark, [leak] * 300 + [f"{prose(n, 60)} {leak}" for n in range(300)] + [prose(9, 90)] * 2, [None] * 602)
+    found = decontamination.contaminated(docs, benchmark)
+    assert {tuple(r) for r in found.groupBy("item").count().collect()} == {(1, 600), (2, 600)}
+    assert [r.text for r in decontamination.drop_contaminated(docs, benchmark).collect()] == [prose(9, 90)] * 2
 
 
 def test_best_alignment_is_the_edit_distance():

@@ -9,9 +9,13 @@ make enough keys that at least one agrees with the target recall.
 
 Documents are walked from every few words on, and items from each of their
 words that leaves room for a window, so one or more starts always fall together.
-Windows are as long as the items allow, in a few size classes.  Each pair of
-windows that shares a key is then compared exactly: an item is found where its
-edit distance in words is at most a given share of its length.
+Windows are as long as the items allow, in a few size classes.
+
+Documents have far more windows than could be shuffled.  A Bloom filter of
+all item keys, of a bounded size, goes to every task and leaves the few that an item
+may share.  These are joined with the items by key, and each pair is then compared
+exactly: an item is found where its edit distance in words is at most a given
+share of its length.
 """
 
 from __future__ import annotations
@@ -22,25 +26,33 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voxelspark.llm import text_arrays as T
-from voxelspark.session import ship_package
+from voxelspark.session import run_folder, ship_package
 
 #: Words are runs of ASCII letters and digits and of all other characters beyond ASCII.
 INSIDE = T.byte_table(re.sub(rb"[^0-9A-Za-z\x80-\xff]", b"", bytes(range(256))))
 
 #: Size classes: least words of an item, words of its window, words between starts in a
 #: document.  From 13 words on, two or more windows that begin at such a start fit in every item.
-SIZES = ((48, 20, 8), (24, 12, 5), (13, 8, 3), (5, 5, 1), (4, 4, 1), (3, 3, 1), (2, 2, 1), (1, 1, 1))
+SIZES = ((48, 20, 8), (24, 10, 4), (13, 8, 2), (5, 5, 1), (4, 4, 1), (3, 3, 1), (2, 2, 1), (1, 1, 1))
 #: Keys of a window, and steps sampled for a key.
 SAMPLES, SAMPLED = 6, 6
-#: Bytes of benchmark text that are sent to the executors at once.
-PART_BYTES = 16 << 20
 
-FOUND_TYPE = "array<struct<item:bigint,word:int,words:int,edits:int>>"
+#: Bits of a key from which its places in the filter are read.
+PROBES = (0, 11, 22, 33)
+#: The filter has at most 2 ** 30 bits (128 MB).  That is enough for some four million item keys; with
+#: more, more windows pass it and are joined in vain, and the result stays the same.
+MAX_FILTER_BITS = 30
+#: Bits that ``bitmap_construct_agg`` puts into one value.
+BITMAP_BITS = 1 << 15
+
+NO_WINDOWS = tuple(np.zeros(0, kind) for kind in (np.int64, np.int64, np.uint64, np.int64))
+WINDOWS_TYPE = "struct<words:array<bigint>,windows:array<struct<key:bigint,at:int,size:int>>>"
 
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -66,7 +78,8 @@ def walk_keys(words: np.ndarray, start: np.ndarray, window: int) -> np.ndarray:
     steps = window + window // 2
     samples = [np.sort(random.choice(steps, min(SAMPLED, steps), replace=False)) for _ in range(SAMPLES)]
     factors = random.integers(0, 1 << 63, steps, np.uint64) * np.uint64(2) + np.uint64(1)
-    keys = np.zeros((SAMPLES, len(start)), np.uint64)
+    samples = list({tuple(s): s for s in samples}.values())  # short walks have few different ones
+    keys = np.zeros((len(samples), len(start)), np.uint64)
     at, last = start.copy(), start + window - 1
     for step in range(max(s[-1] for s in samples) + 1):
         turned = words.take(at) * factors[step]
@@ -76,52 +89,79 @@ def walk_keys(words: np.ndarray, start: np.ndarray, window: int) -> np.ndarray:
                 keys[k] *= factors[0]
         at += (turned >> np.uint64(63)).view(np.int64)
         np.minimum(at, last, out=at)
-    return keys
-
-
-class Keys:
-    """Sorted keys of item windows, with a table that rules most other keys out."""
+    return T.mixed(keys + np.uint64(window))
 
-    def __init__(self, keys: np.ndarray, item: np.ndarray, shift: np.ndarray):
-        order = np.argsort(keys, kind="stable")
-        self.keys, self.item, self.shift = keys[order], item[order], shift[order]
-        self.bits = np.uint64(64 - max(16, int(len(keys)).bit_length() + 4))
-        self.table = np.zeros(1 << 64 - int(self.bits), bool)
-        self.table[keys >> self.bits] = True
 
-    def pairs(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Places in ``keys`` with the item and the shift of every equal window."""
-        place = np.flatnonzero(self.table.take((keys >> self.bits).view(np.int64)))
-        first, last = (np.searchsorted(self.keys, keys[place], side) for side in ("left", "right"))
-        size = last - first
-        entry = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size) + np.repeat(first, size)
-        return np.repeat(place, size), self.item[entry], self.shift[entry]
+def item_windows(words: np.ndarray, bounds: np.ndarray, least_words: int = 1) -> Iterator[tuple[np.ndarray, ...]]:
+    """``row, place, key, window size`` of every window within an item of ``least_words`` or more."""
+    size, upper = np.diff(bounds) - 1, np.inf
+    for least, window, _ in SIZES:
+        item = np.flatnonzero((size >= max(least, least_words)) & (size < upper))
+        upper, room = least, size[item] - window + 1
+        row, place = np.repeat(item, room), np.arange(room.sum()) - np.repeat(np.cumsum(room) - room, room)
+        for keys in walk_keys(words, bounds[row] + place, window):
+            yield row, place, keys, np.full(len(row), window)
 
 
 @dataclass
-class Items:
-    """Benchmark items of one part, and the keys of their windows by size class."""
-
-    ids: np.ndarray
-    words: np.ndarray
-    bounds: np.ndarray
-    keys: dict[tuple[int, int], list[Keys]]
-
-
-def index_items(ids: list[int], texts: list[str], least_words: int = 1) -> Items:
-    """Keys of every window that lies within an item of ``least_words`` or more."""
-    data = "".join(texts).encode()
-    offsets = np.cumsum([0, *(len(t.encode()) for t in texts)])
-    words, bounds = word_hashes(np.frombuffer(data, np.uint8), offsets)
-    size, keys, upper = np.diff(bounds) - 1, {}, np.inf
-    for least, window, stride in SIZES:
-        item = np.flatnonzero((size >= max(least, least_words)) & (size < upper))
-        upper, room = least, size[item] - window + 1
-        if len(item):
-            shift = np.arange(room.sum()) - np.repeat(np.cumsum(room) - room, room)
-            item = np.repeat(item, room)
-            keys[window, stride] = [Keys(key, item, shift) for key in walk_keys(words, bounds[item] + shift, window)]
-    return Items(np.array(ids, np.int64), words, bounds, keys)
+class Filter:
+    """A Bloom filter of item keys, and the sizes of the windows that they come from."""
+
+    table: np.ndarray
+    sizes: frozenset[int]
+
+    def passed(self, keys: np.ndarray) -> np.ndarray:
+        """Places in ``keys`` of those that may be an item's."""
+        left, mask = np.arange(len(keys)), np.uint64(8 * len(self.table) - 1)
+        for probe in PROBES:
+            bit = ((keys[left] >> np.uint64(probe)) & mask).view(np.int64)
+            left = left[(self.table.take(bit >> 3) >> (bit & 7).astype(np.uint8)) & 1 > 0]
+        return left
+
+
+def text_windows(words: np.ndarray, bounds: np.ndarray, known: Filter) -> Iterator[tuple[np.ndarray, ...]]:
+    """``row, place, key, window size`` of the windows of all texts that pass the filter."""
+    size = np.diff(bounds) - 1
+    for _, window, stride in SIZES:
+        if window not in known.sizes:
+            continue
+        starts = -(-size // stride)
+        row = np.repeat(np.arange(len(size)), starts)
+        place = (np.arange(len(row)) - np.repeat(np.cumsum(starts) - starts, starts)) * stride
+        for keys in walk_keys(words, bounds[row] + place, window):
+            left = known.passed(keys)
+            yield row[left], place[left], keys[left], np.full(len(left), window)
+
+
+def _windows(known: Broadcast | None, least_words: int = 1):
+    """Words and windows of a text column: an item's, or a document's that pass ``known``; null without any."""
+
+    @F.arrow_udf(WINDOWS_TYPE)
+    def windows(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in (part for batch in batches for part in T.slices(batch)):
+            parts = []
+            for _, data, offsets in T.blocks(texts):
+                words, bounds = word_hashes(data, offsets)
+                found = text_windows(words, bounds, known.value) if known else item_windows(words, bounds, least_words)
+                parts.append(_window_lists(words, bounds, [NO_WINDOWS, *found]))
+            yield pa.chunked_array(parts).combine_chunks()
+
+    return windows.asNondeterministic()  # so that a filter on the result doesn't compute it again
+
+
+def _window_lists(words: np.ndarray, bounds: np.ndarray, found: list[tuple[np.ndarray, ...]]) -> pa.StructArray:
+    row, place, keys, size = map(np.concatenate, zip(*found, strict=True))
+    order, count = np.argsort(row, kind="stable"), np.bincount(row, minlength=len(bounds) - 1)
+    columns = [keys.view(np.int64)[order], place[order].astype(np.int32), size[order].astype(np.int32)]
+    found = pa.StructArray.from_arrays([pa.array(c) for c in columns], ["key", "at", "size"])
+    used = np.repeat(count > 0, np.diff(bounds))
+    used[bounds[1:] - 1] = False
+    ends = lambda sizes: pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
+    texts = pa.array(words.view(np.int64)[used[: len(words)]])
+    lists = [
+        pa.ListArray.from_arrays(ends(np.where(count > 0, np.diff(bounds) - 1, 0)), texts),
+        pa.ListArray.from_arrays(ends(count), found)]
+    return pa.StructArray.from_arrays(lists, ["words", "windows"], mask=pa.array(count == 0))
 
 
 def best_alignment(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
@@ -142,97 +182,101 @@ def best_alignment(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
     return int(cost[end]), int(begin[end]), end
 
 
-def find_items(texts: pa.Array, items: Items, max_edits: float) -> Iterator[list[tuple[int, int, int, int]]]:
-    """For each text, ``(item, first word, words, edits)`` of every item found in it, once each."""
-    for _, data, offsets in T.blocks(texts):
-        words, bounds = word_hashes(data, offsets)
-        size = np.diff(bounds) - 1
-        pairs = [np.zeros((3, 0), np.int64)]
-        for (window, stride), keys in items.keys.items():
-            starts = -(-size // stride)
-            row = np.repeat(np.arange(len(size)), starts)
-            start = (np.arange(len(row)) - np.repeat(np.cumsum(starts) - starts, starts)) * stride + bounds[row]
-            for own, found in zip(keys, walk_keys(words, start, window), strict=True):
-                place, item, shift = own.pairs(found)
-                pairs.append(np.stack([row[place], item, start[place] - shift]))
-        out: list[dict[int, tuple[int, int, int, int]]] = [{} for _ in size]
-        for r, item, start in np.unique(np.concatenate(pairs, axis=1), axis=1).T.tolist():
-            own = items.words[items.bounds[item] : items.bounds[item + 1] - 1]
-            limit = int(max_edits * len(own))
-            best = out[r].get(item)
-            if best and best[3] == 0:
-                continue
-            low = max(int(bounds[r]), start - limit)
-            text = words[low : min(int(bounds[r + 1]) - 1, start + len(own) + limit)]
-            if np.isin(own, text).sum() < len(own) - limit:  # every other word costs an edit
-                continue
-            edits, begin, end = best_alignment(own, text)
-            if edits <= limit and (not best or edits < best[3]):
-                out[r][item] = (int(items.ids[item]), low - int(bounds[r]) + begin, end - begin, edits)
-        yield from (list(found.values()) for found in out)
-
-
-def item_parts(benchmark: DataFrame, id_col: str, text_col: str, part_bytes: int, least_words: int) -> Iterator[Items]:
-    """The benchmark in parts of bounded size; rows without an id or text are passed over."""
-    ids, texts, size = [], [], 0
-    rows = benchmark.select(F.col(id_col).cast("bigint"), text_col).dropna().distinct()
-    for item, text in rows.toLocalIterator():
-        ids.append(item)
-        texts.append(text)
-        size += len(text)
-        if size >= part_bytes:
-            yield index_items(ids, texts, least_words)
-            ids, texts, size = [], [], 0
-    if ids:
-        yield index_items(ids, texts, least_words)
-
-
-def benchmark_matches(
-    text: Column, benchmark: DataFrame, *, item_col: str = "item_id", item_text_col: str = "text",
-    max_edits: float = 0.2, part_bytes: int = PART_BYTES, least_words: int = 1,
-) -> Column:
-    """Array of the benchmark items found in a text column, with place, length and edits in words.
-
-    Benchmarks are small beside a corpus.  They are sent to the executors in
-    parts of at most ``part_bytes`` (and one item) each, and all rows are
-    compared with every part.  Items of fewer than five words are found word for word
-    only, those of fewer than ``least_words`` not at all.  Null and empty texts hold no items.
-    """
-    spark = benchmark.sparkSession
-    ship_package(spark)
-    found = [F.array().cast(FOUND_TYPE)]
-    for items in item_parts(benchmark, item_col, item_text_col, part_bytes, least_words):
-        found.append(_matches(spark.sparkContext.broadcast(items), max_edits)(text))
-    return F.concat(*found)
+def _alignment(max_edits: float):
+    """The best place of an item in a part of a text; null if it has too many edits."""
+    kind = pa.struct([("edits", pa.int32()), ("begin", pa.int32()), ("words", pa.int32())])
+
+    def rows(lists: pa.Array) -> list[np.ndarray]:
+        return np.split(lists.flatten().to_numpy(), np.cumsum(pc.list_value_length(lists).to_numpy())[:-1])
+
+    def nearest(item: np.ndarray, text: np.ndarray) -> dict[str, int] | None:
+        limit = int(max_edits * len(item))
+        if np.isin(item, text).sum() < len(item) - limit:  # every other word costs an edit
+            return None
+        edits, begin, end = best_alignment(item, text)
+        return {"edits": edits, "begin": begin, "words": end - begin} if edits <= limit else None
 
+    @F.arrow_udf("struct<edits:int,begin:int,words:int>")
+    def alignment(items: pa.Array, texts: pa.Array) -> pa.Array:
+        return pa.array([nearest(*pair) for pair in zip(rows(items), rows(texts), strict=True)] if len(items) else [], kind)
 
-def _matches(sent: Broadcast, max_edits: float):
-    names = ("item", "word", "words", "edits")
-    kind = pa.list_(pa.struct([(n, pa.int64() if n == "item" else pa.int32()) for n in names]))
+    return alignment.asNondeterministic()
 
-    @F.arrow_udf(FOUND_TYPE)
-    def matches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            rows = find_items(texts, sent.value, max_edits)
-            yield pa.array([[dict(zip(names, f, strict=True)) for f in row] for row in rows], kind)
 
-    return matches
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def contaminated(
-    docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", **rule: object
+def _filter(keys: DataFrame) -> Filter:
+    """The filter of all item keys; its bits are set in tasks."""
+    count, sizes = keys.agg(F.count("key"), F.collect_set("size")).first()
+    width = min(MAX_FILTER_BITS, max(BITMAP_BITS.bit_length(), count.bit_length() + 8))
+    places = [F.shiftrightunsigned("key", probe).bitwiseAND(F.lit((1 << width) - 1)) for probe in PROBES]
+    bits = keys.select(F.explode(F.array(*places)).alias("bit"))
+    table = np.zeros((1 << width) // 8, np.uint8)
+    block = F.expr(f"bit div {BITMAP_BITS}").alias("block")
+    for number, part in bits.groupBy(block).agg(F.bitmap_construct_agg(F.col("bit") % BITMAP_BITS)).collect():
+        table[number * BITMAP_BITS // 8 :][: len(part)] = np.frombuffer(part, np.uint8)
+    return Filter(table, frozenset(sizes))
+
+
+def _matches(
+    docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
+    item_text_col: str = "text", max_edits: float = 0.2, least_words: int = 1,
 ) -> DataFrame:
-    """``doc, item, word, words, edits``: one row for each item found in a document."""
-    found = benchmark_matches(F.col(text_col), benchmark, **rule)
-    return docs.select(F.col(id_col).alias("doc"), found.alias("found")).select("doc", F.inline("found"))
+    """``doc, digest`` (of the text) and ``item, word, words, edits`` of every item found in a row of ``docs``."""
+    spark = docs.sparkSession
+    ship_package(spark)
+    out = run_folder(spark, "decontamination")
+    texts = benchmark.select(F.col(item_col).cast("bigint").alias("item"), F.col(item_text_col).alias("text")).dropna().distinct()
+    items = _stored(
+        texts.select("item", _windows(None, least_words)("text").alias("found")).where("found IS NOT NULL")
+        .select(F.monotonically_increasing_id().alias("entry"), "item", "found.*"), f"{out}/items")
+    keys = items.select("entry", F.inline("windows"))
+    known = spark.sparkContext.broadcast(_filter(keys))
+    found = _stored(
+        docs.select(F.col(id_col).alias("doc"), F.md5(text_col).alias("digest"), _windows(known)(text_col).alias("found"))
+        .where("found IS NOT NULL")
+        .select(F.monotonically_increasing_id().alias("row"), "doc", "digest", "found.*"), f"{out}/texts")
+
+    # a window that many texts hold is hot on this side only, where Spark splits it
+    pairs = found.select("row", F.inline("windows")).join(
+        keys.select("entry", "key", F.col("at").alias("shift")), "key").select(
+        "row", "entry", (F.col("at") - F.col("shift")).alias("start")).distinct()
+    spare = F.floor(F.lit(float(max_edits)) * F.size("own")).cast("int")
+    low = F.greatest(F.lit(0), F.col("start") - spare)
+    near = pairs.join(items.select("entry", "item", F.col("words").alias("own")), "entry").join(
+        found.select("row", "doc", "digest", F.col("words").alias("text")), "row").select(
+        "row", "doc", "digest", "item", "own", low.alias("low"),
+        F.slice("text", low + 1, F.col("start") + F.size("own") + spare - low).alias("part"))
+    best = near.select("row", "doc", "digest", "item", "low", _alignment(max_edits)("own", "part").alias("at")).where(
+        "at IS NOT NULL").groupBy("row", "item").agg(
+        F.first("doc").alias("doc"), F.first("digest").alias("digest"),
+        F.min(F.struct("at.edits", (F.col("low") + F.col("at.begin")).alias("word"), "at.words")).alias("best"))
+    return best.select("doc", "digest", "item", "best.word", "best.words", "best.edits")
+
+
+def contaminated(docs: DataFrame, benchmark: DataFrame, **rule: object) -> DataFrame:
+    """``doc, item, word, words, edits``: one row for each item found in a row of ``docs``.
+
+    ``word`` and ``words`` say where it is, ``edits`` how many words differ (at most ``max_edits``, as a share of the item's).
+    Items of fewer than five words are found word for word only, those of fewer than
+    ``least_words`` not at all.  Items without an id or text, and texts that are null or
+    empty, are never found.  Of repeated rows, each one has its own results.
+    """
+    return _matches(docs, benchmark, **rule).drop("digest")
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, *, text_col: str = "text", least_words: int = 5, **rule: object
 ) -> DataFrame:
-    """The rows of ``docs`` in whose text no benchmark item is found.
+    """The rows of ``docs`` in whose text no benchmark item is found, with or without an id.
 
     Items under ``least_words`` are left out, as most texts that hold these few words are clean.
     """
-    found = benchmark_matches(F.col(text_col), benchmark, least_words=least_words, **rule)
-    return docs.select(F.struct("*").alias("doc"), found.alias("found")).where("size(found) = 0").select("doc.*")
+    rows = docs.select(F.struct("*").alias("doc"), F.md5(text_col).alias("digest"))
+    found = _matches(rows.select(F.lit(None).alias("id"), f"doc.{text_col}"), benchmark,
+                     id_col="id", text_col=text_col, least_words=least_words, **rule)
+    leaks = _stored(found.select("digest").distinct(), f"{run_folder(docs.sparkSession, 'decontamination')}/leaks")
+    return rows.join(leaks, "digest", "left_anti").select("doc.*")
