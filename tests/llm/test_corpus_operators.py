@@ -275,6 +275,27 @@ def test_binomial_bound():
     assert quality_rules.binomial_at_most(0, 0, 0.1) == 1
 
 
+def test_cutoffs_are_the_strictest_safe_ones_and_spare_good_documents(spark):
+    # shares of symbols with a known distribution: a cutoff c rejects exp(-c / 0.02) of all good documents
+    random, strata, n = np.random.default_rng(3), 60, 600
+    shares = random.exponential(0.02, (strata, n)).clip(0, 1)
+    rows = [(s, int(share * 1e6)) for s, row in enumerate(shares) for share in row] + [(None, 0)] * 20
+    zero = ", ".join(f"'{c}', 0L" for c in quality_rules.COUNTS if c not in ("n_symbols", "word_chars"))
+    good = spark.createDataFrame(rows, "stratum int, n bigint").selectExpr(
+        "stratum", f"named_struct('n_symbols', n, 'word_chars', 1000000L, {zero}) AS counts")
+    chosen = {r.stratum: r.symbols for r in quality_rules.choose_cutoffs(good).collect()}
+    assert chosen.pop(None) is None  # 20 good documents show nothing
+    for s, row in enumerate(shares):
+        best = None
+        for cutoff in quality_rules.CUTOFFS["symbols"]:
+            k = int(((row * 1e6).astype(int) / 1e6 > cutoff).sum())
+            if quality_rules.binomial_at_most(k, n, 0.02) > 0.05 / (strata + 1):
+                break
+            best = cutoff
+        assert chosen[s] == best
+        assert np.exp(-best / 0.02) <= 0.02
+
+
 def test_shards_hold_the_mixture(spark):
     n = 1003
     docs = documents(spark, [f"text {i % 50}" for i in range(n)]).withColumn("source", F.when(F.col("doc_id") % 3 > 0, "big").otherwise(F.lit(None)))

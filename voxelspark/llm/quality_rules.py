@@ -1,21 +1,24 @@
 """Quality rules whose cutoffs are chosen with a bound on false rejections.
 
 Every rule is a ratio measured on the whole text and rejects a document above
-a cutoff.  Cutoffs come from labelled documents: per stratum and rule,
-candidate cutoffs are tried from the most lenient to the strictest.  A cutoff
-is accepted while an exact binomial test shows that it rejects at most a given
-share of good documents; testing stops at the first that fails, so trying many
-cutoffs costs no confidence.  Risk is divided among the rules and the error
-probability among all strata and rules (Bonferroni), so that with probability
-``confidence`` no stratum loses more than ``max_false_rejection`` of its good
-documents to all rules together.  Where labels are too few to show that, a
-rule rejects nothing.
+a cutoff.  Cutoffs come from labelled documents: per stratum, one sequence of settings
+for all rules together is tried, from the most lenient to the strictest, so that each
+setting rejects all that the one before it does.  A setting is accepted while an
+exact binomial test shows that it rejects at most a given share of good documents;
+testing stops at the first that fails, so trying many settings costs no confidence.
+The error probability is divided among all strata (Bonferroni), so that with
+probability ``confidence`` no stratum loses more than ``max_false_rejection`` of the good
+documents that pass the base rule to all other rules together.  Where labels are too few to show that, the rules
+reject nothing; for 2 % at a confidence of 95 % and four strata, 217 good documents do.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
+from itertools import takewhile
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -41,8 +44,10 @@ RULES = {
     "repeated_words": "n_repeat_words / n_words",
     "capitals": "n_capitals / word_chars",
 }
-#: Candidate cutoffs, from lenient to strict.
-CUTOFFS = (0.9, 0.8, 0.7, 0.6, 0.5, 0.45, 0.4, 0.35, 0.3, 0.25, 0.2, 0.15, 0.1, 0.08, 0.06, 0.04, 0.02, 0.01)
+#: The most lenient and the strictest cutoff of each rule, and the number of settings from one to the other.
+LIMITS = {"symbols": (0.9, 0.02), "repeated_lines": (0.9, 0.1), "repeated_words": (0.5, 0.1), "capitals": (0.9, 0.1)}
+SETTINGS = 18
+CUTOFFS = {name: np.geomspace(*limits, SETTINGS).round(4).tolist() for name, limits in LIMITS.items()}
 
 MAX_STRATA = 10_000
 
@@ -134,34 +139,29 @@ def binomial_at_most(k: int, n: int, p: float) -> float:
 def choose_cutoffs(
     good: DataFrame, max_false_rejection: float = 0.02, confidence: float = 0.95
 ) -> DataFrame:
-    """``stratum, symbols, ...``: the strictest safe cutoff of every rule.
+    """``stratum, symbols, ...``: the cutoffs of the strictest safe setting.
 
-    ``good`` has ``stratum`` and ``counts`` of documents labelled good.  A
-    cutoff is null where none is safe.  One row of sums per stratum reaches the
+    ``good`` has ``stratum`` and ``counts`` of documents labelled good.
+    Cutoffs are null where no setting is safe.  One row of sums per stratum reaches the
     driver; more than ``MAX_STRATA`` strata are an error.
     """
-    sums = [F.count(F.lit(1)).alias("n")]
-    for name in RULES:
-        ratio = _rule(name, "counts.")
-        sums.append(F.array(*[F.count_if(ratio > c) for c in CUTOFFS]).alias(name))
-    strata = good.groupBy("stratum").agg(*sums).limit(MAX_STRATA + 1).collect()
+    rejected = [
+        F.count_if(reduce(or_, [_rule(name, "counts.") > cutoffs[setting] for name, cutoffs in CUTOFFS.items()]))
+        for setting in range(SETTINGS)]
+    strata = good.groupBy("stratum").agg(F.count(F.lit(1)).alias("n"), F.array(*rejected).alias("rejected")).limit(
+        MAX_STRATA + 1).collect()
     if len(strata) > MAX_STRATA:
         raise ValueError(f"more than {MAX_STRATA} strata: choose a coarser column")
-    risk = max_false_rejection / len(RULES)
-    error = (1 - confidence) / max(1, len(strata) * len(RULES))
+    error = (1 - confidence) / max(1, len(strata))
 
-    def strictest(rejected: list[int], n: int) -> float | None:
-        best = None
-        for cutoff, k in zip(CUTOFFS, rejected, strict=True):
-            if binomial_at_most(k, n, risk) > error:
-                break
-            best = cutoff
-        return best
+    def strictest(rejected: list[int], n: int) -> list[float | None]:
+        safe = list(takewhile(lambda k: binomial_at_most(k, n, max_false_rejection) <= error, rejected))
+        return [cutoffs[len(safe) - 1] if safe else None for cutoffs in CUTOFFS.values()]
 
     kind = good.schema["stratum"].dataType.simpleString()
     return good.sparkSession.createDataFrame(
-        [(s["stratum"], *(strictest(s[name], s["n"]) for name in RULES)) for s in strata],
-        f"stratum {kind}, " + ", ".join(f"{name} double" for name in RULES))
+        [(s["stratum"], *strictest(s["rejected"], s["n"])) for s in strata],
+        f"stratum {kind}, " + ", ".join(f"{name} double" for name in CUTOFFS))
 
 
 def _kept(counts: str, cutoffs: str) -> Column:
@@ -179,13 +179,14 @@ def learn_cutoffs(
 ) -> DataFrame:
     """Cutoffs per stratum from all labelled documents; see ``choose_cutoffs``.
 
+    Documents that fail the base rule are left out, as no cutoff changes what becomes of them.
     Counts are made before the join with the labels, so no text is shuffled.
     """
     ship_package(docs.sparkSession)
     counted = docs.select(
         F.col(id_col).alias("doc"), F.col(stratum_col).alias("stratum"), text_counts(F.col(text_col)).alias("counts"))
     good = labels.where(F.col(good_col) == 1).select(F.col(id_col).alias("doc")).distinct()
-    return choose_cutoffs(counted.join(good, "doc"), **limits)
+    return choose_cutoffs(counted.join(good, "doc").where(~base_failed("counts.")), **limits)
 
 
 def judge(
