@@ -112,7 +112,7 @@ def text_counts(text: Column) -> Column:
             found = count_texts(texts)
             yield pa.StructArray.from_arrays([pa.array(found[c]) for c in COUNTS], list(COUNTS))
 
-    return counts(text)
+    return counts.asNondeterministic()(text)  # so that a filter on the counts doesn't make them again
 
 
 def base_failed(counts: str = "") -> Column:
