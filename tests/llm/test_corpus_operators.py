@@ -379,6 +379,23 @@ def test_one_person_has_one_surrogate_however_written(spark):
     assert len({t.split("@")[1] for t in new[-36:]}) == 1
 
 
+def test_names_are_known_by_what_stands_around_them(spark):
+    # all people are made up
+    texts = ["Frau Robin Rossi kam.", "My name is Robin Rossi, hi", "Dr. Rossi, Mr O'Brien", "Zoran Kovac <zk@a.example>",
+             "Herr Professor Müller-Lüdenscheid sagte", "госпожа Петрова и г-н Олег Петров"]
+    other = ["Mr President saw New York.", "Herr Professor sagte", "The General Public License", "Mr. and Mrs", "Madame USA"]
+    new = [r.text for r in sorted(pii_surrogates.replace_entities(documents(spark, texts + other), "key").collect())]
+    assert new[len(texts):] == other
+    women, men = (pii_surrogates.GIVEN_NAMES[f"{gender} latin"] for gender in ("female", "male"))
+    given, family = re.fullmatch(r"Frau (\w+) ([A-Z][a-z]{4}) kam\.", new[0]).groups()
+    assert given in women and family != "Rossi" and new[1] == f"My name is {given} {family}, hi"
+    assert re.fullmatch(rf"Dr\. {family}, Mr [A-Z]'[A-Z][a-z]{{4}}", new[2]) and "Brien" not in new[2]
+    assert re.fullmatch(r"(\w+) [A-Z][a-z]{4} <\S+\.example\.org>", new[3])[1] in men and "Kovac" not in new[3]
+    assert re.fullmatch(r"Herr Professor [A-Z][a-z]{5}-[A-Z][a-z]{10} sagte", new[4]) and "denscheid" not in new[4]
+    one, he = re.fullmatch(r"госпожа ([А-Я][а-я]{6}) и г-н (\w+) [А-Я][а-я]{5}", new[5]).groups()
+    assert one != "Петрова" and he in pii_surrogates.GIVEN_NAMES["male cyrillic"]
+
+
 def test_small_sources_reach_all_shards(spark):
     docs = spark.createDataFrame([(i, "x", "large" if i < 800 else f"s{i}") for i in range(1600)], "doc_id int, text string, source string")
     rows = sharding.assign_shards(docs, shards=8).collect()

@@ -1,10 +1,12 @@
 """Replace personal data and secrets by surrogates of the same kind.
 
 Entities are found by pattern: e-mail addresses, phone, card and network
-numbers, secret tokens, and names that begin with a known given name.  Each
+numbers, secret tokens, and names.  A name is known by what stands around it, a title,
+an introduction such as "my name is" or an address behind it, or by a common given name.
+After a title or an introduction, up to two capitalised words count as the name.  Each
 person or number gets one surrogate for the whole corpus, drawn from a keyed hash,
-however an address is capitalised or a number is spaced.  Addresses of one domain keep a
-domain in common.  A surrogate keeps the format: digits stand for digits and letters for letters of the same
+however an address is capitalised, a number is spaced or a person is titled.  Addresses of
+one domain keep a domain in common, people of one family name a family name.  A surrogate keeps the format: digits stand for digits and letters for letters of the same
 case and script, card numbers stay valid, and names keep gender and script.
 Surrogates that another entity has already, or that are themselves an entity of
 the corpus, are drawn again, and get longer after a few draws, until all are distinct.
@@ -29,6 +31,26 @@ GIVEN_NAMES = {
     "male cyrillic": "Иван Пётр Сергей Алексей Дмитрий Николай Андрей Михаил".split(),
 }
 
+#: Titles before a name, by the gender that they tell; the last ones tell none.
+TITLES = {
+    "female": "Mrs Ms Frau Sra Señora Madame Mme госпожа г-жа".split(),
+    "male": "Mr Herrn Herr Señor Monsieur господин г-н".split(),
+    None: "Dr Professor Prof Doktor".split(),
+}
+#: Offices that follow a title in place of a name.
+OFFICES = "President Chairman Speaker Minister Justice Präsident Präsidentin Ministerin Kanzler Kanzlerin".split()
+#: Words after which people say their own names.
+INTRODUCTIONS = ["y name is", "ch heiße", "ein Name ist", "e m'appelle", "e llamo", "i nombre es", "еня зовут"]
+
+WORD = r"\p{Lu}(?:\p{Ll}|['’]\p{Lu})\p{Ll}*+(?:-?\p{Lu}\p{Ll}++)*+"
+TITLE = r"(?:(?:" + "|".join(t for titles in TITLES.values() for t in titles) + r")\.? )++"
+NAMES = [
+    rf"{TITLE}(?!(?:{'|'.join(OFFICES)})(?!\p{{L}})){WORD}(?: {WORD})?",
+    rf"(?=\p{{Lu}})(?<=(?:{'|'.join(INTRODUCTIONS)}) ){WORD}(?: {WORD})?",
+    rf"(?:{'|'.join(n for names in GIVEN_NAMES.values() for n in names)}) {WORD}",
+    rf"{WORD} {WORD}(?= <[^<>\s@]++@)",
+]
+
 #: Patterns by kind, tried in this order.  None can match inside a longer run of its own characters.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
@@ -36,7 +58,7 @@ PATTERNS = {
     "card": r"(?<![0-9.-])[0-9]{4}(?:[ -]?[0-9]{4}){3}(?![0-9]|[.-][0-9])",
     "phone": r"(?<![0-9])\+[0-9]{1,3}[ -]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[ -]?[0-9]{2,4}){2,4}(?![0-9])",
     "network": r"(?<![0-9.])(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])){3}(?![0-9]|\.[0-9])",
-    "name": r"(?<!\p{L})(?:" + "|".join(n for names in GIVEN_NAMES.values() for n in names) + r") \p{Lu}\p{Ll}++(?:-\p{Lu}\p{Ll}++)*+(?!\p{L})",
+    "name": rf"(?<!\p{{L}})(?:{'|'.join(NAMES)})(?!\p{{L}})",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
@@ -90,33 +112,54 @@ def _letters(entity: Column, key: Column, hexadecimal: Column) -> Column:
 def _identity(entity: Column, kind: Column) -> Column:
     """What stays the same however the entity is written."""
     return F.when(kind == "email", F.lower(entity)).when(
-        kind.isin("phone", "card"), F.regexp_replace(entity, "[^0-9+]", "")).otherwise(entity)
+        kind.isin("phone", "card"), F.regexp_replace(entity, "[^0-9+]", "")).when(
+        kind == "name", F.regexp_replace(entity, f"^{TITLE}", "")).otherwise(entity)
+
+
+def _titled_gender(entity: Column) -> Column:
+    """The gender that the title of a name tells, or null."""
+    titled = lambda gender: entity.rlike(rf"^(?:{'|'.join(TITLES[gender])})\.? ")
+    return F.when(titled("female"), "female").when(titled("male"), "male")
 
 
-def _surrogate(identity: Column, kind: Column, key: Column, domain_key: Column, extra: int) -> Column:
-    """A surrogate of the entity's kind, fixed by the keys; some kinds get ``extra`` characters more."""
+def _given_name(given: Column, gender: Column, key: Column) -> Column:
+    """A given name of the same script and gender; where nothing else tells it, the last letter does."""
+    script = F.when(given.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
+    group = F.concat_ws(" ", F.coalesce(gender, F.when(given.rlike("[aая]$"), "female").otherwise("male")), script)
+    for name, names in GIVEN_NAMES.items():
+        group = F.when(given.isin(names), name).otherwise(group)
+    chosen = given
+    for name, names in GIVEN_NAMES.items():
+        pick = F.element_at(F.array(*map(F.lit, names)), _number(key, F.lit(0)) % len(names) + 1)
+        chosen = F.when(group == name, pick).otherwise(chosen)
+    return chosen
+
+
+def _surrogate(identity: Column, kind: Column, gender: Column, key: Column, shared_key: Column, extra: int) -> Column:
+    """A surrogate of the entity's kind, fixed by the keys; some kinds get ``extra`` characters more.
+
+    ``shared_key`` is that of the domain of an address, or of a family name.
+    """
     letters = F.substring(F.translate(key, "0123456789", "ghijklmnop"), 41, extra)
     digits = F.substring(F.translate(key, "abcdef", "012345"), 41, extra)
     like = _letters(identity, key, F.lit(False))
-    domain = F.substring(F.translate(domain_key, "0123456789", "ghijklmnop"), 1, 10)
+    domain = F.substring(F.translate(shared_key, "0123456789", "ghijklmnop"), 1, 10)
     mail = F.concat(_letters(F.substring_index(identity, "@", 1), key, F.lit(False)), letters, F.lit("@"), domain, F.lit(".example.org"))
     network = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: (_number(key, i * 4) % 255 + 1).cast("string")), ".")
     body = F.regexp_replace(like, "[0-9]$", "0")
     card = F.regexp_replace(body, F.lit("0$"), ((10 - _check_digit_sum(_digits(body)) % 10) % 10).cast("string"))
-    given, family = F.substring_index(identity, " ", 1), F.substring_index(identity, " ", -1)
-    name = given
-    for names in GIVEN_NAMES.values():
-        chosen = F.element_at(F.array(*map(F.lit, names)), _number(key, F.lit(0)) % len(names) + 1)
-        name = F.when(given.isin(names), chosen).otherwise(name)
+    family = F.concat(_letters(F.substring_index(identity, " ", -1), shared_key, F.lit(False)), letters)
+    given = _given_name(F.substring_index(identity, " ", 1), gender, key)
+    name = F.when(identity.contains(" "), F.concat(given, F.lit(" "), family)).otherwise(family)
     return (
         F.when(kind == "email", mail).when(kind == "network", network).when(kind == "card", card)
         .when(kind == "token", _letters(identity, key, identity.rlike("^[0-9A-Fa-f]+$")))
-        .when(kind == "name", F.concat(name, F.lit(" "), _letters(family, key, F.lit(False)), letters))
+        .when(kind == "name", name)
         .otherwise(F.concat(like, digits)))
 
 
 def _written_like(entity: Column, kind: Column, surrogate: Column) -> Column:
-    """The surrogate with the entity's capitals, or with its spaces between the digits."""
+    """The surrogate with the entity's capitals, title, or spaces between the digits."""
     capital = F.concat(F.upper(F.substring(surrogate, 1, 1)), F.expr("substring(surrogate, 2)"))
     mail = F.when(entity == F.upper(entity), F.upper(surrogate)).when(entity.rlike(r"^\p{Lu}"), capital).otherwise(surrogate)
     new = F.regexp_replace(surrogate, "[^0-9]", "")
@@ -124,7 +167,8 @@ def _written_like(entity: Column, kind: Column, surrogate: Column) -> Column:
     spaced = F.array_join(F.transform(
         F.split(entity, ""), lambda c, i: F.when(c.rlike("[0-9]"), F.substring(new, upto(i + 1), F.lit(1))).otherwise(c)), "")
     rest = F.substring(new, upto(F.length(entity)) + 1, F.length(new))
-    return F.when(kind == "email", mail).when(kind.isin("phone", "card"), F.concat(spaced, rest)).otherwise(surrogate)
+    return F.when(kind == "email", mail).when(kind.isin("phone", "card"), F.concat(spaced, rest)).when(
+        kind == "name", F.concat(F.regexp_extract(entity, f"^{TITLE}", 0), surrogate)).otherwise(surrogate)
 
 
 def assign_surrogates(found: DataFrame, secret: str) -> DataFrame:
@@ -135,13 +179,16 @@ def assign_surrogates(found: DataFrame, secret: str) -> DataFrame:
     distinct = found.distinct().withColumn("kind", _kind(F.col("entity")))
     distinct = distinct.where((F.col("kind") != "card") | (_check_digit_sum(_digits(F.col("entity"))) % 10 == 0))
     distinct = distinct.withColumn("identity", _identity(F.col("entity"), F.col("kind"))).checkpoint()
-    waiting, given = distinct.select("kind", "identity").distinct().checkpoint(), None
+    gender = F.min(F.when(F.col("kind") == "name", _titled_gender(F.col("entity")))).alias("gender")
+    waiting, given = distinct.groupBy("kind", "identity").agg(gender).checkpoint(), None
     known = waiting.select(F.col("identity").alias("surrogate"))
     for draw in count():
         key = F.sha2(F.concat_ws("\n", F.lit(secret), "kind", "identity", F.lit(draw)), 256)
-        domain_key = F.sha2(F.concat_ws("\n", F.lit(secret), F.substring_index("identity", "@", -1)), 256)
+        shared = F.substring_index("identity", "@", -1)
+        shared = F.when(F.col("kind") == "name", F.substring_index("identity", " ", -1)).otherwise(shared)
+        shared_key = F.sha2(F.concat_ws("\n", F.lit(secret), shared), 256)
         drawn = waiting.withColumn("surrogate", _surrogate(
-            F.col("identity"), F.col("kind"), key, domain_key, max(0, draw + 1 - SHORT_DRAWS)))
+            F.col("identity"), F.col("kind"), F.col("gender"), key, shared_key, max(0, draw + 1 - SHORT_DRAWS)))
         first = Window.partitionBy("surrogate").orderBy("kind", "identity")
         taken = known if given is None else known.union(given.select("surrogate"))
         new = (
