@@ -53,8 +53,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token counts and digests of the remaining documents."""
-    return queries.token_digests(docs)
+    """Token ids of the remaining documents, with their number and digests."""
+    return queries.token_digests(docs, "token_ids")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

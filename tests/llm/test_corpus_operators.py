@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import hashlib
+import os
 import re
 import zlib
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from voxelspark.llm import (
-    byte_bpe, chat_format, decontamination, line_dedup, pii_surrogates, quality_rules, sharding, simhash_dedup,
+    byte_bpe, chat_format, decontamination, line_dedup, pii_surrogates, quality_rules, queries, sharding, simhash_dedup,
     substring_dedup, text_arrays, toxicity, xxh64,
 )
 
@@ -104,6 +105,23 @@ def test_pipeline_keeps_one_row_of_each_group_also_without_ids(spark):
     assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted([(0, a), (0, b), (1, c), (3, d), (3, e)])
 
 
+def test_pipeline_ends_in_token_ids(spark, tmp_path, ranks, monkeypatch):
+    monkeypatch.setenv("TOKENIZER_DIR", os.path.dirname(ranks))
+    monkeypatch.setattr(queries, "RANK_FILE", os.path.basename(ranks))
+    texts = [prose(i + 7000, 80 + i) for i in range(40)]
+    item = " ".join(prose(7100, 30).split())
+    texts += [texts[0], f"{texts[1]} {item} {texts[2]}", "too short", None, ""]
+    docs = documents(spark, texts).drop(*CLASHING)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    docs.where("doc_id < 20").selectExpr("doc_id", "1 quality", "0 toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    got = {r.doc_id: r for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    assert sorted(got) == list(range(40))
+    with open(ranks, "rb") as file:
+        encoding = byte_bpe.encoding(file.read())
+    assert all(list(r.token_ids) == encoding.encode_ordinary(texts[i]) and r.n_tokens == len(r.token_ids) for i, r in got.items())
+
+
 def expected_components(points, ids, radius):
     parent = list(range(len(points)))
 

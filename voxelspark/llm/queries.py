@@ -58,11 +58,12 @@ def token_ids(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
     return encoded.select("*", byte_bpe.decode(F.col("token_ids"), ranks).alias("decoded"))
 
 
-def token_digests(docs: DataFrame) -> DataFrame:
+def token_digests(docs: DataFrame, *more: str) -> DataFrame:
+    """Number of tokens and digests of each document, and ``more`` columns of ``token_ids``."""
     return token_ids(docs).select(
         "doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"), *more)
 
 
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
