@@ -98,3 +98,16 @@ def test_rebalance_keeps_foreground_and_a_share_of_background(spark):
         bg = n - n // 100
         assert abs(n0 - f * bg) <= 5 * math.sqrt(bg * f * (1 - f)) + 1
     assert sampling.rebalance(df, ["k"], 1.0).count() == n
+
+
+def test_lines_of_one_folder_are_parsed_by_many_tasks(spark, tmp_path):
+    """Also when they all lie in one of many files."""
+    from voxelspark.plans import model_jobs
+
+    for n in range(12):
+        part = "test" if n == 5 else "train"
+        lines = spark.range(64).select(F.lit(f"{part}/{n}.txt").alias("file"), F.col("id").alias("line"), F.lit("1").alias("value"))
+        lines.coalesce(1).write.mode("append").parquet(f"{tmp_path}/patch_lines.parquet")
+    shares = model_jobs._lines(spark, str(tmp_path), ("test",)).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in shares) == 64
+    assert max(r["count"] for r in shares) <= 16

@@ -23,27 +23,29 @@ from voxelspark.operators.ordering import dense_position
 from voxelspark.operators.volume_map import MAP_COLUMNS, score_volume
 from voxelspark.session import latest_complete_version, next_version, run_folder, work_root, write_new_text
 from voxelspark.sources import patch_lines as PL
-from voxelspark.sources.tables import ensemble_settings, patch_lines, spread
+from voxelspark.sources.tables import deal, ensemble_settings, patch_lines
 
 LOG = logging.getLogger(__name__)
 
 KEYS = ["file", "line"]
 
 
-def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(patch_lines(spark, folder).select("file", "line", "value"))
+def _lines(spark: SparkSession, folder: str, folders: tuple[str, ...]) -> DataFrame:
+    """The lines of some folders, dealt evenly: they may lie in few of the table's files."""
+    lines = patch_lines(spark, folder).select("file", "line", "value")
+    return deal(lines.where(PL.in_folders(F.col("file"), folders)))
 
 
 def _parsed(spark: SparkSession, folder: str) -> DataFrame:
-    return PL.parse(_lines(spark, folder))
+    return PL.parse(_lines(spark, folder, PL.LABELLED_FOLDERS))
 
 
 def _train_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return PL.parse(_lines(spark, folder), folders=("train",)).select(*KEYS, "pixels", "label")
+    return PL.parse(_lines(spark, folder, ("train",)), folders=("train",)).select(*KEYS, "pixels", "label")
 
 
 def _test_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return PL.parse(_lines(spark, folder), folders=("test",)).select(*KEYS, "pixels", "label")
+    return PL.parse(_lines(spark, folder, ("test",)), folders=("test",)).select(*KEYS, "pixels", "label")
 
 
 def settings(spark: SparkSession, folder: str, name: str = "reference") -> E.EnsembleSettings:
@@ -222,7 +224,7 @@ def train_and_evaluate(
 
 def _stored_patches(spark: SparkSession, folder: str, path: str, folders: tuple[str, ...]) -> DataFrame:
     """The valid patches of some folders, parsed once and read back from ``path``; logs how many lines were bad."""
-    judged = PL.parse_and_judge(_lines(spark, folder).where(PL.in_folders(F.col("file"), folders)))
+    judged = PL.parse_and_judge(_lines(spark, folder, folders))
     sinks.write_partitioned(judged, path, "folder")
     stored = spark.read.schema(judged.schema).parquet(path)
     bad = {r.reason: r["count"] for r in stored.where("reason IS NOT NULL").groupBy("reason").count().collect()}
