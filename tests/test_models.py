@@ -200,3 +200,11 @@ def test_scans_are_held_out_in_turn(spark, sf001):
     assert {(r.scan_id, r.model) for r in rows} == {(s, m) for s in scans for m in model_jobs.MODEL_COLUMNS}
     assert all((r.tn + r.fp, r.fn + r.tp) == (sizes.get((r.scan_id, 0), 0), sizes.get((r.scan_id, 1), 0)) for r in rows)
     assert {r.fold for r in rows} == set(range(min(3, len(scans)))) and len({(r.scan_id, r.fold) for r in rows}) == len(scans)
+
+
+def test_training_shuffles_features_over_enough_tasks(spark, monkeypatch):
+    placed, seen = E.placed, []
+    monkeypatch.setattr(E, "ROWS_PER_TASK", 50)
+    monkeypatch.setattr(E, "placed", lambda rows, keys, s: seen.append((rows.columns, s.training_partitions)) or placed(rows, keys, s))
+    E.fit_ensemble(_learnable(spark), ["file", "line"], SMALL.with_(rf_trees=2, bt1_rounds=1, bt2_rounds=1, training_partitions=2))
+    assert seen == [(["file", "line", "label", "features"], 12)]

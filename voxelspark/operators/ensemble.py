@@ -56,13 +56,17 @@ from voxelspark.sources.patch_lines import DEFAULT_SHAPE
 
 LOG = logging.getLogger(__name__)
 
+#: Training rows that one task holds at most, on average.
+ROWS_PER_TASK = 20_000
+
 
 @dataclass(frozen=True)
 class EnsembleSettings:
     """What a trained ensemble depends on, besides its rows.
 
-    ``training_partitions`` is the number of tasks that training can use at once.
-    Another number draws other samples; give large training sets one for each core.
+    ``training_partitions`` is the least number of tasks that training can use at once.
+    Another number draws other samples.  An ensemble's training uses more when there are more than
+    ``ROWS_PER_TASK`` rows for each.
     """
 
     name: str = "reference"
@@ -223,8 +227,10 @@ def fit_ensemble(rows: DataFrame, keys: list[str], s: EnsembleSettings, strict:
     """Fit RF1, BT1 and BT2 on three disjoint random thirds of ``rows``
     (``keys``, ``pixels``, ``label``).  With ``strict``, a split holding one
     class is an error; otherwise a warning."""
-    feats = with_features(split_training(rows.select(*keys, "pixels", "label"), keys, s), s.threshold, width=s.width)
-    feats = feats.persist()
+    tasks = max(s.training_partitions, -(-rows.count() // ROWS_PER_TASK))
+    # Features first: mostly dark patches are far smaller in sparse form, and these are shuffled and sorted.
+    feats = with_features(rows.select(*keys, "pixels", "label"), s.threshold, width=s.width)
+    feats = split_training(feats, keys, s.with_(training_partitions=tasks)).persist()
     try:
         s0 = feats.where(F.col("split") == 0)
         s1 = feats.where(F.col("split") == 1)

@@ -23,7 +23,7 @@ from voxelspark.operators.ordering import dense_position
 from voxelspark.operators.volume_map import MAP_COLUMNS, score_volume
 from voxelspark.session import latest_complete_version, next_version, run_folder, work_root, write_new_text
 from voxelspark.sources import patch_lines as PL
-from voxelspark.sources.tables import deal, ensemble_settings, patch_lines
+from voxelspark.sources.tables import deal, ensemble_settings, patch_lines, spread
 
 LOG = logging.getLogger(__name__)
 
@@ -31,9 +31,9 @@ KEYS = ["file", "line"]
 
 
 def _lines(spark: SparkSession, folder: str, folders: tuple[str, ...]) -> DataFrame:
-    """The lines of some folders, dealt evenly: they may lie in few of the table's files."""
-    lines = patch_lines(spark, folder).select("file", "line", "value")
-    return deal(lines.where(PL.in_folders(F.col("file"), folders)))
+    """The lines of some folders.  Those of a single one may lie in few of the table's files, so they are dealt evenly."""
+    lines = patch_lines(spark, folder).select("file", "line", "value").where(PL.in_folders(F.col("file"), folders))
+    return deal(lines) if len(folders) == 1 else spread(lines)
 
 
 def _parsed(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,7 +96,7 @@ def _computed(result: DataFrame, *cached: DataFrame) -> DataFrame:
 
 
 def _split(spark: SparkSession, folder: str, s: E.EnsembleSettings) -> DataFrame:
-    return _features(E.split_training(_train_rows(spark, folder), KEYS, s), s)
+    return E.split_training(_features(_train_rows(spark, folder), s), KEYS, s)
 
 
 def train_forest(spark: SparkSession, folder: str, setting: str = "reference") -> DataFrame:
