@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from voxelspark.operators import sampling
+from voxelspark.operators import map_distance, sampling
 from voxelspark.plans import model_jobs as M
 from voxelspark.plans import patch_jobs, volume_jobs
 from voxelspark.session import latest_complete_version
@@ -162,3 +162,12 @@ def test_exported_lines_and_sampled_centres(spark, sf001, tmp_path):
     n = all_.where("label = 0").count()
     assert some.where("label = 1").count() == all_.where("label = 1").count()
     assert abs(some.where("label = 0").count() - 0.2 * n) < 4 * (0.16 * n) ** 0.5 and some.exceptAll(all_).isEmpty()
+
+
+def test_distances_are_measured_by_many_tasks(spark):
+    """Few voxels are marked, but each cube of them takes long."""
+    at = spark.range(40).select(F.lit(1).cast("bigint").alias("scan_id"), *[(F.col("id") * 64).cast("int").alias(a) for a in "xyz"])
+    found = map_distance.distance_scores(at.withColumn("vote", F.lit(1)), at.withColumn("label", F.lit(1)))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan
+    assert {(r["predicted"], r["predicted_near"], r["traced_near"]) for r in found.collect()} == {(40, 40, 40)}

@@ -45,17 +45,27 @@ def distance_scores(scored: DataFrame, trace: DataFrame, farthest: int = 5) -> D
     both = scored.select(*VOXEL, (F.col("vote") == 1).alias("predicted"), F.lit(True).alias("mapped")).join(traced, VOXEL, "full")
     marked = both.na.fill(False, ["predicted", "mapped", "traced"]).where("predicted OR traced")
 
+    nothing = pa.schema(
+        [("scan_id", pa.int64()), ("tolerance", pa.int32()), *((c, pa.int64()) for c in COUNTS)]).empty_table()
+
     def measure(key: tuple, rows: pa.Table) -> pa.Table:
         scan, *place = (k.as_py() for k in key)
         cube = Cube(place, *(rows.column(axis).to_numpy() for axis in "xyz"), SIDE, farthest)
+        if not cube.core.any():
+            return nothing
+        # Nothing lies outside the voxels' own box, so no distance is needed there.
+        box = tuple(slice(axis.min(), axis.max() + 1) for axis in cube.at)
+        at = tuple(axis - axis.min() for axis in cube.at)
         predicted, on_trace, mapped = (rows.column(c).to_numpy() for c in ("predicted", "traced", "mapped"))
         columns = []
         for these, others in ((predicted, on_trace), (on_trace & mapped, predicted)):
-            apart = squared_distances(cube.block(others, False), farthest)[cube.at][these & cube.core]
+            apart = squared_distances(cube.block(others, False)[box], farthest)[at][these & cube.core]
             columns += [np.full(farthest + 1, len(apart)), (apart <= np.arange(farthest + 1)[:, None] ** 2).sum(1)]
         return pa.table([np.full(farthest + 1, scan), np.arange(farthest + 1, dtype=np.int32), *columns], ["scan_id", "tolerance", *COUNTS])
 
-    counts = in_cubes(marked, SIDE, farthest).groupBy(*CUBE).applyInArrow(
+    # Few voxels are marked, but a cube of them takes long: with a number given, Spark doesn't merge these partitions.
+    tasks = int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = in_cubes(marked, SIDE, farthest).repartition(tasks, *CUBE).groupBy(*CUBE).applyInArrow(
         measure, "scan_id bigint, tolerance int, " + ", ".join(f"{c} bigint" for c in COUNTS))
     counts = counts.groupBy("scan_id", "tolerance").agg(*[F.sum(c).alias(c) for c in COUNTS])
     scans = scored.select("scan_id").distinct().withColumn("tolerance", F.explode(F.sequence(F.lit(0), F.lit(farthest))))
