@@ -49,3 +49,10 @@ def test_zone_around_the_trace(spark):
     trace = spark.createDataFrame([(1, 0, 0, 0, 1), (1, 3, 0, 0, 1), (1, 9, 9, 9, 0)], "scan_id bigint, x int, y int, z int, label int")
     got = {(r.x, r.y, r.z): r.traced for r in volume.trace_zone(trace).collect()}
     assert got == {(x, y, z): y == z == 0 and x in (0, 3) for x in range(-2, 6) for y in range(-2, 3) for z in range(-2, 3)}
+
+
+def test_cleaning_merges_the_deliveries_once(spark, sf0001, monkeypatch):
+    clean, seen = J.cleaning.clean_volume, []
+    monkeypatch.setattr(J.cleaning, "clean_volume", lambda current: seen.append(current.inputFiles()) or clean(current))
+    J.clean_volumes(spark, sf0001)
+    assert seen[0] and not any("scan_voxels" in name for name in seen[0])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from voxelspark.operators.cubes import CUBE, Cube, in_cubes
 from voxelspark.operators.volume import VOXEL, valid_intensity
-from voxelspark.session import ship_package
+from voxelspark.session import run_folder, ship_package
 
 SIDE = 24
 #: Neighbours that a voxel is judged by at least, and those on either side that may be specks themselves.
@@ -30,7 +30,7 @@ def slice_levels(current: DataFrame) -> DataFrame:
     ranked = counts.withColumns({"upto": upto, "n": F.sum("k").over(one_slice)}).withColumn("cut", F.floor(F.col("n") / 4))
     inner = F.greatest(F.least("upto", F.col("n") - F.col("cut")) - F.greatest(F.col("upto") - F.col("k"), "cut"), F.lit(0))
     levels = ranked.groupBy("scan_id", "z").agg((F.sum(inner * F.col("intensity")) / F.sum(inner)).alias("level"))
-    return levels.join(levels.groupBy("scan_id").agg(F.median("level").alias("scan_level")), "scan_id")
+    return levels.withColumn("scan_level", F.median("level").over(Window.partitionBy("scan_id")))
 
 
 def without_specks(values: np.ndarray, around: np.ndarray) -> np.ndarray:
@@ -52,10 +52,14 @@ def clean_volume(current: DataFrame) -> DataFrame:
     stands out from its 26 neighbours back to the third most extreme of them, and fills missing
     ones.  Lines stay, as a voxel of a line has two neighbours on it or more.
     """
-    ship_package(current.sparkSession)
+    spark = current.sparkSession
+    ship_package(spark)
+    # Stored, so that Spark sees how few they are and needn't shuffle the voxels to join them.
+    levels, path = slice_levels(current), run_folder(spark, "slice_levels")
+    levels.write.parquet(path)
     v, level, scan_level = F.col("intensity"), F.col("level"), F.col("scan_level")
     scaled = F.when((level == 0) | (scan_level == 0), v).otherwise(F.least(v * scan_level / F.nullif(level, F.lit(0.0)), F.lit(255.0)))
-    levelled = current.select(*VOXEL, "intensity").join(slice_levels(current), ["scan_id", "z"], "left").select(
+    levelled = current.select(*VOXEL, "intensity").join(spark.read.schema(levels.schema).parquet(path), ["scan_id", "z"], "left").select(
         *VOXEL, F.when(valid_intensity(v), scaled).alias("levelled"))
     steps = np.array([s for s in product((-1, 0, 1), repeat=3) if any(s)])
 

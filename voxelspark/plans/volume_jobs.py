@@ -65,7 +65,10 @@ def trace_fibres(spark: SparkSession, folder: str, out: str | None = None) -> Da
 
 def clean_volumes(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """All scans with even brightness and without specks, written by scan to ``out``."""
-    out, clean = out or run_folder(spark, "clean_volumes"), cleaning.clean_volume(current_volume(spark, folder))
+    # Merged once and read back, as the levels and the cleaning both need all of it.
+    current, merged = current_volume(spark, folder).select(*V.VOXEL, "intensity"), f"{run_folder(spark, 'clean_volumes')}/merged"
+    sinks.write_table(current, merged)
+    out, clean = out or run_folder(spark, "clean_volumes"), cleaning.clean_volume(spark.read.schema(current.schema).parquet(merged))
     sinks.write_partitioned(clean, out, "scan_id")
     return spark.read.schema(clean.schema).parquet(out).select(*clean.columns)
 
