@@ -56,3 +56,17 @@ def test_cleaning_merges_the_deliveries_once(spark, sf0001, monkeypatch):
     monkeypatch.setattr(J.cleaning, "clean_volume", lambda current: seen.append(current.inputFiles()) or clean(current))
     J.clean_volumes(spark, sf0001)
     assert seen[0] and not any("scan_voxels" in name for name in seen[0])
+
+
+@pytest.fixture
+def small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(volume, "ROWS_PER_TASK", 10)
+    return spark.range(1000).select(
+        F.lit(1).cast("bigint").alias("scan_id"), F.col("id").cast("int").alias("x"), F.lit(0).alias("y"), F.lit(0).alias("z"),
+        F.timestamp_seconds("id").alias("received_at"))
+
+
+def test_class_shares_are_counted_in_small_tasks(spark, small_tasks):
+    share = volume.scan_class_share(small_tasks, small_tasks.where("x < 10").withColumn("label", F.lit(1)))
+    assert ", 100), REPARTITION_BY_NUM" in share._jdf.queryExecution().executedPlan().toString()
+    assert share.first()["foreground"] == 10

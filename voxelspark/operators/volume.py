@@ -20,6 +20,9 @@ VOXEL = ["scan_id", "x", "y", "z"]
 HALF_XY = 10
 HALF_Z = 3
 
+#: Deliveries that a task groups by voxel at a time, on average.
+ROWS_PER_TASK = 2_000_000
+
 
 def _latest_delivery() -> Column:
     """Struct whose maximum is the winning delivery of a voxel: latest
@@ -143,6 +146,16 @@ def scan_summary(deliveries: DataFrame, volumes: DataFrame) -> DataFrame:
     )
 
 
+def dealt_by_voxel(deliveries: DataFrame) -> DataFrame:
+    """``deliveries`` dealt by voxel over tasks of some ``ROWS_PER_TASK`` rows.
+
+    Voxels take little room in files, so one task could read a hundred million of them.  Whatever
+    keeps something for each voxel then stays small, however large the table.
+    """
+    least = int(deliveries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return deliveries.repartition(max(least, -(-deliveries.count() // ROWS_PER_TASK)), *VOXEL)
+
+
 def positions(deliveries: DataFrame) -> DataFrame:
     """Distinct voxel positions that have any delivery."""
     return deliveries.select(*VOXEL).distinct()
@@ -150,7 +163,7 @@ def positions(deliveries: DataFrame) -> DataFrame:
 
 def scan_class_share(deliveries: DataFrame, trace: DataFrame) -> DataFrame:
     """Foreground share per scan from the current trace, and stray marks."""
-    pos = positions(deliveries).withColumn("_pos", F.lit(True))
+    pos = positions(dealt_by_voxel(deliveries.select(*VOXEL))).withColumn("_pos", F.lit(True))
     fg = trace.where(F.col("label") == 1).select(*VOXEL).withColumn("_fg", F.lit(True))
     both = pos.join(fg, VOXEL, "full_outer")
     per_scan = both.groupBy("scan_id").agg(
