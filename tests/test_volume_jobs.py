@@ -70,3 +70,10 @@ def test_class_shares_are_counted_in_small_tasks(spark, small_tasks):
     share = volume.scan_class_share(small_tasks, small_tasks.where("x < 10").withColumn("label", F.lit(1)))
     assert ", 100), REPARTITION_BY_NUM" in share._jdf.queryExecution().executedPlan().toString()
     assert share.first()["foreground"] == 10
+
+
+def test_slices_are_checked_in_small_tasks(spark, small_tasks):
+    volumes = spark.createDataFrame([(1, 1001, 1)], "scan_id bigint, nx int, ny int")
+    found = volume.volume_completeness(small_tasks, volumes)
+    assert ", 100), REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
+    assert found.first()["missing"] == 1

@@ -183,7 +183,7 @@ def scan_class_share(deliveries: DataFrame, trace: DataFrame) -> DataFrame:
 def volume_completeness(deliveries: DataFrame, volumes: DataFrame) -> DataFrame:
     """Per slice: declared vs delivered positions, positions outside the
     declared size, and whether any position was delivered again later."""
-    per_voxel = deliveries.groupBy(*VOXEL).agg(
+    per_voxel = dealt_by_voxel(deliveries.select(*VOXEL, "received_at")).groupBy(*VOXEL).agg(
         (F.min("received_at") < F.max("received_at")).alias("_again"))
     v = per_voxel.join(volumes.select("scan_id", "nx", "ny"), "scan_id", "left")
     listed = F.col("nx").isNotNull()
