@@ -208,3 +208,8 @@ def test_training_shuffles_features_over_enough_tasks(spark, monkeypatch):
     monkeypatch.setattr(E, "placed", lambda rows, keys, s: seen.append((rows.columns, s.training_partitions)) or placed(rows, keys, s))
     E.fit_ensemble(_learnable(spark), ["file", "line"], SMALL.with_(rf_trees=2, bt1_rounds=1, bt2_rounds=1, training_partitions=2))
     assert seen == [(["file", "line", "label", "features"], 12)]
+
+
+def test_a_million_rows_train_in_few_tasks():
+    settings = E.EnsembleSettings()
+    assert [E.training_tasks(n, settings) for n in (1_000, 900_000, 1_200_000)] == [16, 16, 20]

@@ -56,8 +56,9 @@ from voxelspark.sources.patch_lines import DEFAULT_SHAPE
 
 LOG = logging.getLogger(__name__)
 
-#: Training rows that one task holds at most, on average.
-ROWS_PER_TASK = 20_000
+#: Training rows that one task holds at most, on average; each of the three learners sees a third.
+#: In every step of a tree, each task sends counts for all pixels, so fewer tasks shuffle less.
+ROWS_PER_TASK = 60_000
 
 
 @dataclass(frozen=True)
@@ -223,11 +224,16 @@ def split_training(rows: DataFrame, keys: list[str], s: EnsembleSettings) -> Dat
     return split_rows(placed(rows, keys, s), keys, seed=s.split_seed)
 
 
+def training_tasks(rows: int, s: EnsembleSettings) -> int:
+    """Over how many tasks an ensemble's training rows are dealt."""
+    return max(s.training_partitions, -(-rows // ROWS_PER_TASK))
+
+
 def fit_ensemble(rows: DataFrame, keys: list[str], s: EnsembleSettings, strict: bool = False) -> Ensemble:
     """Fit RF1, BT1 and BT2 on three disjoint random thirds of ``rows``
     (``keys``, ``pixels``, ``label``).  With ``strict``, a split holding one
     class is an error; otherwise a warning."""
-    tasks = max(s.training_partitions, -(-rows.count() // ROWS_PER_TASK))
+    tasks = training_tasks(rows.count(), s)
     # Features first: mostly dark patches are far smaller in sparse form, and these are shuffled and sorted.
     feats = with_features(rows.select(*keys, "pixels", "label"), s.threshold, width=s.width)
     feats = split_training(feats, keys, s.with_(training_partitions=tasks)).persist()
