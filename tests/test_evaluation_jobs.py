@@ -171,3 +171,13 @@ def test_distances_are_measured_by_many_tasks(spark):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "REPARTITION_BY_NUM" in plan
     assert {(r["predicted"], r["predicted_near"], r["traced_near"]) for r in found.collect()} == {(40, 40, 40)}
+
+
+def test_settings_share_patches_that_are_parsed_once(spark, tmp_path, monkeypatch):
+    spark.createDataFrame([(1, "one"), (2, "two")], "setting_id int, name string").write.parquet(f"{tmp_path}/ensemble_settings.parquet")
+    parsed, trained = [], []
+    metrics = spark.createDataFrame([("VOTE", 1, 0, 0, 1, 1.0)], "model string, tn bigint, fp bigint, fn bigint, tp bigint, accuracy double")
+    monkeypatch.setattr(M, "_stored_patches", lambda *args: parsed.append(args) or "patches")
+    monkeypatch.setattr(M, "train_and_evaluate", lambda spark, folder, name, patches: trained.append((name, patches)) or metrics)
+    assert [r.setting for r in M.evaluate_settings(spark, str(tmp_path)).orderBy("setting").collect()] == ["one", "two"]
+    assert len(parsed) == 1 and trained == [("one", "patches"), ("two", "patches")]
