@@ -98,3 +98,13 @@ def test_an_empty_table_can_be_read(spark, tmp_path):
     assert table.read().count() == 0
     assert table.upsert(_deliveries(spark), "some")
     assert _rows(table.read()) == _rows(merge_voxels(_deliveries(spark)))
+
+
+def test_an_upsert_shuffles_its_rows_once(spark, tmp_path, monkeypatch):
+    write, plans = VolumeTable._write, []
+    monkeypatch.setattr(VolumeTable, "_write", lambda self, rows, *rest: plans.append(
+        rows._jdf.queryExecution().executedPlan().toString()) or write(self, rows, *rest))
+    table, d = VolumeTable(spark, str(tmp_path / "t")), _deliveries(spark)
+    assert table.upsert(d, "a") and table.upsert(d, "b")
+    assert [plan.count("Exchange ") for plan in plans] == [1, 1]
+    assert _rows(table.read()) == _rows(merge_voxels(d.unionByName(d)))

@@ -44,12 +44,14 @@ class VersionedTable:
         part: Column,
         range_keys: Sequence[str],
         prepare: Callable[[DataFrame], DataFrame] | None = None,
+        merges_in_place: bool = False,
     ):
         """``prepare`` turns a raw batch into table rows (default: unchanged);
         ``merge`` reduces stored rows and prepared rows to one row per key;
         ``part`` names a row's part by columns that are in every key and in raw
         batches; ``range_keys`` spread the rows over the writers, the columns of
-        ``part`` first."""
+        ``part`` first; ``merges_in_place`` says that ``merge`` groups by just these, so that
+        rows are sent to their writers before they are merged, and only once."""
         self.spark = spark
         self.path = path.rstrip("/")
         self.columns = list(columns)
@@ -57,6 +59,7 @@ class VersionedTable:
         self.part = part
         self.range_keys = list(range_keys)
         self.prepare = prepare or (lambda df: df)
+        self.merges_in_place = merges_in_place
 
     def _marker(self) -> dict:
         latest = latest_complete_version(self.spark, self.path)
@@ -100,7 +103,11 @@ class VersionedTable:
         if marker["parts"]:
             touched = self.parts_of(batch)
             rows = self._read(marker, touched).unionByName(rows)
-        self._write(self.merge(rows), touched, marker, batch_id, stream)
+        if self.merges_in_place:
+            rows = self.merge(rows.repartitionByRange(*self.range_keys))
+        else:
+            rows = self.merge(rows).repartitionByRange(*self.range_keys)
+        self._write(rows, touched, marker, batch_id, stream)
         return True
 
     def replace(
@@ -110,17 +117,17 @@ class VersionedTable:
         marker = self._marker()
         if self._is_merged(marker, batch_id, stream):
             return False
+        rows = rows.repartitionByRange(*self.range_keys)
         self._write(rows, marker["parts"] if parts is None else parts, marker, batch_id, stream)
         return True
 
     def _write(
         self, rows: DataFrame, replaced: Iterable[str], marker: dict, batch_id: str | int, stream: str | None
     ) -> None:
+        """``rows`` come in ranges of their keys, which spreads a part with most rows over many writers."""
         rows = rows.select(*self.columns)
         target = f"{self.path}/v{next_version(self.spark, self.path):05d}"
-        # Range partitioning spreads a part with most rows over many writers.
-        spread = rows.withColumn(PART, self.part).repartitionByRange(*self.range_keys)
-        spread.write.mode("errorifexists").partitionBy(PART).parquet(f"{target}/data")
+        rows.withColumn(PART, self.part).write.mode("errorifexists").partitionBy(PART).parquet(f"{target}/data")
         gone = set(replaced)
         parts = {p: folder for p, folder in marker["parts"].items() if p not in gone}
         for name in list_names(self.spark, f"{target}/data"):

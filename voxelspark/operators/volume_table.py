@@ -10,7 +10,7 @@ its own block only.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxelspark.operators.versioned_table import VersionedTable, part_name
@@ -26,8 +26,13 @@ def slice_block() -> Column:
     return part_name(F.col("scan_id"), F.floor(F.col("z") / SLICES_PER_PART))
 
 
+def _as_voxels(batch: DataFrame) -> DataFrame:
+    """Raw deliveries as rows of the table, each delivered once; merged voxels stay as they are."""
+    return batch if "deliveries" in batch.columns else batch.withColumn("deliveries", F.lit(1).cast("bigint"))
+
+
 class VolumeTable(VersionedTable):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(
-            spark, path, COLUMNS, merge=merge_voxels, part=slice_block(), range_keys=BY_SLICE, prepare=merge_voxels
-        )
+            spark, path, COLUMNS, merge=merge_voxels, part=slice_block(), range_keys=BY_SLICE, prepare=_as_voxels,
+            merges_in_place=True)
