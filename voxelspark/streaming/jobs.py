@@ -212,10 +212,9 @@ def track_slice_arrival(
     on_time = F.col("received_at") <= F.col("acquired_at") + allowed
 
     def prepare(batch: DataFrame) -> DataFrame:
-        return _merge_partials(batch.select(
+        return batch.select(
             "scan_id", "z", "x", "y", on_time.cast("long").alias("on_time_rows"),
-            (~on_time).cast("long").alias("late_rows"), F.col("acquired_at").alias("last_acquired"),
-        ))
+            (~on_time).cast("long").alias("late_rows"), F.col("acquired_at").alias("last_acquired"))
 
     def slice_table(name: str, columns: list[str]) -> VersionedTable:
         return VersionedTable(
@@ -223,7 +222,7 @@ def track_slice_arrival(
 
     partials = VersionedTable(
         spark, f"{root}/partials", SLICE_PARTIAL_COLUMNS, merge=_merge_partials, part=slice_block(),
-        range_keys=BY_SLICE, prepare=prepare,
+        range_keys=BY_SLICE, prepare=prepare, merges_in_place=True,
     )
     emitted = slice_table("emitted", SLICE_COUNT_COLUMNS)
     waiting = slice_table("waiting", [*SLICE_COUNT_COLUMNS, "last_acquired"])
