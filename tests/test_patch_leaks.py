@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
 from voxelspark.functions.geometry import VARIANTS, permutation
+from voxelspark.operators import patch_leaks
 from voxelspark.operators.patch_leaks import leaked_patches
 
 SCHEMA = "file string, line bigint, pixels array<double>"
@@ -30,3 +32,10 @@ def test_finds_turned_brighter_and_noisy_copies_only(spark):
         found = min(np.abs(np.nan_to_num(tests[r.line])[o] - train[r.train_line]).mean() for o in orders)
         assert abs(r.difference - found) < 1e-9 and found <= 2.5
     assert leaked_patches(rows("a", tests[:2]), rows("b", train).limit(0)).collect() == []
+
+
+def test_patches_are_packed_without_loss():
+    patches = [[0.0] * 3000 + [0.1, 255.0, -3.5], [7.0] * 3000 + [float("nan"), None, 1e-9]]
+    packed = patch_leaks._packed.func(pa.array(patches, pa.list_(pa.float64())))
+    assert all(len(patch) < 300 for patch in packed.to_pylist())
+    assert patch_leaks._unpacked(packed).tolist() == [patches[0], [7.0] * 3000 + [0.0, 0.0, 1e-9]]

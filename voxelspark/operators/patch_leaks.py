@@ -10,6 +10,7 @@ wrong neighbours apart before any pixels are compared.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import cache
 
@@ -17,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, FloatType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, FloatType
 
 from voxelspark.functions.geometry import VARIANTS, permutation
 from voxelspark.session import run_folder, ship_package
@@ -55,11 +56,21 @@ def _summary(patches: pa.Array) -> pa.Array:
     return pa.array(list((_pixels(patches) @ weights + start).astype(np.float32)), pa.list_(pa.float32()))
 
 
+@F.arrow_udf(BinaryType())
+def _packed(patches: pa.Array) -> pa.Array:
+    """Patches as compressed bytes, a fraction of their size when they are moved between tasks."""
+    return pa.array([zlib.compress(row.tobytes(), 1) for row in _pixels(patches)] if len(patches) else [], pa.binary())
+
+
+def _unpacked(patches: pa.Array) -> np.ndarray:
+    return np.stack([np.frombuffer(zlib.decompress(patch)) for patch in patches.to_pylist()])
+
+
 @F.arrow_udf(DoubleType())
 def _difference(a: pa.Array, b: pa.Array) -> pa.Array:
     if not len(a):
         return pa.array([], pa.float64())
-    one, other = _pixels(a), _pixels(b)
+    one, other = _unpacked(a), _unpacked(b)
     return pa.array(np.min([np.abs(one[:, order] - other).mean(1) for order in _symmetries()], axis=0))
 
 
@@ -112,8 +123,9 @@ def leaked_patches(tests: DataFrame, train: DataFrame, most: float = 2.5) -> Dat
     square = F.aggregate(F.zip_with("id_numbers", "other_numbers", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda t, v: t + v)
     likely = pairs.join(numbers("id"), "id").join(numbers("other"), "other").where(
         square <= (SLACK * most) ** 2 * TABLES * (KEYS + 1)).select("id", "other")
-    asked_pixels = patches.select("id", "file", "line", "pixels")
-    known_pixels = patches.select(
+    packed = patches.withColumn("pixels", _packed("pixels"))
+    asked_pixels = packed.select("id", "file", "line", "pixels")
+    known_pixels = packed.select(
         F.col("id").alias("other"), F.col("file").alias("train_file"), F.col("line").alias("train_line"), F.col("pixels").alias("known_pixels"))
     compared = likely.join(asked_pixels, "id").join(known_pixels, "other").select(
         "file", "line", "train_file", "train_line", _difference("pixels", "known_pixels").alias("difference"))
