@@ -38,6 +38,16 @@ def test_line_rules(spark):
     parsed = {r.line: r for r in PL.parse(_lines(spark, values), TINY).collect()}
     assert parsed[1].pixels == [0.0, 20.0, 20.5, 255.0] and parsed[1].label == 1
     assert parsed[3].pixels == [30.0, 0.0, 0.0, 0.0]
+
+
+def test_only_lines_that_may_need_it_are_searched(spark):
+    # Made-up lines: commas at the end go also before a line break.
+    values = ["1,2,3,4,0,,\n", "1,2,3,4,0,\r\n", "1,2,3,4,0,\u2028", ",,,", "1, ,x,4,0", "1,2,3,4,0\n"]
+    checked = PL.validate(_lines(spark, values), TINY)
+    assert [r.reason for r in checked.orderBy("line").collect()] == [None, None, "not_number", "width", "empty", None]
+    steps = checked._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    split = next(i for i, step in enumerate(steps) if "Generate inline" in step)
+    assert "RLIKE" in "".join(steps[:split]) and "RLIKE" not in "".join(steps[split:])
     assert math.isnan(parsed[4].pixels[0])
     assert parsed[9].pixels[0] == 12.0
     assert set(parsed) == {1, 2, 3, 4, 9}

@@ -13,6 +13,7 @@ Spark generates code for.  No row passes through Python.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,9 +61,14 @@ def in_folders(file: Column, folders: tuple[str, ...]) -> Column:
     return cond if cond is not None else F.lit(False)
 
 
+#: What ends a line, after which ``$`` in a pattern still matches.
+_LINE_ENDS = "\n\r\u0085\u2028\u2029"
+
+
 def _stripped(value: Column) -> Column:
-    """The line without trailing commas."""
-    return F.regexp_replace(value, ",+$", "")
+    """The line without trailing commas.  Only a line that may have some is searched, as lines are long."""
+    may = reduce(Column.__or__, [value.endswith(end) for end in "," + _LINE_ENDS])
+    return F.when(may, F.regexp_replace(value, ",+$", "")).otherwise(value)
 
 
 def split_fields(lines: DataFrame) -> DataFrame:
@@ -94,22 +100,23 @@ def _checked(lines: DataFrame, shape: PatchShape, keep_value: bool = False) -> D
     base = fenced(
         split,
         n_fields=F.size("_fields").cast("int"),
-        empty=F.col("_line").rlike(r"(^|,)[ \t\r\n\f\x0B]*(,|$)"),
         values=F.expr("try_cast(_fields AS array<double>)"),
-    ).drop("_line", "_fields")
+    ).drop("_fields")
     if not keep_value:
         base = base.drop("value")
     labelled = F.col("folder").isin(*LABELLED_FOLDERS)
     expected = F.when(labelled, F.lit(shape.width + 1)).otherwise(F.lit(shape.width))
-    not_number = F.size(F.array_compact("values")) < F.size("values")
+    not_number = F.exists("values", lambda v: v.isNull())
+    # An empty field is no number either, so only lines with such a field are searched for one.
+    empty = F.col("_line").rlike(r"(^|,)[ \t\r\n\f\x0B]*(,|$)")
     last = F.element_at("values", -1)
     reason = (
         F.when(F.col("n_fields") != expected, "width")
-        .when(F.col("empty"), "empty")
+        .when(not_number & empty, "empty")
         .when(not_number, "not_number")
         .when(labelled & ~last.isin(0.0, 1.0), "label")
     )
-    return base.withColumn("reason", reason).drop("empty")
+    return base.withColumn("reason", reason).drop("_line")
 
 
 def validate(lines: DataFrame, shape: PatchShape = DEFAULT_SHAPE, keep_invalid: bool = False) -> DataFrame:
