@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from voxelspark.streaming import alerts
 from voxelspark.streaming.alerts import alert_stalled_scans
 from voxelspark.streaming.jobs import SCAN_VOXELS_SCHEMA
 
@@ -52,3 +54,17 @@ def test_alerts(spark, tmp_path, batches):
                 "scan_id", F.unix_seconds("stalled_since").alias("t"), "slices").collect()]
             assert len(got) == len(set(got)) and set(got) == plain_alerts(rows[:high], nz)
     assert len(got) > 5
+
+
+@pytest.mark.parametrize("held", [3, 500_000])
+def test_a_task_passes_on_two_times_of_each_slice(monkeypatch, held):
+    monkeypatch.setattr(alerts, "SLICES_HELD", held)
+    rows = [(scan, z, 10 * z + i) for i in range(50) for scan in (1, 2) for z in (0, 1)]
+    columns = zip(*rows, strict=True)
+    table = pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.timestamp("us")), strict=True)], ["scan_id", "z", "received_at"])
+    found = pa.Table.from_batches(alerts._slice_times(iter(table.to_batches(max_chunksize=7))))
+    times = {}
+    for scan, z, at in zip(*(c.to_pylist() for c in found.set_column(2, "at", found["received_at"].cast(pa.int64())).columns), strict=True):
+        times.setdefault((scan, z), []).append(at)
+    assert {k: (min(v), max(v)) for k, v in times.items()} == {(scan, z): (10 * z, 10 * z + 49) for scan in (1, 2) for z in (0, 1)}
+    assert held == 3 or len(found) == 8

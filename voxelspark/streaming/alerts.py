@@ -17,13 +17,33 @@ ALERTS = "scan_id bigint, since bigint, slices bigint"
 STATE = "seen array<int>, last bigint, slices bigint, waiting boolean"
 
 
+#: Slices of which a task keeps the times before it passes them on.
+SLICES_HELD = 500_000
+
+
 def _slice_times(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The first and last time of each slice in a batch, which is all that matters of its voxels."""
+    """The first and last time of each slice in a task's rows, which is all that matters of its voxels."""
+    names = ["scan_id", "z", "first", "last"]
+
+    def merged(tables: list[pa.Table]) -> pa.Table:
+        found = pa.concat_tables(tables).group_by(names[:2]).aggregate([("first", "min"), ("last", "max")])
+        return found.select(["scan_id", "z", "first_min", "last_max"]).rename_columns(names)
+
+    def sent(found: pa.Table) -> Iterator[pa.RecordBatch]:
+        for which in names[2:]:
+            yield from found.select([*names[:2], which]).rename_columns([*names[:2], "received_at"]).combine_chunks().to_batches()
+
+    held, new, rows = [], [], 0
     for batch in batches:
-        found = pa.table(batch).group_by(["scan_id", "z"]).aggregate([("received_at", "min"), ("received_at", "max")])
-        for which in ("min", "max"):
-            times = found.select(["scan_id", "z", f"received_at_{which}"]).rename_columns(["scan_id", "z", "received_at"])
-            yield from times.combine_chunks().to_batches()
+        times = batch.column("received_at")
+        new.append(pa.table([batch.column("scan_id"), batch.column("z"), times, times], names))
+        rows += len(batch)
+        if rows >= SLICES_HELD:
+            held, new, rows = [merged(held + new)], [], 0
+            if len(held[0]) >= SLICES_HELD:
+                yield from sent(held.pop())
+    if held or new:
+        yield from sent(merged(held + new))
 
 
 def stalled_scans(deliveries: DataFrame, volumes: DataFrame, limit_s: int = 3600) -> DataFrame:
