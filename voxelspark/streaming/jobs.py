@@ -140,20 +140,21 @@ def map_volume(deliveries: DataFrame, ensemble_root: str, root: str, checkpoint:
 
     def step(batch: DataFrame, number: int, stream: str) -> None:
         batch = batch.persist()
-        tiles = halo_voxels(batch.withColumn("intensity", F.lit(None))).select(*TILE).distinct().persist()
+        tiles, kept = halo_voxels(batch).select(*TILE).distinct().persist(), []
         try:
             volume.upsert(batch, number, stream)
             # A tile is as deep as a block of slices; its halo lies in the blocks before and after.
             near = tiles.select("scan_id", F.explode(F.sequence(F.col("_tz") - 1, F.col("_tz") + 1)).alias("_tz")).distinct()
             blocks = lambda df: [r[0] for r in df.select(part_name(F.col("scan_id"), F.col("_tz"))).distinct().collect()]
             rows, touched = score_volume(volume.read(blocks(near)), ens, tiles).select(*MAP_COLUMNS), blocks(tiles)
+            kept.append(rows.persist())  # the table reads its rows twice, first to deal them in ranges
             if number > 0:
                 earlier = found.read(touched).withColumns(tile_of())
                 rows = rows.unionByName(earlier.join(tiles, TILE, "left_anti").select(*MAP_COLUMNS))
             found.replace(rows, number, stream, touched)
         finally:
-            tiles.unpersist()
-            batch.unpersist()
+            for df in (*kept, tiles, batch):
+                df.unpersist()
 
     _run_batches(deliveries, step, checkpoint)
     return found
