@@ -114,6 +114,14 @@ def test_scoring_takes_an_ensemble_saved_earlier(spark, sf0001, tmp_path, monkey
     assert model_jobs.predict_and_evaluate(spark, sf0001, ensemble_root=root).count() == 4
 
 
+def test_parsed_patches_are_stored_without_a_sort(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(model_jobs.sinks, "write_partitioned", None)  # sorts the rows by folder
+    stored = model_jobs._stored_patches(spark, sf0001, str(tmp_path / "patches"), ("train", "test"))
+    columns = ["file", "line", "folder", "label", "pixels"]
+    hashed = lambda df: sorted(r[0] for r in df.select(F.xxhash64(*columns)).collect())
+    assert hashed(stored) == hashed(model_jobs._parsed(spark, sf0001)) != []
+
+
 def test_boosted_prediction_follows_margin(spark):
     df = E.with_features(_noisy(spark), 20.0, width=4)
     model = E.fit_boosted(df, SMALL, 6)

@@ -227,9 +227,14 @@ def train_and_evaluate(
 
 
 def _stored_patches(spark: SparkSession, folder: str, path: str, folders: tuple[str, ...]) -> DataFrame:
-    """The valid patches of some folders, parsed once and read back from ``path``; logs how many lines were bad."""
-    judged = PL.parse_and_judge(_lines(spark, folder, folders))
-    sinks.write_partitioned(judged, path, "folder")
+    """The valid patches of some folders, parsed once and read back from ``path``; logs how many lines were bad.
+
+    Each folder is written by itself.  To write them together, Spark would sort all parsed patches, some 25 kB each."""
+    lines = _lines(spark, folder, folders)
+    judged = PL.parse_and_judge(lines)
+    for part in folders:
+        rows = PL.parse_and_judge(lines.where(PL.in_folders(F.col("file"), (part,))))
+        sinks.write_table(rows.drop("folder"), f"{path}/folder={part}")
     stored = spark.read.schema(judged.schema).parquet(path)
     bad = {r.reason: r["count"] for r in stored.where("reason IS NOT NULL").groupBy("reason").count().collect()}
     if bad:
